@@ -109,14 +109,17 @@ def export_visual(visual: DataFrame, path: str) -> None:
     """
     out = visual.select(*(F.col(c).cast("string").alias(c) for c in visual.columns))
     (out.coalesce(1).write.mode("errorifexists")
-     .options(header=True, quote='"', escape='"', quoteAll=False)
+     .options(header=True, quote='"', escape='"', ignoreLeadingWhiteSpace=False,
+              ignoreTrailingWhiteSpace=False)
      .csv(path))
 
 
 def read_export(spark, path: str, columns: Iterable[str]) -> DataFrame:
     """Read an exported visual back as text."""
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return spark.read.options(header=True, quote='"', escape='"', multiLine=True).schema(schema).csv(path)
+    return (spark.read.options(header=True, quote='"', escape='"', multiLine=True,
+                               ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+            .schema(schema).csv(path))
 
 
 def formatted(detail: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ def scratch_root(spark: SparkSession) -> str:
     survives the loss of any executor. The setting must be made by whoever
     starts the session; there is no machine-local fallback.
     """
-    root = spark.conf.get(CHECKPOINT_SETTING, None)
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_SETTING} is not set; point it at a folder every executor can reach"
