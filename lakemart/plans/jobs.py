@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.operators import analysis, mart, profiles, quality, report
-from lakemart.plans.session import scratch_root
+from lakemart.plans.session import literal_rows, scratch_root
 from lakemart.plans.stages import (
     FIRST_VERSION,
     RESULTS_TABLE,
@@ -352,10 +352,11 @@ def gated_promotion(spark: SparkSession, root: str) -> DataFrame:
     warehouse = _warehouse(spark, "promotion")
     _stage_results(warehouse, _stage("acc", root))
     p = promote(warehouse, "acc", _stage("prod", root), SHIPPED, approved=True)
-    return spark.createDataFrame(
+    return literal_rows(
+        spark,
+        [("source_stage", "string"), ("target_stage", "string"), ("approved", "boolean"),
+         ("source_failed", "bigint"), ("promoted", "boolean")],
         [(p.source_stage, p.target_stage, p.approved, p.source_failed, p.promoted)],
-        "source_stage string, target_stage string, approved boolean, source_failed bigint, "
-        "promoted boolean",
     )
 
 
@@ -363,7 +364,8 @@ def release_all_stages(spark: SparkSession, root: str) -> DataFrame:
     """Release dev, acc, prod in order, stopping at the first failed validation."""
     stages = [_stage(name, root) for name in ("dev", "acc", "prod")]
     rows = release(_warehouse(spark, "release"), stages, SHIPPED, approvals={"prod": True})
-    return spark.createDataFrame(rows, "stage string, ran boolean, failed_checks bigint")
+    return literal_rows(spark, [("stage", "string"), ("ran", "boolean"),
+                                ("failed_checks", "bigint")], rows)
 
 
 def report_rebind(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -20,3 +21,20 @@ def scratch_root(spark: SparkSession) -> str:
             f"{CHECKPOINT_SETTING} is not set; point it at a folder every executor can reach"
         )
     return root.rstrip("/")
+
+
+def literal_rows(spark: SparkSession, columns: list[tuple[str, str]], rows: list[tuple]) -> DataFrame:
+    """A small DataFrame of literal rows, built in the JVM.
+
+    For status records and fixed lookups only: the values are written into the
+    plan as literals, so no Python worker starts and nothing is shipped from
+    the driver but the plan itself.
+    """
+    structs = [
+        F.struct(*(F.lit(v).cast(t).alias(name) for v, (name, t) in zip(row, columns)))
+        for row in rows
+    ]
+    if not structs:
+        empty = F.struct(*(F.lit(None).cast(t).alias(name) for name, t in columns))
+        return spark.range(1).select(F.inline(F.array(empty))).limit(0)
+    return spark.range(1).select(F.inline(F.array(*structs)))

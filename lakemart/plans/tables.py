@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakemart.plans.session import scratch_root
+from lakemart.plans.session import literal_rows, scratch_root
 
-_COMMIT_SCHEMA = "version string, path string, schema string"
+_COMMIT_COLUMNS = [("version", "string"), ("path", "string"), ("schema", "string")]
+_COMMIT_SCHEMA = ", ".join(f"{name} {t}" for name, t in _COMMIT_COLUMNS)
 
 
 class SchemaChangedError(ValueError):
@@ -120,8 +121,8 @@ class TableStore:
         version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{version}"
         df.write.mode("errorifexists").parquet(path)
-        record = self.spark.createDataFrame([(version, path, df.schema.json())], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").json(f"{self._commits(name)}/{version}")
+        record = literal_rows(self.spark, _COMMIT_COLUMNS, [(version, path, df.schema.json())])
+        record.write.mode("errorifexists").json(f"{self._commits(name)}/{version}")
         self._current[name] = (path, df.schema)
         self._register(name, path)
         return self.read(name)

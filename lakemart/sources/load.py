@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.parsing import as_date, as_money, as_quantity
+from lakemart.plans.session import literal_rows
 
 ORDER_COLUMNS = ("order_id", "order_date", "customer_id", "product_id", "quantity", "status")
 CUSTOMER_COLUMNS = ("customer_id", "customer_name", "country", "segment")
@@ -179,10 +180,10 @@ def type_errors(raw: RawSources, names: SourceNames = SourceNames()) -> DataFram
         F.count_if(bad).alias("bad_values"),
         F.count_distinct(F.when(bad, F.col("text"))).alias("distinct_bad"),
     )
-    spark = raw.orders.sparkSession
-    wanted = spark.createDataFrame(
+    wanted = literal_rows(
+        raw.orders.sparkSession,
+        [("position", "int"), ("table_name", "string"), ("column_name", "string")],
         [(i, tables[kind], column) for i, (kind, column) in enumerate(TYPED_COLUMNS)],
-        "position int, table_name string, column_name string",
     )
     return (
         wanted.join(counts, ["table_name", "column_name"], "left")
