@@ -74,6 +74,13 @@ def test_job_matches_sql(spark, sf001, name):
     assert_same_rows(got, duckdb_rows(sf001, sql))
 
 
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_sql_on_odd_rows(spark, odd, name):
+    job, sql = CASES[name]
+    got = job(spark, odd).collect()
+    assert_same_rows(got, duckdb_rows(odd, sql))
+
+
 @pytest.mark.parametrize("name", ["build_sales_mart", "report_sales_by_country",
                                   "report_sales_by_category", "report_measure_filter"])
 def test_ordered_results_are_sorted(spark, sf001, name):
