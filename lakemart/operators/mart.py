@@ -94,6 +94,28 @@ def sales_detail(sources: Sources, countries: Iterable[str] | None = ("France",)
     ), carry)
 
 
+def expected_detail_rows(sources: Sources, countries: Iterable[str] | None = ("France",),
+                         status: str = COMPLETED) -> DataFrame:
+    """The number of detail rows a build must produce, counted without building it.
+
+    Each completed line yields one row per in-scope customer record of its
+    customer_id times one per product record of its product_id. Lines are
+    counted per (customer_id, product_id) and the two record tables per key
+    before anything is joined, so only key counts move through the shuffles
+    and a hot customer is spread over its products. One row, ``expected_rows``;
+    0 when nothing matches.
+    """
+    lines = with_status(sources.orders, status).groupBy("customer_id", "product_id").agg(
+        F.count(F.lit(1)).alias("lines"))
+    customer_records = in_countries(sources.customers, countries).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("customer_records"))
+    product_records = sources.products.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("product_records"))
+    pairs = lines.join(customer_records, "customer_id").join(product_records, "product_id")
+    rows = F.col("lines") * F.col("customer_records") * F.col("product_records")
+    return pairs.agg(F.coalesce(F.sum(rows), F.lit(0).cast("bigint")).alias("expected_rows"))
+
+
 def summary_measures(with_average: bool = True) -> list[Column]:
     """order_count, units_sold, total_sales and (optionally) avg_order_value.
 

@@ -14,6 +14,7 @@ few status rows a gate or a release decision needs.
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -185,6 +186,23 @@ def validate_unscoped_mart(spark: SparkSession, root: str) -> DataFrame:
     return _results_despite_gate(store, FIRST_VERSION)
 
 
+def validate_two_country_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the France-and-Spain mart after the rule change.
+
+    The expected detail row count is computed first from the sources, by
+    counting keys rather than building the detail, and then checked against
+    the saved detail together with the country set {France, Spain} and the
+    units reconciliation: seven checks in all.
+    """
+    sources = _sources(spark, root)
+    expected = mart.expected_detail_rows(sources, FRANCE_SPAIN).first()["expected_rows"]
+    rules = replace(TWO_COUNTRIES, check_countries=True, reconcile_units=True,
+                    expected_rows=expected)
+    store = _store(spark, "validate-two-countries")
+    build_mart(sources, store, rules)
+    return _results_despite_gate(store, rules)
+
+
 def failed_checks(spark: SparkSession, root: str) -> DataFrame:
     """The validation rows that did not pass."""
     return quality.failed(validate_sales_mart(spark, root))

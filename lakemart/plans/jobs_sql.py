@@ -166,11 +166,11 @@ UNION ALL SELECT 'sales_are_positive', non_positive = 0, CAST(non_positive AS VA
 FROM measures"""
 
 
-def _validation(countries: tuple[str, ...]) -> str:
+def _validation(countries: tuple[str, ...], with_average: bool = True) -> str:
     expected = "[" + ", ".join(f"'{c}'" for c in sorted(countries)) + "]"
     expected = "'" + expected.replace("'", "''") + "'"
     return _with(TYPED_ORDERS, TYPED_PRODUCTS, _detail("detail", countries),
-                 f"summary AS ({_summary('detail', True)})", _CHECK_MEASURES) + _FIRST_FOUR_CHECKS + f"""
+                 f"summary AS ({_summary('detail', with_average)})", _CHECK_MEASURES) + _FIRST_FOUR_CHECKS + f"""
 UNION ALL
 SELECT 'units_match_between_tables', detail_units IS NOT DISTINCT FROM summary_units,
        'detail=' || COALESCE(CAST(detail_units AS VARCHAR), 'None') || ', summary='
@@ -191,6 +191,24 @@ UNION ALL
 SELECT 'only_completed_orders_loaded', detail_rows = 9, CAST(detail_rows AS VARCHAR)
 FROM measures"""
 
+# The changed-rule validation: the shipped checks on the France-and-Spain mart
+# (three measures), plus the detail row count predicted from key counts.
+_TWO = ("France", "Spain")
+VALIDATE_TWO_COUNTRY_MART = _validation(_TWO, with_average=False) + """
+UNION ALL
+SELECT 'only_completed_orders_loaded',
+       detail_rows = (
+         SELECT COALESCE(SUM(l.n * c.n * p.n), 0)
+         FROM (SELECT customer_id, product_id, COUNT(*) AS n FROM retail_orders
+               WHERE status = 'Completed' GROUP BY customer_id, product_id) l
+         JOIN (SELECT customer_id, COUNT(*) AS n FROM retail_customers
+               WHERE country IN ('France', 'Spain') GROUP BY customer_id) c
+           ON l.customer_id = c.customer_id
+         JOIN (SELECT product_id, COUNT(*) AS n FROM retail_products GROUP BY product_id) p
+           ON l.product_id = p.product_id),
+       CAST(detail_rows AS VARCHAR)
+FROM measures"""
+
 STAGE_BUILD = VALIDATE_SALES_MART
 
 FAILED_CHECKS = f"SELECT * FROM ({VALIDATE_SALES_MART}) WHERE NOT passed"

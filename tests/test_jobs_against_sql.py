@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from lakemart.operators import mart
 from lakemart.plans import jobs, jobs_sql
 from lakemart.streaming import jobs as stream_jobs
 from tests.compare import assert_same_rows, duckdb_rows
@@ -20,6 +21,8 @@ CASES = {
     "sales_mart_two_countries": (jobs.sales_mart_two_countries, jobs_sql.SALES_MART_TWO_COUNTRIES),
     "validate_sales_mart": (jobs.validate_sales_mart, jobs_sql.VALIDATE_SALES_MART),
     "validate_unscoped_mart": (jobs.validate_unscoped_mart, jobs_sql.VALIDATE_UNSCOPED_MART),
+    "validate_two_country_mart": (jobs.validate_two_country_mart,
+                                  jobs_sql.VALIDATE_TWO_COUNTRY_MART),
     "failed_checks": (jobs.failed_checks, jobs_sql.FAILED_CHECKS),
     "null_order_id_rows": (jobs.null_order_id_rows, jobs_sql.NULL_ORDER_ID_ROWS),
     "non_positive_sales_rows": (jobs.non_positive_sales_rows, jobs_sql.NON_POSITIVE_SALES_ROWS),
@@ -89,3 +92,12 @@ def test_ordered_results_are_sorted(spark, sf001, name):
     present = [t for t in totals if t is not None]
     assert present == sorted(present, reverse=True)
     assert totals[len(present):] == [None] * (len(totals) - len(present))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_expected_detail_rows_equal_built_rows(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    sources = jobs._sources(spark, root)
+    for countries in (("France",), ("France", "Spain"), None):
+        built = mart.sales_detail(sources, countries).count()
+        assert mart.expected_detail_rows(sources, countries).first()["expected_rows"] == built

@@ -212,3 +212,29 @@ def test_orders_in_scope_is_a_semi_join(spark):
 def test_empty_scope_keeps_nothing(spark):
     detail, _ = build(spark, Rules(countries=()))
     assert detail.count() == 0
+
+
+def test_expected_rows_follow_repeated_keys(spark):
+    # C001 gets a second France record and a Spain record; P003 gets a second record;
+    # one line has a NULL customer, one a NULL product. All rows are made up.
+    customers = CUSTOMERS + [("C001", "ANA LIMA", "France", "Enterprise"),
+                             ("C001", "Ana Lima", "Spain", "Enterprise")]
+    products = PRODUCTS + [("P003", "Spark course", "Training", "650.00")]
+    orders = ORDERS + [("O011", "2026-07-11", None, "P001", "1", "Completed"),
+                       ("O012", "2026-07-12", "C002", None, "1", "Completed")]
+    sources = type_sources(raw_sample(spark, customers=customers, products=products,
+                                      orders=orders))
+    for countries in (("France",), ("France", "Spain"), None, ()):
+        detail_rows = mart.sales_detail(sources, countries).count()
+        expected = mart.expected_detail_rows(sources, countries).first()["expected_rows"]
+        assert expected == detail_rows
+    # France: O001 pairs with two records; O009 with two records and two products.
+    assert mart.expected_detail_rows(sources, ("France",)).first()["expected_rows"] == 7
+
+
+def test_two_country_validation_predicts_its_row_count(spark):
+    rules = Rules(countries=("France", "Spain"), with_average=False, expected_rows=7)
+    got = results(spark, rules)
+    assert got["only_completed_orders_loaded"] == (True, "7")
+    assert got["only_expected_countries"] == (True, "['France', 'Spain']")
+    assert got["units_match_between_tables"] == (True, "detail=13, summary=13")
