@@ -26,6 +26,7 @@ from lakemart.streaming.mart import (
     maintain_table,
     read_landing,
     summary_stream,
+    use_disk_state,
 )
 
 FRANCE = ("France",)
@@ -46,6 +47,7 @@ def _lookups(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 def streaming_sales_summary(spark: SparkSession, root: str) -> DataFrame:
     """The France summary maintained from landing order lines."""
+    use_disk_state(spark)
     store = _store(spark, "stream-summary")
     customers, products = _lookups(spark, root)
     detail = detail_stream(read_landing(spark, root), customers, products, FRANCE)
@@ -64,6 +66,7 @@ def streaming_detail_append(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     """Daily France sales closed to lines landed within 72 hours; late rows aside."""
+    use_disk_state(spark)
     store = _store(spark, "stream-daily")
     customers, products = _lookups(spark, root)
     detail = detail_stream(read_landing(spark, root), customers, products, FRANCE,

@@ -32,11 +32,35 @@ from lakemart.plans.tables import TableStore
 from lakemart.sources.load import Sources, type_orders
 
 ORDERS_GLOB = "retail_orders*.parquet"
+STATE_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
+# Spark's built-in state store providers: heap-resident, and RocksDB on local disk.
+IN_MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 LATE_AFTER_HOURS = 72
 RAW_ORDER_COLUMNS = ("order_id", "order_date", "customer_id", "product_id", "quantity",
                      "status", "ingested_at")
 
 
+def use_disk_state(spark: SparkSession) -> str:
+    """Keep streaming state in RocksDB unless the session chose a provider.
+
+    The summary's exact order count keeps one state key per (group, order),
+    so its state grows with the orders, not the groups. The default provider
+    holds every key in executor heap; RocksDB keeps them on local disk with a
+    bounded memory footprint and commits changelogs to the checkpoint folder.
+    A provider other than the default is left as it is. Returns the provider
+    in use. It must be set before a query's first run, since the checkpoint
+    records it.
+    """
+    current = spark.conf.get(STATE_PROVIDER_SETTING, IN_MEMORY_STATE)
+    if current == IN_MEMORY_STATE:
+        spark.conf.set(STATE_PROVIDER_SETTING, ROCKSDB_STATE)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled",
+                       "true")
+        return ROCKSDB_STATE
+    return current
+
+
 def read_landing(spark: SparkSession, folder: str, file_glob: str = ORDERS_GLOB,
                  schema=None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Order-line files landing in ``folder`` as a stream of raw text rows.

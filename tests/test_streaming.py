@@ -106,3 +106,23 @@ def test_summary_detail_daily_and_ingest_survive_a_restart(spark, landing):
     land(folder, parts, PARTS)
     run_all(spark, folder, store)
     check_against_batch(spark, folder, store)
+
+
+def test_state_goes_to_rocksdb_unless_the_session_chose(spark):
+    from lakemart.streaming.mart import (
+        IN_MEMORY_STATE,
+        ROCKSDB_STATE,
+        STATE_PROVIDER_SETTING,
+        use_disk_state,
+    )
+    before = spark.conf.get(STATE_PROVIDER_SETTING, IN_MEMORY_STATE)
+    try:
+        spark.conf.set(STATE_PROVIDER_SETTING, IN_MEMORY_STATE)
+        assert use_disk_state(spark) == ROCKSDB_STATE
+        assert spark.conf.get(STATE_PROVIDER_SETTING) == ROCKSDB_STATE
+        chosen = "org.example.CustomStateStoreProvider"  # made-up class name, never started
+        spark.conf.set(STATE_PROVIDER_SETTING, chosen)
+        assert use_disk_state(spark) == chosen
+        assert spark.conf.get(STATE_PROVIDER_SETTING) == chosen
+    finally:
+        spark.conf.set(STATE_PROVIDER_SETTING, before)
