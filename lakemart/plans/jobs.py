@@ -42,6 +42,7 @@ from lakemart.plans.tables import TableStore
 from lakemart.sources.load import (
     RawSources,
     Sources,
+    load_sources,
     read_sources,
     strict_sources,
     type_errors,
@@ -136,6 +137,16 @@ def sales_summary(spark: SparkSession, root: str) -> DataFrame:
     return mart.sales_summary(_france_detail(spark, root))
 
 
+def sales_summary_from_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The France summary built from headered CSV exports.
+
+    ``root`` holds ``retail_customers.csv``, ``retail_products.csv`` and
+    ``retail_orders.csv`` (files or folders of part files), read by header
+    name as text and typed exactly as the Parquet sources are.
+    """
+    return mart.sales_summary(mart.sales_detail(load_sources(spark, root, fmt="csv"), FRANCE))
+
+
 def build_sales_mart(spark: SparkSession, root: str) -> DataFrame:
     """Build and save the France mart; return the summary by total sales."""
     return build_mart(_sources(spark, root), _store(spark, "build"), SHIPPED)

@@ -68,15 +68,31 @@ class Sources:
     orders: DataFrame
 
 
-def read_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+# Spark's CSV reader maps a field to NULL when it equals its null text, and by
+# default both an unquoted empty field and a quoted "" equal it. Naming a null
+# text that never occurs in an export (the NUL character) leaves only the
+# unquoted empty field as NULL, so "" stays empty text.
+CSV_NULL_TEXT = "\u0000"
+
+
+def read_export(spark: SparkSession, path: str, fmt: str = "parquet",
+                multi_line: bool = True) -> DataFrame:
     """Read one landed export with every column as text, bound by header name.
 
     For CSV the header row names the columns and no schema is inferred, so the
-    read is a single pass and values keep their exact text.
+    read is a single pass and values keep their exact text: spaces are kept,
+    quoted fields may hold commas and quotes, an unquoted empty field is NULL
+    and a quoted empty field is empty text.
+
+    With ``multi_line`` (the default) a quoted field may also hold line
+    breaks; Spark then reads each CSV file whole in one task, so a large
+    export should land as many part files. An export known to hold one record
+    per line can pass ``multi_line=False``, and Spark splits each file into
+    byte ranges read by separate tasks.
     """
     if fmt == "csv":
-        return spark.read.options(header=True, inferSchema=False, multiLine=True,
-                                  escape='"').csv(path)
+        return spark.read.options(header=True, inferSchema=False, multiLine=multi_line,
+                                  escape='"', nullValue=CSV_NULL_TEXT).csv(path)
     return spark.read.format(fmt).load(path)
 
 
@@ -91,13 +107,13 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_sources(spark: SparkSession, root: str, fmt: str = "parquet",
-                 names: SourceNames = SourceNames()) -> RawSources:
+                 names: SourceNames = SourceNames(), multi_line: bool = True) -> RawSources:
     """Read the three exports of one source folder as text."""
     ext = {"parquet": ".parquet", "csv": ".csv"}.get(fmt, "")
     return RawSources(
-        customers=read_export(spark, f"{root}/{names.customers}{ext}", fmt),
-        products=read_export(spark, f"{root}/{names.products}{ext}", fmt),
-        orders=read_export(spark, f"{root}/{names.orders}{ext}", fmt),
+        customers=read_export(spark, f"{root}/{names.customers}{ext}", fmt, multi_line),
+        products=read_export(spark, f"{root}/{names.products}{ext}", fmt, multi_line),
+        orders=read_export(spark, f"{root}/{names.orders}{ext}", fmt, multi_line),
     )
 
 
@@ -142,9 +158,9 @@ def type_sources(raw: RawSources, strict: bool = False) -> Sources:
 
 
 def load_sources(spark: SparkSession, root: str, fmt: str = "parquet",
-                 names: SourceNames = SourceNames()) -> Sources:
+                 names: SourceNames = SourceNames(), multi_line: bool = True) -> Sources:
     """Read one source folder by header name and type it leniently."""
-    return type_sources(read_sources(spark, root, fmt, names))
+    return type_sources(read_sources(spark, root, fmt, names, multi_line))
 
 
 def type_errors(raw: RawSources, names: SourceNames = SourceNames()) -> DataFrame:
