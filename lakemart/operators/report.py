@@ -40,6 +40,11 @@ def total_sales_card(summary: DataFrame) -> DataFrame:
     return summary.agg(F.sum("total_sales").alias("total_sales"))
 
 
+def visual_order(dimension: str) -> list:
+    """A bar or column chart's order: largest total first, NULL last, then the member."""
+    return [F.desc_nulls_last("total_sales"), F.asc_nulls_last(dimension)]
+
+
 def sales_by(summary: DataFrame, dimension: str, min_share: Decimal | str | None = None) -> DataFrame:
     """total_sales per member of ``dimension``, largest first, NULL last.
 
@@ -51,7 +56,7 @@ def sales_by(summary: DataFrame, dimension: str, min_share: Decimal | str | None
     if min_share is not None:
         grand = total_sales_card(summary).scalar()
         out = out.filter(F.col("total_sales") >= grand * F.lit(Decimal(str(min_share))))
-    return out.orderBy(F.desc_nulls_last("total_sales"), F.asc_nulls_last(dimension))
+    return out.orderBy(*visual_order(dimension))
 
 
 def sliced(summary: DataFrame, selections: Mapping[str, Iterable[str]]) -> DataFrame:
@@ -100,15 +105,20 @@ def model_view(table: DataFrame, types: Iterable[tuple[str, str]]) -> DataFrame:
     return table.select(*(F.col(name).cast(t).alias(name) for name, t in types))
 
 
-def export_visual(visual: DataFrame, path: str) -> None:
+def export_visual(visual: DataFrame, path: str, order: Iterable = ()) -> None:
     """Write a visual's aggregated rows as one headered CSV file in a new folder.
 
     Money is written as plain decimal text; quotes are doubled so names with
-    commas or quotes read back unchanged. The rows are a visual's groups, so a
-    single output file stays small.
+    commas or quotes read back unchanged. The visual is computed across the
+    cluster as usual; only its result rows, one per member, are then moved to
+    the single task that writes the file, in ``order``.
     """
-    out = visual.select(*(F.col(c).cast("string").alias(c) for c in visual.columns))
-    (out.coalesce(1).write.mode("errorifexists")
+    rows = visual.repartition(1)
+    order = list(order)
+    if order:
+        rows = rows.sortWithinPartitions(*order)
+    out = rows.select(*(F.col(c).cast("string").alias(c) for c in visual.columns))
+    (out.write.mode("errorifexists")
      .options(header=True, quote='"', escape='"', ignoreLeadingWhiteSpace=False,
               ignoreTrailingWhiteSpace=False)
      .csv(path))

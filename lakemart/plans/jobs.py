@@ -349,7 +349,7 @@ def report_export(spark: SparkSession, root: str) -> DataFrame:
     """Export the by-country chart's rows to CSV and return what a reader gets."""
     path = f"{scratch_root(spark)}/lakemart-export-{uuid.uuid4().hex[:12]}"
     visual = report.sales_by(_unscoped(spark, root)[1], "country")
-    report.export_visual(visual, path)
+    report.export_visual(visual, path, report.visual_order("country"))
     return report.read_export(spark, path, ["country", "total_sales"])
 
 

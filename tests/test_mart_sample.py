@@ -11,6 +11,7 @@ from lakemart.operators import mart, quality, report
 from lakemart.plans.stages import FIRST_VERSION, SHIPPED, TWO_COUNTRIES, Rules
 from lakemart.sources.load import type_sources
 from tests.sample import (
+    CUSTOMER_FIELDS,
     CUSTOMERS,
     ORDER_FIELDS,
     ORDERS,
@@ -86,6 +87,22 @@ def test_charts(spark):
                            ("Accessories", D("1260.00")), ("Displays", D("700.00"))]
 
 
+def test_export_is_one_ordered_file(spark, tmp_path):
+    # Made-up country names that need quoting, and a customer with no country.
+    customers = replace(CUSTOMERS, CUSTOMER_FIELDS, "C007", country='Gus, "the" Land')
+    customers = replace(customers, CUSTOMER_FIELDS, "C008", country=None)
+    customers = replace(customers, CUSTOMER_FIELDS, "C001", country="Sp\nain")
+    _, summary = build(spark, FIRST_VERSION, customers=customers)
+    path = str(tmp_path / "export")
+    report.export_visual(report.sales_by(summary, "country"), path, report.visual_order("country"))
+    files = [p for p in (tmp_path / "export").iterdir() if p.name.endswith(".csv")]
+    assert len(files) == 1
+    assert files[0].read_text(encoding="utf-8").splitlines()[0] == "country,total_sales"
+    got = [tuple(r) for r in report.read_export(spark, path, ["country", "total_sales"]).collect()]
+    assert got == [("Spain", "4500.00"), ("Sp\nain", "4000.00"), ('Gus, "the" Land', "900.00"),
+                   (None, "720.00"), ("France", "540.00")]
+
+
 def test_shipped_validation(spark):
     assert results(spark) == {
         "detail_has_rows": (True, "3"),
