@@ -2,9 +2,9 @@
 
 All of them aggregate the line-level detail or the summary with built-in
 aggregates. Exact distinct counts are used where the figure is reported;
-the approximate forms (HyperLogLog++ and quantile sketches) are for marts
-so large that an exact distinct count or sort per group is too costly. They
-merge partial sketches, so a hot group never gathers its rows in one task.
+the approximate forms (theta and quantile sketches) are for marts so large
+that an exact distinct count or sort per group is too costly. They merge
+partial sketches, so a hot group never gathers its rows in one task.
 """
 
 from __future__ import annotations
@@ -14,9 +14,16 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch: 1%, which keeps
-# estimates well inside a 5% error band.
-APPROX_RSD = 0.01
+# Hash buckets a group's values are split into before they are sketched. The
+# buckets hold disjoint values, so their distinct counts add up exactly, and
+# each (group, bucket) is merged in its own task, so a hot group is spread over
+# up to this many tasks instead of one.
+SKETCH_BUCKETS = 256
+# Log2 of each bucket's theta sketch size (4096 entries). A bucket counts
+# exactly up to that many distinct values, so a group is counted exactly up to
+# about a million; beyond that the summed estimate's relative standard error
+# is about 1 / sqrt(4096 x 256), 0.1%, far inside a 5% error band.
+SKETCH_LG_ENTRIES = 12
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
@@ -97,17 +104,33 @@ def order_overcount(detail: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
-def approx_orders(detail: DataFrame, keys: Iterable[str] = ("country", "category"),
-                  rsd: float = APPROX_RSD) -> DataFrame:
-    """Estimated distinct non-NULL order ids per group (HyperLogLog++)."""
-    return detail.groupBy(*keys).agg(
-        F.approx_count_distinct("order_id", rsd).cast("double").alias("approx_orders"))
+def approx_distinct(df: DataFrame, keys: Iterable[str], column: str, alias: str,
+                    buckets: int = SKETCH_BUCKETS,
+                    lg_entries: int = SKETCH_LG_ENTRIES) -> DataFrame:
+    """Estimated distinct non-NULL values of ``column`` per group, as a double.
+
+    Each group's values are hashed into ``buckets`` disjoint buckets and a theta
+    sketch is built per (group, bucket): partial sketches on the map side, one
+    merge per bucket after the shuffle. The bucket estimates are then summed
+    per group, a small second aggregation. Every group of ``df`` appears, with
+    0 when all its values are NULL.
+    """
+    keys = list(keys)
+    bucket = F.pmod(F.xxhash64(column), F.lit(buckets)).alias("_bucket")
+    per_bucket = df.groupBy(*keys, bucket).agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg(column, lg_entries)).alias("_distinct"))
+    return per_bucket.groupBy(*keys).agg(F.sum("_distinct").cast("double").alias(alias))
+
+
+def approx_orders(detail: DataFrame,
+                  keys: Iterable[str] = ("country", "category")) -> DataFrame:
+    """Estimated distinct non-NULL order ids per group."""
+    return approx_distinct(detail, keys, "order_id", "approx_orders")
 
 
-def approx_customers(detail: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Estimated distinct buying customers per country (HyperLogLog++)."""
-    return detail.groupBy("country").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"))
+def approx_customers(detail: DataFrame) -> DataFrame:
+    """Estimated distinct buying customers per country."""
+    return approx_distinct(detail, ["country"], "customer_id", "approx_customers")
 
 
 def amount_quantiles(detail: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

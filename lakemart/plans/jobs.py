@@ -457,13 +457,16 @@ def country_order_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_order_count(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct orders per (country, category) of the all-country detail."""
     return analysis.approx_orders(_unscoped(spark, root)[0])
 
 
 def approx_customer_count_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct buying customers per country of the all-country detail."""
     return analysis.approx_customers(_unscoped(spark, root)[0])
 
 
 def approx_line_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per country, the count of line amounts and their approximate median and p90."""
     return analysis.amount_quantiles(_unscoped(spark, root)[0])
 

@@ -128,6 +128,9 @@ BUILD_SALES_MART = SALES_SUMMARY
 
 SALES_MART_UNSCOPED = _BASE_ALL + _summary("detail", False)
 
+# The all-country detail, which the breakdowns and the approximate aggregates read.
+UNSCOPED_DETAIL = _BASE_ALL + "\nSELECT * FROM detail"
+
 SALES_MART_TWO_COUNTRIES = _with(
     TYPED_ORDERS, TYPED_PRODUCTS, _detail("detail", ("France", "Spain"))
 ) + _summary("detail", False)
