@@ -11,21 +11,29 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Hash buckets a group's values are split into before they are sketched. The
-# buckets hold disjoint values, so their distinct counts add up exactly, and
-# each (group, bucket) is merged in its own task, so a hot group is spread over
-# up to this many tasks instead of one.
-SKETCH_BUCKETS = 256
-# Log2 of each bucket's theta sketch size (4096 entries). A bucket counts
+from lakemart.functions.money import LINE_AMOUNT_TYPE
+
+# Hash buckets a group's values are split into for a distinct count. The
+# buckets hold disjoint values, so their distinct counts add up exactly.
+SKETCH_BUCKETS = 16
+# Log2 of each bucket's theta sketch size (1024 entries). A bucket counts
 # exactly up to that many distinct values, so a group is counted exactly up to
-# about a million; beyond that the summed estimate's relative standard error
-# is about 1 / sqrt(4096 x 256), 0.1%, far inside a 5% error band.
-SKETCH_LG_ENTRIES = 12
-# Quantile sketch accuracy: rank error at most n / accuracy.
-QUANTILE_ACCURACY = 10000
+# about 16,000; beyond that the summed estimate's relative standard error is
+# about 1 / sqrt(1024 x 16), 0.8%, so a 5% error is more than six standard
+# errors away. A task sends at most 16 x 1024 hashes per group, 128 KiB.
+SKETCH_LG_ENTRIES = 10
+# Merge slots: every task sends its partial sketches of a group to slot (task
+# index mod MERGE_SLOTS), so a hot group's partials are merged by that many
+# tasks (times the buckets) and then once more from that many small sketches,
+# never all in one task. A task's partial goes to one slot, so the slots add
+# no shuffle volume.
+MERGE_SLOTS = 64
+# KLL quantile sketch size. Rank error at 99% confidence is about 0.3% of n
+# for k = 1000; fewer than k values are kept whole and answered exactly.
+QUANTILE_K = 1000
 
 
 def _sums(quantity: str = "quantity", amount: str = "sales_amount") -> list:
@@ -104,21 +112,28 @@ def order_overcount(detail: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
+def _merge_slot() -> Column:
+    return F.pmod(F.spark_partition_id(), F.lit(MERGE_SLOTS)).alias("_slot")
+
+
 def approx_distinct(df: DataFrame, keys: Iterable[str], column: str, alias: str,
                     buckets: int = SKETCH_BUCKETS,
                     lg_entries: int = SKETCH_LG_ENTRIES) -> DataFrame:
     """Estimated distinct non-NULL values of ``column`` per group, as a double.
 
-    Each group's values are hashed into ``buckets`` disjoint buckets and a theta
-    sketch is built per (group, bucket): partial sketches on the map side, one
-    merge per bucket after the shuffle. The bucket estimates are then summed
-    per group, a small second aggregation. Every group of ``df`` appears, with
+    Values are hashed into ``buckets`` disjoint buckets. Theta sketches are
+    built per (group, bucket, merge slot), partially on the map side; the slots
+    of a bucket are unioned, and the bucket estimates summed per group. The
+    unions are exact set operations on the retained hashes, so the result does
+    not depend on how rows are partitioned. Every group of ``df`` appears, with
     0 when all its values are NULL.
     """
     keys = list(keys)
     bucket = F.pmod(F.xxhash64(column), F.lit(buckets)).alias("_bucket")
-    per_bucket = df.groupBy(*keys, bucket).agg(
-        F.theta_sketch_estimate(F.theta_sketch_agg(column, lg_entries)).alias("_distinct"))
+    partial = df.groupBy(*keys, bucket, _merge_slot()).agg(
+        F.theta_sketch_agg(column, lg_entries).alias("_sketch"))
+    per_bucket = partial.groupBy(*keys, "_bucket").agg(
+        F.theta_sketch_estimate(F.theta_union_agg("_sketch", lg_entries)).alias("_distinct"))
     return per_bucket.groupBy(*keys).agg(F.sum("_distinct").cast("double").alias(alias))
 
 
@@ -133,11 +148,26 @@ def approx_customers(detail: DataFrame) -> DataFrame:
     return approx_distinct(detail, ["country"], "customer_id", "approx_customers")
 
 
-def amount_quantiles(detail: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def amount_quantiles(detail: DataFrame, k: int = QUANTILE_K) -> DataFrame:
     """Per country: the number of line amounts and their approximate median and
-    90th percentile, each an actual amount whose rank is within n / accuracy."""
+    90th percentile, each an actual amount whose rank is near ceil(q x n).
+
+    Amounts are sketched as whole cents (so line amounts must stay under about
+    9 x 10^16) in KLL sketches per (country, merge slot), partially on the map
+    side; the slots are merged per country and the quantiles read from the
+    merged sketch and turned back into decimal amounts.
+    """
+    cents = (F.col("sales_amount") * 100).cast("bigint").alias("_cents")
     amounts = detail.filter(F.col("sales_amount").isNotNull())
-    q = F.percentile_approx("sales_amount", [0.5, 0.9], accuracy)
-    return amounts.groupBy("country").agg(
-        F.count(F.lit(1)).alias("n"), q.alias("_q"),
-    ).select("country", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+    partial = amounts.groupBy("country", _merge_slot()).agg(
+        F.kll_sketch_agg_bigint(cents, k).alias("_sketch"))
+    merged = partial.groupBy("country").agg(F.kll_merge_agg_bigint("_sketch", k).alias("_sketch"))
+    q = F.kll_sketch_get_quantile_bigint("_sketch", F.array(F.lit(0.5), F.lit(0.9)))
+
+    def amount(c: Column) -> Column:
+        return (c.cast("decimal(21,0)") / F.lit(100)).cast(LINE_AMOUNT_TYPE)
+
+    return merged.select(
+        "country", F.kll_sketch_get_n_bigint("_sketch").cast("bigint").alias("n"), q.alias("_q"),
+    ).select("country", "n", amount(F.col("_q")[0]).alias("p50"),
+             amount(F.col("_q")[1]).alias("p90"))

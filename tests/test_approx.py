@@ -100,3 +100,27 @@ def test_distinct_estimate_past_exact_range(spark):
         big.unionByName(small).unionByName(small).unionByName(nulls), ["g"], "v", "n").collect()}
     assert got["small"] == 10 and got["nulls"] == 0
     assert abs(got["big"] - 3_000_000) <= 0.01 * 3_000_000
+
+
+def test_quantiles_past_exact_range(spark):
+    # Generated amounts: 0.01 to 20,000.00 in cents, each once, in one country,
+    # so the amount at rank r is r cents; plus a country of three amounts.
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    from lakemart.operators.analysis import amount_quantiles
+
+    n = 2_000_000
+    big = spark.range(1, n + 1, numPartitions=16).select(
+        F.lit("big").alias("country"), (F.col("id") / 100).cast("decimal(23,2)").alias("sales_amount"))
+    small = spark.createDataFrame(
+        [("small", Decimal("5.00")), ("small", Decimal("1.00")), ("small", Decimal("3.00")),
+         ("small", None)], "country string, sales_amount decimal(23,2)")
+    got = {r["country"]: r for r in amount_quantiles(big.unionByName(small)).collect()}
+    assert (got["small"]["n"], got["small"]["p50"], got["small"]["p90"]) == (
+        3, Decimal("3.00"), Decimal("5.00"))
+    assert got["big"]["n"] == n
+    for q, column in ((0.5, "p50"), (0.9, "p90")):
+        rank = int(got["big"][column] * 100)
+        assert abs(rank - math.ceil(q * n)) <= RANK_TOLERANCE * n, (column, rank)
