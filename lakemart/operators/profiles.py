@@ -18,6 +18,8 @@ from lakemart.functions.parsing import as_date, as_money
 from lakemart.operators.mart import COMPLETED
 from lakemart.sources.load import CUSTOMER_COLUMNS, PRODUCT_COLUMNS
 
+# A line landed more than this many hours after its order day began is late:
+# daily figures are closed by then.
 LATE_AFTER_HOURS = 72
 
 

@@ -255,14 +255,17 @@ def source_to_mart_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_customer_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Customer ids with several records: how many, how many differ, and their countries."""
     return profiles.duplicate_customers(_raw(spark, root).customers)
 
 
 def duplicate_product_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Product ids with several records: how many, how many differ, and their price range."""
     return profiles.duplicate_products(_raw(spark, root).products)
 
 
 def duplicate_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines present more than once with identical values, and how many copies."""
     orders = _raw(spark, root).orders
     return profiles.duplicate_rows(orders.select(
         *(F.col(c) for c in ("order_id", "order_date", "customer_id", "product_id",
@@ -271,14 +274,17 @@ def duplicate_order_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def status_value_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every status text: line count, folded form, and whether it counts as completed."""
     return profiles.status_profile(_raw(spark, root).orders)
 
 
 def country_value_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every country text: records, customer ids, folded form, and whether France scope takes it."""
     return profiles.country_profile(_raw(spark, root).customers, FRANCE)
 
 
 def source_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """NULL and blank counts per column of the three sources."""
     raw = _raw(spark, root)
     return profiles.null_profile({
         "retail_orders": raw.orders.select("order_id", "order_date", "customer_id", "product_id",
@@ -291,11 +297,14 @@ def source_null_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unmatched_order_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Ids on completed lines with no customer or product record, and whether a trimmed,
+    upper-cased id would match."""
     raw = _raw(spark, root)
     return profiles.unmatched_keys(raw.orders, raw.customers, raw.products)
 
 
 def late_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Per order date: lines, lines landed more than 72 hours after the day began, last landing."""
     return profiles.late_lines(_raw(spark, root).orders)
 
 
@@ -303,45 +312,55 @@ def late_order_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_total_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The total-sales card over the all-country summary."""
     return report.total_sales_card(_unscoped(spark, root)[1])
 
 
 def report_sales_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """The sales-by-country bar chart over the all-country summary."""
     return report.sales_by(_unscoped(spark, root)[1], "country")
 
 
 def report_sales_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """The sales-by-category bar chart over the all-country summary."""
     return report.sales_by(_unscoped(spark, root)[1], "category")
 
 
 def report_slicers(spark: SparkSession, root: str) -> DataFrame:
+    """The report page with the country and category slicers set."""
     summary = _unscoped(spark, root)[1]
     return report.report_page(report.sliced(summary, SLICER_SELECTIONS))
 
 
 def report_measure_filter(spark: SparkSession, root: str) -> DataFrame:
+    """The by-country chart keeping only countries with at least 5% of all sales."""
     return report.sales_by(_unscoped(spark, root)[1], "country", min_share=MIN_COUNTRY_SHARE)
 
 
 def report_cross_filter(spark: SparkSession, root: str) -> DataFrame:
+    """The report page with France picked on the country chart; the other visuals follow."""
     return report.report_page(_unscoped(spark, root)[1], picked={"country": ["France"]})
 
 
 def model_summary_totals(spark: SparkSession, root: str) -> DataFrame:
+    """The semantic model's default sums of the summary's additive columns per country."""
     return report.summarize(_unscoped(spark, root)[1], ["country"], report.SUMMARY_ADDITIVE)
 
 
 def model_detail_totals(spark: SparkSession, root: str) -> DataFrame:
+    """The semantic model's default sums of the detail's additive columns per segment."""
     return report.summarize(_unscoped(spark, root)[0], ["segment"], report.DETAIL_ADDITIVE)
 
 
 def model_view_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The saved France summary as the semantic model types it."""
     store = _store(spark, "model-view")
     build_mart(_sources(spark, root), store, SHIPPED)
     return report.model_view(store.read(SUMMARY_TABLE), report.SUMMARY_VIEW_TYPES)
 
 
 def model_view_detail(spark: SparkSession, root: str) -> DataFrame:
+    """The France detail as the semantic model types it."""
     return report.model_view(_france_detail(spark, root), report.DETAIL_VIEW_TYPES)
 
 
@@ -354,6 +373,7 @@ def report_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def formatted_detail(spark: SparkSession, root: str) -> DataFrame:
+    """The France detail in the model's display formats."""
     return report.formatted(_france_detail(spark, root))
 
 
@@ -427,31 +447,38 @@ def report_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def detail_totals_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """Detail rows, units and sales per order date of the all-country detail."""
     return analysis.totals_by(_unscoped(spark, root)[0], ["order_date"])
 
 
 def detail_totals_by_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Detail rows, distinct orders, units and sales per customer of the all-country detail."""
     return analysis.totals_by(_unscoped(spark, root)[0], ["customer_id"], with_orders=True).select(
         "customer_id", "detail_rows", "orders", "quantity", "sales_amount")
 
 
 def top_customers_by_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The customers with the largest sales, ranked."""
     return analysis.top_customers(detail_totals_by_customer(spark, root), TOP_CUSTOMERS)
 
 
 def detail_totals_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Detail rows, units and sales per product of the all-country detail."""
     return analysis.totals_by(_unscoped(spark, root)[0], ["product_id"])
 
 
 def sales_by_country_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct orders, units and sales per country and customer segment."""
     return analysis.breakdown(_unscoped(spark, root)[0], ["country", "segment"])
 
 
 def category_share_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Each category's share of its country's sales and its rank there."""
     return analysis.category_shares(_unscoped(spark, root)[1])
 
 
 def country_order_counts(spark: SparkSession, root: str) -> DataFrame:
+    """True distinct orders per country beside the model's summed per-category counts."""
     detail, summary = _unscoped(spark, root)
     return analysis.order_overcount(detail, summary)
 

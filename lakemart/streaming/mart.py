@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakemart.functions.money import mean_to_cents, round_money
 from lakemart.functions.parsing import as_date, as_quantity
 from lakemart.operators.mart import SUMMARY_KEYS, sales_detail
+from lakemart.operators.profiles import LATE_AFTER_HOURS
 from lakemart.plans.tables import TableStore
 from lakemart.sources.load import Sources, type_orders
 
@@ -36,7 +37,6 @@ STATE_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 # Spark's built-in state store providers: heap-resident, and RocksDB on local disk.
 IN_MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-LATE_AFTER_HOURS = 72
 RAW_ORDER_COLUMNS = ("order_id", "order_date", "customer_id", "product_id", "quantity",
                      "status", "ingested_at")
 
