@@ -106,14 +106,36 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
                               escape='"').csv(path)
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """A scan spread over the session's cores when it yields fewer partitions.
+
+    An export that is one Parquet row group, or one multi-line CSV file, is
+    read by a single task, and everything fused into that scan stage (typing,
+    broadcast joins, the detail write) then runs on one core. Hash
+    partitioning on ``key`` spreads the rows; unlike round-robin it gives the
+    same partitions when a lost task is rerun. A landing of many files is
+    already read by many tasks and is returned as it is, with no shuffle.
+    Filters and column pruning still reach the scan below the exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def read_sources(spark: SparkSession, root: str, fmt: str = "parquet",
                  names: SourceNames = SourceNames(), multi_line: bool = True) -> RawSources:
-    """Read the three exports of one source folder as text."""
+    """Read the three exports of one source folder as text.
+
+    Order lines, the one export that grows with sales, are spread over the
+    cores when their files give fewer scan tasks than that (see :func:`spread`).
+    """
     ext = {"parquet": ".parquet", "csv": ".csv"}.get(fmt, "")
+    orders = read_export(spark, f"{root}/{names.orders}{ext}", fmt, multi_line)
     return RawSources(
         customers=read_export(spark, f"{root}/{names.customers}{ext}", fmt, multi_line),
         products=read_export(spark, f"{root}/{names.products}{ext}", fmt, multi_line),
-        orders=read_export(spark, f"{root}/{names.orders}{ext}", fmt, multi_line),
+        orders=spread(orders, "order_id"),
     )
 
 

@@ -1,0 +1,35 @@
+"""A scan read by fewer tasks than there are cores is spread; others are untouched."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from lakemart.sources.load import spread
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_one_task_scan_is_spread_and_keeps_its_filter(spark, tmp_path):
+    path = str(tmp_path / "one")
+    spark.range(1000).select(F.col("id").cast("string").alias("order_id"),
+                             (F.col("id") % 2 == 0).alias("even")).coalesce(1).write.parquet(path)
+    scan = spark.read.parquet(path)
+    assert scan.rdd.getNumPartitions() == 1
+    spread_out = spread(scan, "order_id")
+    cores = spark.sparkContext.defaultParallelism
+    assert spread_out.rdd.getNumPartitions() == cores
+    kept = spread_out.filter("even")
+    assert "PushedFilters: [IsNotNull(even), EqualTo(even,true)]" in _plan(kept)
+    assert sorted(r[0] for r in kept.select("order_id").collect()) == sorted(
+        str(i) for i in range(0, 1000, 2))
+
+
+def test_many_task_scan_is_left_alone(spark, tmp_path):
+    path = str(tmp_path / "many")
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(1000).select(F.col("id").cast("string").alias("order_id")).repartition(
+        cores * 2).write.parquet(path)
+    scan = spark.read.parquet(path)
+    assert "Exchange" not in _plan(spread(scan, "order_id"))
