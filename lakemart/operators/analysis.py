@@ -23,7 +23,8 @@ SKETCH_BUCKETS = 16
 # exactly up to that many distinct values, so a group is counted exactly up to
 # about 16,000; beyond that the summed estimate's relative standard error is
 # about 1 / sqrt(1024 x 16), 0.8%, so a 5% error is more than six standard
-# errors away. A task sends at most 16 x 1024 hashes per group, 128 KiB.
+# errors away. A bucket's partial sketch holds under 2 x 1024 hashes, so a task
+# sends under 256 KiB per group however many of its rows the group holds.
 SKETCH_LG_ENTRIES = 10
 # Merge slots: every task sends its partial sketches of a group to slot (task
 # index mod MERGE_SLOTS), so a hot group's partials are merged by that many
