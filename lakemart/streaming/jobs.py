@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakemart.plans.session import scratch_root
 from lakemart.plans.stages import DETAIL_TABLE, SUMMARY_TABLE
 from lakemart.plans.tables import TableStore
-from lakemart.sources.load import read_sources, type_customers, type_products
+from lakemart.sources.load import SourceNames, read_export, type_customers, type_products
 from lakemart.streaming.mart import (
     append_detail,
     append_rows,
@@ -41,8 +41,10 @@ def _store(spark: SparkSession, label: str) -> TableStore:
 
 
 def _lookups(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    raw = read_sources(spark, root)
-    return type_customers(raw.customers), type_products(raw.products)
+    names = SourceNames()
+    customers = read_export(spark, f"{root}/{names.customers}.parquet")
+    products = read_export(spark, f"{root}/{names.products}.parquet")
+    return type_customers(customers), type_products(products)
 
 
 def streaming_sales_summary(spark: SparkSession, root: str) -> DataFrame:
