@@ -124,3 +124,30 @@ def test_quantiles_past_exact_range(spark):
     for q, column in ((0.5, "p50"), (0.9, "p90")):
         rank = int(got["big"][column] * 100)
         assert abs(rank - math.ceil(q * n)) <= RANK_TOLERANCE * n, (column, rank)
+
+
+def test_small_groups_are_counted_exactly(spark):
+    # Random small inputs: up to 300 rows over a few groups, values repeated
+    # and sometimes NULL; every group is far below the exact range.
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from lakemart.operators.analysis import approx_distinct
+
+    rows = st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]),
+                              st.one_of(st.none(), st.integers(0, 400).map(str))),
+                    min_size=1, max_size=300)
+
+    @settings(max_examples=15, deadline=None)
+    @given(rows)
+    def check(data):
+        df = spark.createDataFrame(data, "g string, v string")
+        got = {r["g"]: r["n"] for r in approx_distinct(df, ["g"], "v", "n").collect()}
+        want = {}
+        for g, v in data:
+            want.setdefault(g, set())
+            if v is not None:
+                want[g].add(v)
+        assert got == {g: float(len(vs)) for g, vs in want.items()}
+
+    check()
