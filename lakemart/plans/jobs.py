@@ -214,6 +214,23 @@ def validate_two_country_mart(spark: SparkSession, root: str) -> DataFrame:
     return _results_despite_gate(store, rules)
 
 
+def validation_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every saved validation of one stage, run by run.
+
+    The stage is built and validated under the first rule (all countries, five
+    checks) and then rebuilt and validated under the shipped rule (France, six
+    checks); each validation saves a new version of the results table. Returns
+    every committed version's results tagged with its run number and version,
+    so a check that starts failing can be traced to the build that caused it.
+    """
+    store = _store(spark, "history")
+    sources = _sources(spark, root)
+    for rules in (FIRST_VERSION, SHIPPED):
+        build_mart(sources, store, rules)
+        _results_despite_gate(store, rules)
+    return store.history(RESULTS_TABLE)
+
+
 def failed_checks(spark: SparkSession, root: str) -> DataFrame:
     """The validation rows that did not pass."""
     return quality.failed(validate_sales_mart(spark, root))

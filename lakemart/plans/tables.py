@@ -19,7 +19,7 @@ import json
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,8 @@ from lakemart.plans.session import literal_rows, scratch_root
 
 _COMMIT_COLUMNS = [("version", "string"), ("path", "string"), ("schema", "string")]
 _COMMIT_SCHEMA = ", ".join(f"{name} {t}" for name, t in _COMMIT_COLUMNS)
+# A version folder's name inside a file path: "v", 20 digits of write time, "-", 8 hex digits.
+_VERSION_IN_PATH = r"/(v[0-9]{20}-[0-9a-f]{8})/"
 
 
 class SchemaChangedError(ValueError):
@@ -127,6 +129,24 @@ class TableStore:
         self._register(name, path)
         return self.read(name)
 
+    def history(self, name: str) -> DataFrame:
+        """Every committed version of a table, each row tagged with its version.
+
+        All version folders are read in one scan and joined on the version
+        with the small commit table, one row per committed version, so rows
+        of a write that stopped part way never appear.
+        ``run`` numbers the committed versions 1, 2, ... in the order they
+        were written; the window runs over the commit records only, one row
+        per version. Columns added by later versions are NULL in earlier ones.
+        """
+        commits = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self._commits(name)}/*")
+        runs = commits.select(
+            "version", F.row_number().over(Window.orderBy("version")).cast("int").alias("run"))
+        rows = self.spark.read.option("mergeSchema", "true").parquet(f"{self.root}/{name}/v*")
+        tagged = rows.withColumn(
+            "version", F.regexp_extract(F.col("_metadata.file_path"), _VERSION_IN_PATH, 1))
+        return tagged.join(runs, "version").select("run", "version", *rows.columns)
+
     def refresh(self, name: str) -> DataFrame:
         """Forget what this session knew of a table and read its newest version."""
         self._current.pop(name, None)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakemart.operators.quality import QualityGateError
 from lakemart.plans.stages import (
     DETAIL_TABLE,
+    FIRST_VERSION,
     RESULTS_TABLE,
     SHIPPED,
     SUMMARY_TABLE,
@@ -160,3 +161,24 @@ def test_report_binding_and_refresh(spark, clean_root):
     build_mart(sources, warehouse.store("acc"), TWO_COUNTRIES)
     card = model.refresh().page().filter("visual = 'card'").first()["total_sales"]
     assert card == Decimal("9040.00")
+
+
+def test_history_holds_each_committed_run_only(spark, clean_root, dirty_root):
+    store = TableStore(spark, new_folder())
+    saved = []
+    for root, rules in ((clean_root, FIRST_VERSION), (dirty_root, SHIPPED)):
+        build_mart(load_sources(spark, root), store, rules)
+        saved.append(validate_mart(store, rules, gate=False).collect())
+    # A results version that was written but never committed, as a failed write leaves it.
+    stray = f"{store.root}/{RESULTS_TABLE}/v{'9' * 20}-deadbeef"
+    spark.createDataFrame([("made_up_check", False, "0")],
+                          "check_name string, passed boolean, observed_value string").write.parquet(stray)
+    history = store.history(RESULTS_TABLE).collect()
+    assert [r["run"] for r in history].count(1) == len(saved[0])
+    assert [r["run"] for r in history].count(2) == len(saved[1])
+    for run, rows in enumerate(saved, start=1):
+        got = sorted((r["check_name"], r["passed"], r["observed_value"])
+                     for r in history if r["run"] == run)
+        assert got == sorted(tuple(r) for r in rows)
+    assert "made_up_check" not in {r["check_name"] for r in history}
+    assert len({r["version"] for r in history}) == 2
