@@ -93,7 +93,8 @@ def test_distinct_estimate_past_exact_range(spark):
 
     from lakemart.operators.analysis import approx_distinct
 
-    big = spark.range(3_000_000).select(F.lit("big").alias("g"), F.col("id").cast("string").alias("v"))
+    big = spark.range(3_000_000).select(F.lit("big").alias("g"),
+                                        F.col("id").cast("string").alias("v"))
     small = spark.range(10).select(F.lit("small").alias("g"), F.col("id").cast("string").alias("v"))
     nulls = spark.range(5).select(F.lit("nulls").alias("g"), F.lit(None).cast("string").alias("v"))
     got = {r["g"]: r["n"] for r in approx_distinct(
@@ -113,7 +114,8 @@ def test_quantiles_past_exact_range(spark):
 
     n = 2_000_000
     big = spark.range(1, n + 1, numPartitions=16).select(
-        F.lit("big").alias("country"), (F.col("id") / 100).cast("decimal(23,2)").alias("sales_amount"))
+        F.lit("big").alias("country"),
+        (F.col("id") / 100).cast("decimal(23,2)").alias("sales_amount"))
     small = spark.createDataFrame(
         [("small", Decimal("5.00")), ("small", Decimal("1.00")), ("small", Decimal("3.00")),
          ("small", None)], "country string, sales_amount decimal(23,2)")

@@ -55,7 +55,8 @@ def _raw(spark) -> RawSources:
         F.lit("1").alias("quantity"),
         F.lit("Completed").alias("status"),
     )
-    names = spark.range(5000).select(F.concat(F.lit("C"), F.col("id").cast("string")).alias("customer_id"))
+    names = spark.range(5000).select(
+        F.concat(F.lit("C"), F.col("id").cast("string")).alias("customer_id"))
     customers = names.unionByName(spark.range(1).select(F.lit(HOT).alias("customer_id"))).select(
         "customer_id", F.lit("name").alias("customer_name"), F.lit("France").alias("country"),
         F.lit("Enterprise").alias("segment"))

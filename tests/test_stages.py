@@ -171,8 +171,9 @@ def test_history_holds_each_committed_run_only(spark, clean_root, dirty_root):
         saved.append(validate_mart(store, rules, gate=False).collect())
     # A results version that was written but never committed, as a failed write leaves it.
     stray = f"{store.root}/{RESULTS_TABLE}/v{'9' * 20}-deadbeef"
-    spark.createDataFrame([("made_up_check", False, "0")],
-                          "check_name string, passed boolean, observed_value string").write.parquet(stray)
+    stray_rows = spark.createDataFrame(
+        [("made_up_check", False, "0")], "check_name string, passed boolean, observed_value string")
+    stray_rows.write.parquet(stray)
     history = store.history(RESULTS_TABLE).collect()
     assert [r["run"] for r in history].count(1) == len(saved[0])
     assert [r["run"] for r in history].count(2) == len(saved[1])
