@@ -106,19 +106,26 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
                               escape='"').csv(path)
 
 
+# A scan is spread only when it would keep fewer than 1 / SPREAD_BELOW of the
+# cores busy: then the extra shuffle is small next to the cluster, and the
+# work after it runs on at least that many times more cores.
+SPREAD_BELOW = 4
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """A scan spread over the session's cores when it yields fewer partitions.
+    """A scan spread over the session's cores when it yields far fewer partitions.
 
     An export that is one Parquet row group, or one multi-line CSV file, is
     read by a single task, and everything fused into that scan stage (typing,
     broadcast joins, the detail write) then runs on one core. Hash
     partitioning on ``key`` spreads the rows; unlike round-robin it gives the
-    same partitions when a lost task is rerun. A landing of many files is
-    already read by many tasks and is returned as it is, with no shuffle.
-    Filters and column pruning still reach the scan below the exchange.
+    same partitions when a lost task is rerun. A scan that already keeps a
+    quarter of the cores or more busy, as any large landing does, is returned
+    as it is, with no shuffle. Filters and column pruning still reach the scan
+    below the exchange.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() * SPREAD_BELOW > cores:
         return df
     return df.repartition(cores, key)
 

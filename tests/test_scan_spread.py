@@ -1,4 +1,4 @@
-"""A scan read by fewer tasks than there are cores is spread; others are untouched."""
+"""A scan read by far fewer tasks than there are cores is spread; others are untouched."""
 
 from __future__ import annotations
 
@@ -26,10 +26,11 @@ def test_one_task_scan_is_spread_and_keeps_its_filter(spark, tmp_path):
         str(i) for i in range(0, 1000, 2))
 
 
-def test_many_task_scan_is_left_alone(spark, tmp_path):
-    path = str(tmp_path / "many")
+def test_scan_keeping_a_quarter_of_the_cores_busy_is_left_alone(spark, tmp_path):
+    path = str(tmp_path / "quarter")
     cores = spark.sparkContext.defaultParallelism
     spark.range(1000).select(F.col("id").cast("string").alias("order_id")).repartition(
-        cores * 2).write.parquet(path)
+        cores // 4 + 1).write.parquet(path)
     scan = spark.read.parquet(path)
+    assert scan.rdd.getNumPartitions() * 4 > cores
     assert "Exchange" not in _plan(spread(scan, "order_id"))
