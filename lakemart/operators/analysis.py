@@ -109,7 +109,8 @@ def order_overcount(detail: DataFrame, summary: DataFrame) -> DataFrame:
     return joined.select(
         F.col("_c").alias("country"), "distinct_orders",
         summed_count.alias("summed_order_count"),
-        F.greatest(summed_count - F.col("distinct_orders"), F.lit(0).cast("bigint")).alias("overcount"),
+        F.greatest(summed_count - F.col("distinct_orders"), F.lit(0).cast("bigint"))
+        .alias("overcount"),
     )
 
 
