@@ -153,3 +153,20 @@ def test_small_groups_are_counted_exactly(spark):
         assert got == {g: float(len(vs)) for g, vs in want.items()}
 
     check()
+
+
+def test_sketches_are_built_before_the_shuffle(spark):
+    # Generated rows; only the physical plans are inspected.
+    from pyspark.sql import functions as F
+
+    from lakemart.operators.analysis import amount_quantiles, approx_distinct
+
+    df = spark.range(100).select(F.lit("x").alias("country"),
+                                 F.col("id").cast("string").alias("v"),
+                                 F.col("id").cast("decimal(23,2)").alias("sales_amount"))
+    cases = ((approx_distinct(df, ["country"], "v", "n"), "partial_theta_sketch_agg"),
+             (amount_quantiles(df), "partial_kll_sketch_agg_bigint"))
+    for result, partial in cases:
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        first_exchange = plan.rfind("Exchange")
+        assert partial in plan[first_exchange:], plan
