@@ -173,3 +173,63 @@ def amount_quantiles(detail: DataFrame, k: int = QUANTILE_K) -> DataFrame:
         "country", F.kll_sketch_get_n_bigint("_sketch").cast("bigint").alias("n"), q.alias("_q"),
     ).select("country", "n", amount(F.col("_q")[0]).alias("p50"),
              amount(F.col("_q")[1]).alias("p90"))
+
+
+def _cents(amount: str = "sales_amount") -> Column:
+    return (F.col(amount) * 100).cast("bigint")
+
+
+def summary_sketches(detail: DataFrame, keys: Iterable[str] = ("country", "category"),
+                     buckets: int = SKETCH_BUCKETS, lg_entries: int = SKETCH_LG_ENTRIES,
+                     k: int = QUANTILE_K) -> DataFrame:
+    """Mergeable sketches of each group, one row per (group, order bucket).
+
+    A line goes to the bucket of its order id's hash, so buckets hold disjoint
+    orders. Each row keeps a theta sketch of the bucket's order ids and a KLL
+    sketch of its line amounts in whole cents. Saved once, the rows answer the
+    same figures for any coarser grouping (see :func:`rollup_sketches`) without
+    reading the detail again. Partials are built per merge slot on the map side,
+    as in :func:`approx_distinct`, so a hot group is never merged in one task.
+    """
+    keys = list(keys)
+    bucket = F.pmod(F.xxhash64("order_id"), F.lit(buckets)).alias("bucket")
+    partial = detail.groupBy(*keys, bucket, _merge_slot()).agg(
+        F.theta_sketch_agg("order_id", lg_entries).alias("_orders"),
+        F.kll_sketch_agg_bigint(_cents(), k).alias("_amounts"),
+    )
+    return partial.groupBy(*keys, "bucket").agg(
+        F.theta_union_agg("_orders", lg_entries).alias("orders_sketch"),
+        F.kll_merge_agg_bigint("_amounts", k).alias("amounts_sketch"),
+    )
+
+
+def rollup_sketches(sketches: DataFrame, keys: Iterable[str],
+                    lg_entries: int = SKETCH_LG_ENTRIES, k: int = QUANTILE_K) -> DataFrame:
+    """Estimated distinct orders, line-amount count, median and p90 per group
+    of ``keys`` (a subset of the sketches' grouping, possibly empty), merged
+    from saved :func:`summary_sketches` rows.
+
+    Order sketches are unioned per bucket, since a group split finer may hold
+    the same order in several finer groups, and the bucket estimates summed.
+    Amount sketches are merged as they are: each line is in exactly one row.
+    """
+    keys = list(keys)
+    per_bucket = sketches.groupBy(*keys, "bucket").agg(
+        F.theta_sketch_estimate(F.theta_union_agg("orders_sketch", lg_entries)).alias("_orders"),
+        F.kll_merge_agg_bigint("amounts_sketch", k).alias("_amounts"),
+    )
+    merged = per_bucket.groupBy(*keys).agg(
+        F.sum("_orders").cast("double").alias("approx_orders"),
+        F.kll_merge_agg_bigint("_amounts", k).alias("_amounts"),
+    )
+    n = F.kll_sketch_get_n_bigint("_amounts").cast("bigint")
+    # An empty sketch (a group whose amounts are all NULL) has no quantiles.
+    q = F.when(n > 0, F.kll_sketch_get_quantile_bigint(
+        "_amounts", F.array(F.lit(0.5), F.lit(0.9))))
+
+    def amount(c: Column) -> Column:
+        return (c.cast("decimal(21,0)") / F.lit(100)).cast(LINE_AMOUNT_TYPE)
+
+    return merged.select(*keys, "approx_orders", n.alias("n"), q.alias("_q")).select(
+        *keys, "approx_orders", "n", amount(F.col("_q")[0]).alias("p50"),
+        amount(F.col("_q")[1]).alias("p90"))

@@ -514,3 +514,35 @@ def approx_line_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Per country, the count of line amounts and their approximate median and p90."""
     return analysis.amount_quantiles(_unscoped(spark, root)[0])
 
+
+
+SKETCH_TABLE = "summary_sketches"
+# Rollup levels answered from the saved sketches, finest first.
+SKETCH_LEVELS = (("country_category", ("country", "category")), ("country", ("country",)),
+                 ("all", ()))
+
+
+def approx_summary_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated orders and line-amount quantiles per (country, category), per
+    country and over all countries, from sketches saved once.
+
+    The all-country detail is read once and reduced to mergeable sketches per
+    (country, category, order bucket), which are saved as a table. Every level
+    is then merged from the saved table alone, so coarser reports cost a read of
+    a few rows per group rather than another pass over the lines. A level's
+    missing keys are NULL.
+    """
+    store = _store(spark, "sketches")
+    saved = store.write(analysis.summary_sketches(_unscoped(spark, root)[0]), SKETCH_TABLE)
+    levels = []
+    for level, keys in SKETCH_LEVELS:
+        rolled = analysis.rollup_sketches(saved, keys)
+        levels.append(rolled.select(
+            F.lit(level).alias("level"),
+            *(F.col(c) if c in keys else F.lit(None).cast("string").alias(c)
+              for c in ("country", "category")),
+            "approx_orders", "n", "p50", "p90"))
+    result = levels[0]
+    for part in levels[1:]:
+        result = result.unionByName(part)
+    return result

@@ -159,14 +159,57 @@ def test_sketches_are_built_before_the_shuffle(spark):
     # Generated rows; only the physical plans are inspected.
     from pyspark.sql import functions as F
 
-    from lakemart.operators.analysis import amount_quantiles, approx_distinct
+    from lakemart.operators.analysis import amount_quantiles, approx_distinct, summary_sketches
 
     df = spark.range(100).select(F.lit("x").alias("country"),
                                  F.col("id").cast("string").alias("v"),
+                                 F.col("id").cast("string").alias("order_id"),
                                  F.col("id").cast("decimal(23,2)").alias("sales_amount"))
     cases = ((approx_distinct(df, ["country"], "v", "n"), "partial_theta_sketch_agg"),
-             (amount_quantiles(df), "partial_kll_sketch_agg_bigint"))
+             (amount_quantiles(df), "partial_kll_sketch_agg_bigint"),
+             (summary_sketches(df, ["country"]), "partial_theta_sketch_agg"),
+             (summary_sketches(df, ["country"]), "partial_kll_sketch_agg_bigint"))
     for result, partial in cases:
         plan = result._jdf.queryExecution().executedPlan().toString()
         first_exchange = plan.rfind("Exchange")
         assert partial in plan[first_exchange:], plan
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_rollup_from_saved_sketches(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    got = {(r["level"], r["country"], r["category"]): r
+           for r in jobs.approx_summary_rollup(spark, root).collect()}
+    orders = {
+        "country_category": "SELECT country, category, count(DISTINCT order_id) FROM detail "
+                            "GROUP BY country, category",
+        "country": "SELECT country, NULL, count(DISTINCT order_id) FROM detail GROUP BY country",
+        "all": "SELECT NULL, NULL, count(DISTINCT order_id) FROM detail",
+    }
+    exact = {}
+    for level, sql in orders.items():
+        for country, category, n in duckdb_rows(root, _detail_query(sql)):
+            exact[(level, country, category)] = n
+    assert set(got) == set(exact)
+    for key, n in exact.items():
+        _assert_close(got[key]["approx_orders"], n, key)
+
+    rows = duckdb_rows(root, _detail_query(
+        "SELECT country, category, sales_amount FROM detail WHERE sales_amount IS NOT NULL"))
+    amounts = defaultdict(list)
+    for country, category, amount in rows:
+        for key in (("country_category", country, category), ("country", country, None),
+                    ("all", None, None)):
+            amounts[key].append(amount)
+    for key, row in got.items():
+        values = sorted(amounts.get(key, []))
+        n = len(values)
+        assert row["n"] == n, key
+        if n == 0:
+            assert row["p50"] is None and row["p90"] is None, key
+            continue
+        allowed = max(1, math.floor(RANK_TOLERANCE * n))
+        for q, column in ((0.5, "p50"), (0.9, "p90")):
+            target = math.ceil(q * n)
+            low, high = _rank_range(values, row[column])
+            assert low - allowed <= target <= high + allowed, (key, column, low, high, target)
