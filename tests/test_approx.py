@@ -213,3 +213,25 @@ def test_rollup_from_saved_sketches(spark, request, folder):
             target = math.ceil(q * n)
             low, high = _rank_range(values, row[column])
             assert low - allowed <= target <= high + allowed, (key, column, low, high, target)
+
+
+def test_rollup_counts_an_order_in_several_groups_once(spark):
+    # Generated lines: 50,000 orders, each with one line in each of two
+    # categories, so the categories' counts sum to twice the country's orders.
+    from pyspark.sql import functions as F
+
+    from lakemart.operators.analysis import rollup_sketches, summary_sketches
+
+    orders = spark.range(50_000, numPartitions=8).select(
+        F.lit("x").alias("country"), F.col("id").cast("string").alias("order_id"))
+    amount = F.lit(1).cast("decimal(23,2)").alias("sales_amount")
+    lines = orders.select("country", F.lit("a").alias("category"), "order_id", amount).unionByName(
+        orders.select("country", F.lit("b").alias("category"), "order_id", amount))
+    saved = summary_sketches(lines).checkpoint()
+    per_category = {r["category"]: r for r in rollup_sketches(saved, ["category"]).collect()}
+    country = rollup_sketches(saved, ["country"]).collect()[0]
+    for row in per_category.values():
+        assert abs(row["approx_orders"] - 50_000) <= 0.01 * 50_000
+        assert row["n"] == 50_000
+    assert abs(country["approx_orders"] - 50_000) <= 0.01 * 50_000
+    assert country["n"] == 100_000 and country["p50"] == 1
