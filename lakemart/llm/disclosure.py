@@ -36,7 +36,7 @@ def _digits(value: Column) -> Column:
 CHECKS = {
     "email": lambda value: F.lit(True),
     "ip": lambda value: value.rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$"),
-    "card": lambda value: F.luhn_check(_digits(value)),
+    "card": lambda value: F.call_function("luhn_check", _digits(value)),
     "phone": lambda value: F.length(_digits(value)).between(10, 15),
 }
 # Texts without this character have no match.
@@ -63,20 +63,20 @@ def _located(text: Column, pattern: str) -> Column:
 
 def _personal(text: Column, reach: int) -> Column:
     """Every confirmed match of every kind, with ``reach`` characters on either side."""
-    kinds = []
-    for order, kind in enumerate(KINDS):
-        valid = F.filter(_located(text, PATTERNS[kind]), lambda x, k=kind: CHECKS[k](x["value"]))
-        spans = F.transform(valid, lambda x, k=kind, n=order: F.struct(
-            x["start"].alias("start"), F.lit(n).alias("order"), F.lit(k).alias("kind"),
+    def of_kind(order: int, kind: str) -> Column:
+        valid = F.filter(_located(text, PATTERNS[kind]), lambda x: CHECKS[kind](x["value"]))
+        spans = F.transform(valid, lambda x: F.struct(
+            x["start"].alias("start"), F.lit(order).alias("order"), F.lit(kind).alias("kind"),
             x["end"].alias("end"), x["value"].alias("value"),
             F.substring(text, F.greatest(x["start"] - reach, F.lit(0)) + 1,
                         F.least(x["start"], F.lit(reach))).alias("before"),
             F.substring(text, x["end"] + 1, F.lit(reach)).alias("after")))
         needs = text.contains(_NEEDS[kind]) if kind in _NEEDS else text.rlike("[0-9]")
-        kinds.append(F.when(needs, spans))
+        return F.when(needs, spans)
+
     none = F.array().cast("array<struct<start:int,order:int,kind:string,end:int,value:string,"
                           "before:string,after:string>>")
-    return F.array_sort(F.concat(*(F.coalesce(x, none) for x in kinds)))
+    return F.array_sort(F.concat(*(F.coalesce(of_kind(*x), none) for x in enumerate(KINDS))))
 
 
 def _nearby_terms(found: DataFrame, reach: int) -> DataFrame:
@@ -124,11 +124,11 @@ def _disclosing(
 
 def find_personal_data(
     docs: DataFrame, id: str = "doc_id", text: str = "text", reach: int = 64, support: int = 5,
-    generalise: float = 0.85, remove: float = 0.95,
+    generalise: float = 0.85, remove: float = 0.95, keep_text: bool = False,
 ) -> DataFrame:
     """Locate personal data, and terms that disclose it, in every text.
 
-    Returns the input's columns without the text, and ``spans``: structs of start,
+    Returns the input's columns, without the text unless ``keep_text``, and ``spans``: structs of start,
     order, kind, end and value, sorted by start and then kind. Positions count
     characters, ends are exclusive. Email addresses, IP addresses, payment cards
     and phone numbers are the protected entities. Their spans are always there.
@@ -145,7 +145,7 @@ def find_personal_data(
     column named ``spans`` is replaced.
     """
     row = F.xxhash64(F.col(id), F.col(text))
-    rest = without(docs, [text, "spans", "_row"])
+    rest = without(docs, ["spans", "_row", *([] if keep_text else [text])])
     own = [f"`{c}`" for c in rest.columns]
     texts = docs.select(F.col(text).alias("text"))
     found = saved(docs.select(

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from lakemart.llm.storage import saved
 from lakemart.llm.texts import without
 
-# A whole word with a digit in it: a number, date, version, id or address.
-VARIABLE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+# Stands for a word with a digit in it: a number, date, version, id or address.
 WILDCARD = "<*>"
 
 
 def _tokens(line: Column) -> Column:
-    masked = F.regexp_replace(line, VARIABLE, WILDCARD)
-    return F.split(F.regexp_replace(masked, r"^\s+|\s+$", ""), r"\s+")
+    """The words of a line, with wildcards for variable ones if they are no more than half."""
+    words = F.split(F.regexp_replace(line, r"^\s+|\s+$", ""), r"\s+")
+    general = F.transform(words, lambda w: F.when(w.rlike("[0-9]"), WILDCARD).otherwise(w))
+    constant = F.size(F.array_remove(general, WILDCARD))
+    return F.when(line.rlike("[0-9]") & (2 * constant >= F.size(words)), general).otherwise(words)
 
 
 def _lines(docs: DataFrame, leading: int, min_words: int) -> DataFrame:
@@ -64,7 +66,8 @@ def drop_recurring_lines(
     """Remove lines whose template recurs in ``min_documents`` documents or more.
 
     Lines are parsed into a tree of fixed depth: by their number of words, then
-    by their ``leading`` words, where words with digits are wildcards. The lines
+    by their ``leading`` words, where words with digits are wildcards unless most
+    words of the line have digits. The lines
     of a leaf share a template, which turns positions that vary into wildcards;
     lines that agree with it at fewer than ``similarity`` of the positions stand
     for themselves. A recurring template stays in its first document (the least
