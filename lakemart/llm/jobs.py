@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.llm.disclosure import KINDS, find_personal_data
 from lakemart.llm.line_templates import drop_recurring_lines
+from lakemart.llm.main_text import extract_main_text
 from lakemart.llm.near_duplicates import near_duplicates
 from lakemart.llm.packing import pack_documents
 from lakemart.llm.repetition import repetition_rules
+from lakemart.llm.token_index import read_documents, write_token_index
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -58,3 +62,15 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def recurring_lines_dropped(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the lines that recur across documents."""
     return drop_recurring_lines(_documents(spark, root))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every web page."""
+    return extract_main_text(spark.read.parquet(f"{root}/pages.parquet"))
+
+
+def token_index(spark: SparkSession, root: str) -> DataFrame:
+    """Token ids of all documents, written as searchable files and read back."""
+    tokenizer = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    return read_documents(write_token_index(
+        _documents(spark, root), tokenizer, end_id=1, vocabulary=49_408))
