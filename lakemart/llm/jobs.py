@@ -7,10 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakemart.llm.byte_pairs import decode_ids, encode_texts
 from lakemart.llm.disclosure import KINDS, find_personal_data
 from lakemart.llm.line_templates import drop_recurring_lines
 from lakemart.llm.main_text import extract_main_text
 from lakemart.llm.near_duplicates import near_duplicates
+from lakemart.llm.neighbours import nearest_neighbours
 from lakemart.llm.packing import pack_documents
 from lakemart.llm.repetition import repetition_rules
 from lakemart.llm.token_index import read_documents, write_token_index
@@ -74,3 +76,20 @@ def token_index(spark: SparkSession, root: str) -> DataFrame:
     tokenizer = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     return read_documents(write_token_index(
         _documents(spark, root), tokenizer, end_id=1, vocabulary=49_408))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet")
+    return nearest_neighbours(vectors, F.col("vec_id") % 100 == 0)
+
+
+def byte_pair_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Byte-pair tokens of all documents, decoded again, as counts and fingerprints."""
+    ranks = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken"
+    docs = _documents(spark, root).select("doc_id", "text")
+    decoded = decode_ids(encode_texts(docs, ranks), ranks)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
