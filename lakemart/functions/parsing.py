@@ -15,11 +15,11 @@ from lakemart.functions.money import MONEY_TYPE
 
 # A plain decimal number: optional sign, digits, optional fraction of digits.
 # Thousands separators, exponents and blanks are not plain numbers.
-PLAIN_NUMBER = r"^[+-]?[0-9]+([.][0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?[0-9]+([.][0-9]+)?\z"
 # The integer part of a plain number (sign and digits before the point).
-INTEGER_PART = r"^([+-]?[0-9]+)([.][0-9]+)?$"
+INTEGER_PART = r"^([+-]?[0-9]+)([.][0-9]+)?\z"
 # An ISO calendar date written as yyyy-MM-dd.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

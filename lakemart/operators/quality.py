@@ -32,7 +32,7 @@ class QualityGateError(RuntimeError):
     """Raised after the results are saved when one or more checks failed."""
 
     def __init__(self, failed: int):
-        super().__init__(f"Data-quality validation failed: {failed} check(s) failed")
+        super().__init__(f"the mart is not fit to use: {failed} of its checks did not pass")
         self.failed = failed
 
 

@@ -13,6 +13,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.sources.load import CSV_NULL_TEXT
 from lakemart.functions.text import dollars, general_date, plain_integer
 
 PAGE_COLUMNS = ("visual", "member", "total_sales")
@@ -125,9 +126,10 @@ def export_visual(visual: DataFrame, path: str, order: Iterable = ()) -> None:
 
 
 def read_export(spark, path: str, columns: Iterable[str]) -> DataFrame:
-    """Read an exported visual back as text."""
+    """Read an exported visual back as text; NULL and empty text stay apart."""
     schema = ", ".join(f"`{c}` string" for c in columns)
     return (spark.read.options(header=True, quote='"', escape='"', multiLine=True,
+                               nullValue=CSV_NULL_TEXT,
                                ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
             .schema(schema).csv(path))
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.operators import analysis, mart, profiles, quality, report
+from lakemart.plans import stages
 from lakemart.plans.session import literal_rows, scratch_root
 from lakemart.plans.stages import (
     FIRST_VERSION,
@@ -219,16 +220,15 @@ def validation_history(spark: SparkSession, root: str) -> DataFrame:
 
     The stage is built and validated under the first rule (all countries, five
     checks) and then rebuilt and validated under the shipped rule (France, six
-    checks); each validation saves a new version of the results table. Returns
-    every committed version's results tagged with its run number and version,
-    so a check that starts failing can be traced to the build that caused it.
+    checks). Returns the results of both runs with their times, so a check that
+    starts failing can be traced to the build that caused it.
     """
     store = _store(spark, "history")
     sources = _sources(spark, root)
     for rules in (FIRST_VERSION, SHIPPED):
         build_mart(sources, store, rules)
         _results_despite_gate(store, rules)
-    return store.history(RESULTS_TABLE)
+    return stages.validation_history(store)
 
 
 def failed_checks(spark: SparkSession, root: str) -> DataFrame:

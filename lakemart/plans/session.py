@@ -36,5 +36,5 @@ def literal_rows(spark: SparkSession, columns: list[tuple[str, str]], rows: list
     ]
     if not structs:
         empty = F.struct(*(F.lit(None).cast(t).alias(name) for name, t in columns))
-        return spark.range(1).select(F.inline(F.array(empty))).limit(0)
-    return spark.range(1).select(F.inline(F.array(*structs)))
+        return spark.range(0, 1, 1, 1).select(F.inline(F.array(empty))).limit(0)
+    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*structs)))

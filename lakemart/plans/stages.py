@@ -9,10 +9,13 @@ saved validation passed and a person approved.
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakemart.operators.mart import COMPLETED, by_sales, sales_detail, sales_summary
 from lakemart.operators.quality import (
@@ -24,11 +27,18 @@ from lakemart.operators.quality import (
 )
 from lakemart.operators.report import report_page
 from lakemart.plans.tables import TableStore
-from lakemart.sources.load import SourceNames, Sources, load_sources
+from lakemart.sources.load import (
+    SourceNames,
+    Sources,
+    read_sources,
+    strict_sources,
+    type_sources,
+)
 
 DETAIL_TABLE = "retail_sales_detail"
 SUMMARY_TABLE = "retail_sales_summary"
 RESULTS_TABLE = "retail_validation_results"
+HISTORY_TABLE = "retail_validation_history"
 
 
 @dataclass(frozen=True)
@@ -85,26 +95,42 @@ def validate_mart(store: TableStore, rules: Rules = SHIPPED, gate: bool = True)
     """Run the checks on the saved tables, save the results, then apply the gate.
 
     Results are saved before judging, so a failed run still leaves them for
-    inspection; the mart tables are never touched. With ``gate`` a failure
+    inspection; the mart tables are never touched. They are also appended to the
+    stage's history (see :func:`validation_history`). With ``gate`` a failure
     raises :class:`QualityGateError` carrying the number of failed checks.
     """
     results = run_checks(store.read(DETAIL_TABLE), store.read(SUMMARY_TABLE), rules.checks())
     saved = store.write(results, RESULTS_TABLE, replace_schema=True)
+    run = F.lit(dt.datetime.now(dt.timezone.utc)).alias("run_at")
+    saved.select(run, "*").write.mode("append").parquet(f"{store.root}/{HISTORY_TABLE}")
     return enforce(saved) if gate else saved
 
 
+def validation_history(store: TableStore) -> DataFrame:
+    """The results of every validation of a stage, each row with its run's time."""
+    return store.spark.read.parquet(f"{store.root}/{HISTORY_TABLE}")
+
+
 @dataclass(frozen=True)
 class Stage:
-    """One environment: its name (also its namespace) and where its sources land."""
+    """One environment: its name (also its namespace) and where its sources land.
+
+    A ``strict`` stage refuses a landing with any value that cannot be typed.
+    """
 
     name: str
     source_root: str
     source_format: str = "parquet"
     source_names: SourceNames = SourceNames()
+    strict: bool = False
 
 
 class Warehouse:
-    """All stages' tables under one root folder; one table store per stage."""
+    """All stages' tables under one root folder; one table store per stage.
+
+    A stage's catalog database is named after the stage and the root folder, so
+    two warehouses never share one (``store(stage).database`` tells its name).
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -113,17 +139,21 @@ class Warehouse:
 
     def store(self, stage: str) -> TableStore:
         if stage not in self._stores:
-            self._stores[stage] = TableStore(self.spark, f"{self.root}/{stage}", database=stage)
+            database = f"{stage}_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+            self._stores[stage] = TableStore(self.spark, f"{self.root}/{stage}", database)
         return self._stores[stage]
 
 
 def run_stage(warehouse: Warehouse, stage: Stage, rules: Rules = SHIPPED) -> DataFrame:
     """Build, save and validate one stage from its own sources, in its own namespace.
 
-    Raises :class:`QualityGateError` (after saving the results) when a check fails.
+    Raises :class:`QualityGateError` (after saving the results) when a check fails,
+    and ``SourceTypeError`` (before writing anything) when a strict stage's landing
+    has a value that cannot be typed.
     """
-    sources = load_sources(warehouse.spark, stage.source_root, stage.source_format,
-                           stage.source_names)
+    raw = read_sources(warehouse.spark, stage.source_root, stage.source_format,
+                       stage.source_names)
+    sources = strict_sources(raw, stage.source_names) if stage.strict else type_sources(raw)
     store = warehouse.store(stage.name)
     build_mart(sources, store, rules)
     return validate_mart(store, rules)
@@ -167,10 +197,12 @@ def promote(warehouse: Warehouse, source_stage: str, target: Stage,
 
 
 def release(warehouse: Warehouse, stages: Sequence[Stage], rules: Rules = SHIPPED,
-            approvals: Mapping[str, bool] | None = None) -> list[tuple[str, bool, int | None]]:
+            approvals: Mapping[str, bool] | None = None,
+            need_approval: Sequence[str] = ("prod",)) -> list[tuple[str, bool, int | None]]:
     """Run the stages in order, each only after the previous one passed.
 
-    A stage named in ``approvals`` also needs its approval. Returns
+    A stage named in ``need_approval`` or ``approvals`` runs only if it is approved
+    there. Returns
     ``(stage, ran, failed_checks)`` per stage; a stage that did not run keeps
     its previous tables and reports NULL failures.
     """
@@ -178,7 +210,7 @@ def release(warehouse: Warehouse, stages: Sequence[Stage], rules: Rules = SHIPPE
     out: list[tuple[str, bool, int | None]] = []
     may_run = True
     for stage in stages:
-        ran = may_run and approvals.get(stage.name, True)
+        ran = may_run and approvals.get(stage.name, stage.name not in need_approval)
         failed = None
         if ran:
             try:
@@ -192,43 +224,31 @@ def release(warehouse: Warehouse, stages: Sequence[Stage], rules: Rules = SHIPPE
 
 
 class ReportModel:
-    """The report's view of one stage: its mart tables bound by name.
-
-    Binding creates session views ``retail_sales_summary`` and
-    ``retail_sales_detail`` over the stage's current versions, so every report
-    query reads that stage's numbers. Binding again is a no-op in effect.
-    """
+    """The report's view of one stage: every query reads that stage's saved tables."""
 
     def __init__(self, warehouse: Warehouse, stage: str):
         self.warehouse = warehouse
-        self.stage = stage
         self.bind(stage)
 
     def bind(self, stage: str) -> ReportModel:
-        self.stage = stage
+        """Answer from another stage; raises ``LookupError`` if it has no mart yet."""
         store = self.warehouse.store(stage)
-        spark = self.warehouse.spark
         for table in (SUMMARY_TABLE, DETAIL_TABLE):
-            if store.exists(table):
-                spark.read.parquet(store.path(table)).createOrReplaceTempView(table)
+            store.path(table)
+        self.stage = stage
         return self
 
     def refresh(self) -> ReportModel:
-        """Re-point the views at the newest committed versions and drop cached pages."""
-        store = self.warehouse.store(self.stage)
-        spark = self.warehouse.spark
+        """Answer from the newest saved tables, also those that another session wrote."""
         for table in (SUMMARY_TABLE, DETAIL_TABLE):
-            if spark.catalog.tableExists(table):
-                spark.catalog.uncacheTable(table)
-            if store.exists(table):
-                store.refresh(table)
-        return self.bind(self.stage)
+            self.warehouse.store(self.stage).refresh(table)
+        return self
 
     def summary(self) -> DataFrame:
-        return self.warehouse.spark.table(SUMMARY_TABLE)
+        return self.warehouse.store(self.stage).read(SUMMARY_TABLE)
 
     def detail(self) -> DataFrame:
-        return self.warehouse.spark.table(DETAIL_TABLE)
+        return self.warehouse.store(self.stage).read(DETAIL_TABLE)
 
     def page(self, picked: Mapping[str, Iterable[str]] | None = None) -> DataFrame:
         return report_page(self.summary(), picked)

@@ -19,16 +19,14 @@ import json
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakemart.plans.session import literal_rows, scratch_root
+from lakemart.plans.session import literal_rows
 
 _COMMIT_COLUMNS = [("version", "string"), ("path", "string"), ("schema", "string")]
 _COMMIT_SCHEMA = ", ".join(f"{name} {t}" for name, t in _COMMIT_COLUMNS)
-# A version folder's name inside a file path: "v", 20 digits of write time, "-", 8 hex digits.
-_VERSION_IN_PATH = r"/(v[0-9]{20}-[0-9a-f]{8})/"
 
 
 class SchemaChangedError(ValueError):
@@ -43,6 +41,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.database = database
         self._current: dict[str, tuple[str, StructType]] = {}
+        self._written: dict[str, list[str]] = {}
         if database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
@@ -125,27 +124,24 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         record = literal_rows(self.spark, _COMMIT_COLUMNS, [(version, path, df.schema.json())])
         record.write.mode("errorifexists").json(f"{self._commits(name)}/{version}")
+        self._written.setdefault(name, []).append(version)
         self._current[name] = (path, df.schema)
         self._register(name, path)
         return self.read(name)
 
-    def history(self, name: str) -> DataFrame:
-        """Every committed version of a table, each row tagged with its version.
+    def drop_superseded(self, name: str) -> None:
+        """Delete the versions of a table that this store wrote and has since replaced.
 
-        All version folders are read in one scan and joined on the version
-        with the small commit table, one row per committed version, so rows
-        of a write that stopped part way never appear.
-        ``run`` numbers the committed versions 1, 2, ... in the order they
-        were written; the window runs over the commit records only, one row
-        per version. Columns added by later versions are NULL in earlier ones.
+        The version before the current one stays, for readers that still use it.
         """
-        commits = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self._commits(name)}/*")
-        runs = commits.select(
-            "version", F.row_number().over(Window.orderBy("version")).cast("int").alias("run"))
-        rows = self.spark.read.option("mergeSchema", "true").parquet(f"{self.root}/{name}/v*")
-        tagged = rows.withColumn(
-            "version", F.regexp_extract(F.col("_metadata.file_path"), _VERSION_IN_PATH, 1))
-        return tagged.join(runs, "version").select("run", "version", *rows.columns)
+        written = self._written.get(name, [])
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        settings = self.spark.sparkContext._jsc.hadoopConfiguration()
+        while len(written) > 2:
+            version = written.pop(0)
+            for path in (f"{self._commits(name)}/{version}", f"{self.root}/{name}/{version}"):
+                folder = hadoop.Path(path)
+                folder.getFileSystem(settings).delete(folder, True)
 
     def refresh(self, name: str) -> DataFrame:
         """Forget what this session knew of a table and read its newest version."""
@@ -155,9 +151,3 @@ class TableStore:
 
 def _shape(schema: StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
-
-
-def fresh_store(spark: SparkSession, label: str, database: str | None = None) -> TableStore:
-    """A store in a new folder under the session's shared scratch location."""
-    root = f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-    return TableStore(spark, root, database)

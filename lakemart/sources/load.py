@@ -76,7 +76,7 @@ CSV_NULL_TEXT = "\u0000"
 
 
 def read_export(spark: SparkSession, path: str, fmt: str = "parquet",
-                multi_line: bool = True) -> DataFrame:
+                multi_line: bool = False) -> DataFrame:
     """Read one landed export with every column as text, bound by header name.
 
     For CSV the header row names the columns and no schema is inferred, so the
@@ -84,11 +84,10 @@ def read_export(spark: SparkSession, path: str, fmt: str = "parquet",
     quoted fields may hold commas and quotes, an unquoted empty field is NULL
     and a quoted empty field is empty text.
 
-    With ``multi_line`` (the default) a quoted field may also hold line
-    breaks; Spark then reads each CSV file whole in one task, so a large
-    export should land as many part files. An export known to hold one record
-    per line can pass ``multi_line=False``, and Spark splits each file into
-    byte ranges read by separate tasks.
+    Each line is one record, so Spark splits a large file into byte ranges read
+    by separate tasks. An export whose quoted fields hold line breaks needs
+    ``multi_line=True``; each file is then read whole by one task, so a large
+    one should land as many part files.
     """
     if fmt == "csv":
         return spark.read.options(header=True, inferSchema=False, multiLine=multi_line,
@@ -96,53 +95,24 @@ def read_export(spark: SparkSession, path: str, fmt: str = "parquet",
     return spark.read.format(fmt).load(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read a headered CSV export with column types inferred from its text.
 
     Inference reads the file an extra time and turns numeric-looking ids such
-    as ``007`` into numbers; :func:`read_export` avoids both.
+    as ``007`` into numbers; :func:`read_export` avoids both and explains ``multi_line``.
     """
-    return spark.read.options(header=True, inferSchema=True, multiLine=True,
+    return spark.read.options(header=True, inferSchema=True, multiLine=multi_line,
                               escape='"').csv(path)
 
 
-# A scan is spread only when it would keep fewer than 1 / SPREAD_BELOW of the
-# cores busy: then the extra shuffle is small next to the cluster, and the
-# work after it runs on at least that many times more cores.
-SPREAD_BELOW = 4
-
-
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """A scan spread over the session's cores when it yields far fewer partitions.
-
-    An export that is one Parquet row group, or one multi-line CSV file, is
-    read by a single task, and everything fused into that scan stage (typing,
-    broadcast joins, the detail write) then runs on one core. Hash
-    partitioning on ``key`` spreads the rows; unlike round-robin it gives the
-    same partitions when a lost task is rerun. A scan that already keeps a
-    quarter of the cores or more busy, as any large landing does, is returned
-    as it is, with no shuffle. Filters and column pruning still reach the scan
-    below the exchange.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * SPREAD_BELOW > cores:
-        return df
-    return df.repartition(cores, key)
-
-
 def read_sources(spark: SparkSession, root: str, fmt: str = "parquet",
-                 names: SourceNames = SourceNames(), multi_line: bool = True) -> RawSources:
-    """Read the three exports of one source folder as text.
-
-    Order lines, the one export that grows with sales, are spread over the
-    cores when their files give fewer scan tasks than that (see :func:`spread`).
-    """
+                 names: SourceNames = SourceNames(), multi_line: bool = False) -> RawSources:
+    """Read the three exports of one source folder as text."""
     ext = {"parquet": ".parquet", "csv": ".csv"}.get(fmt, "")
-    orders = read_export(spark, f"{root}/{names.orders}{ext}", fmt, multi_line)
     return RawSources(
         customers=read_export(spark, f"{root}/{names.customers}{ext}", fmt, multi_line),
         products=read_export(spark, f"{root}/{names.products}{ext}", fmt, multi_line),
-        orders=spread(orders, "order_id"),
+        orders=read_export(spark, f"{root}/{names.orders}{ext}", fmt, multi_line),
     )
 
 
@@ -187,7 +157,7 @@ def type_sources(raw: RawSources, strict: bool = False) -> Sources:
 
 
 def load_sources(spark: SparkSession, root: str, fmt: str = "parquet",
-                 names: SourceNames = SourceNames(), multi_line: bool = True) -> Sources:
+                 names: SourceNames = SourceNames(), multi_line: bool = False) -> Sources:
     """Read one source folder by header name and type it leniently."""
     return type_sources(read_sources(spark, root, fmt, names, multi_line))
 

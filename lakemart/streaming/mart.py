@@ -32,7 +32,8 @@ from lakemart.operators.profiles import LATE_AFTER_HOURS
 from lakemart.plans.tables import TableStore
 from lakemart.sources.load import Sources, type_orders
 
-ORDERS_GLOB = "retail_orders*.parquet"
+# The orders table and its numbered landings, each a file or a folder of part files.
+ORDERS_GLOB = "retail_orders{.parquet,_[0-9]*.parquet}"
 STATE_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 # Spark's built-in state store providers: heap-resident, and RocksDB on local disk.
 IN_MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
@@ -65,15 +66,16 @@ def read_landing(spark: SparkSession, folder: str, file_glob: str = ORDERS_GLOB,
                  schema=None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Order-line files landing in ``folder`` as a stream of raw text rows.
 
+    ``file_glob`` matches files, or folders of part files, directly in ``folder``.
+
     The schema is taken from the files already there unless given, so the
     stream never infers types.
     """
-    if schema is None:
-        schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    path = f"{folder}/{file_glob}"
+    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder).select(
+    return reader.parquet(path).select(
         *(F.col(c) for c in RAW_ORDER_COLUMNS[:-1]),
         F.col("ingested_at").cast("timestamp_ntz").alias("ingested_at"),
     )
@@ -138,6 +140,7 @@ def keep_table(store: TableStore, name: str) -> Callable[[DataFrame, int], None]
     """A micro-batch handler that replaces table ``name`` with the batch's rows."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.write(batch, name, replace_schema=True)
+        store.drop_superseded(name)
     return handle
 
 

@@ -1,4 +1,4 @@
-"""A tiny landed sample: 8 customers, 5 products and 10 order lines.
+"""A tiny landed sample: 6 customers, 6 products and 12 order lines.
 
 The rows are made up for the tests. Every value is text, as the exports land;
 tests change single rows to build the edge cases they need.
@@ -18,35 +18,36 @@ ORDER_SCHEMA = ("order_id string, order_date string, customer_id string, product
                 "quantity string, status string, ingested_at timestamp")
 
 CUSTOMERS = [
-    ("C001", "Ana Lima", "France", "Enterprise"),
-    ("C002", "Bo Chen", "France", "Small Business"),
-    ("C003", "Cy Diaz", "Spain", "Consumer"),
-    ("C004", "Di Egan", "Spain", "Enterprise"),
-    ("C005", "Ed Fox", "France", "Consumer"),
-    ("C006", "Flo Gray", "Spain", "Small Business"),
-    ("C007", "Gus Hill", "Germany", "Enterprise"),
-    ("C008", "Hal Ito", "United Kingdom", "Consumer"),
+    ("K10", "Orchid Bakery", "France", "Small Office"),
+    ("K20", "Harbour School", "France", "Education"),
+    ("K30", "Mira Solberg", "Norway", "Consumer"),
+    ("K40", "Tilde Works", "Spain", "Corporate"),
+    ("K50", "Town of Lagos", "Portugal", "Government"),
+    ("K60", "Juno Press", "France", "Corporate"),
 ]
 
 PRODUCTS = [
-    ("P001", "Laptop 14", "Computers", "1400.00"),
-    ("P002", "Dock", "Accessories", "180"),
-    ("P003", "Spark course", "Training", "600.0"),
-    ("P004", "Data course", "Training", "900"),
-    ("P005", "Monitor 27", "Displays", "350.00"),
+    ("M1", "Rain barrel", "Garden", "64.50"),
+    ("M2", "Seed box", "Garden", "12"),
+    ("M3", "Desk fan", "Office", "39.9"),
+    ("M4", "Wall map", "Office", "18.25"),
+    ("M5", "Day pack", "Travel", "75"),
+    ("M6", "Rope", "Travel", "8.80"),
 ]
 
 ORDERS = [
-    ("O001", "2026-07-01", "C001", "P001", "2", "Completed"),
-    ("O002", "2026-07-02", "C002", "P002", "3", "Completed"),
-    ("O003", "2026-07-03", "C003", "P003", "1", "Completed"),
-    ("O004", "2026-07-04", "C004", "P004", "2", "Completed"),
-    ("O005", "2026-07-05", "C005", "P005", "1", "Cancelled"),
-    ("O006", "2026-07-06", "C006", "P001", "1", "Completed"),
-    ("O007", "2026-07-07", "C007", "P004", "1", "Completed"),
-    ("O008", "2026-07-08", "C008", "P002", "4", "Completed"),
-    ("O009", "2026-07-09", "C001", "P003", "2", "Completed"),
-    ("O010", "2026-07-10", "C003", "P005", "2", "Completed"),
+    ("L01", "2025-03-02", "K10", "M1", "4", "Completed"),
+    ("L02", "2025-03-02", "K20", "M3", "5", "Completed"),
+    ("L03", "2025-03-05", "K40", "M2", "10", "Completed"),
+    ("L04", "2025-03-09", "K30", "M4", "2", "Completed"),
+    ("L05", "2025-03-11", "K50", "M1", "1", "Completed"),
+    ("L06", "2025-03-12", "K60", "M5", "3", "Completed"),
+    ("L07", "2025-03-15", "K40", "M3", "2", "Completed"),
+    ("L08", "2025-03-18", "K20", "M4", "6", "Completed"),
+    ("L09", "2025-03-21", "K30", "M2", "7", "Completed"),
+    ("L10", "2025-03-22", "K10", "M5", "1", "Returned"),
+    ("L11", "2025-03-25", "K50", "M3", "8", "Open"),
+    ("L12", "2025-03-28", "K60", "M2", "2", "Cancelled"),
 ]
 
 
@@ -58,7 +59,7 @@ def with_landing_time(orders: list[tuple]) -> list[tuple]:
         try:
             landed = dt.datetime.fromisoformat(day) + dt.timedelta(hours=12)
         except (TypeError, ValueError):
-            landed = dt.datetime(2026, 7, 1, 12)
+            landed = dt.datetime(2025, 3, 1, 12)
         out.append((*row, landed))
     return out
 

@@ -41,7 +41,7 @@ def _folder(files: dict[str, str]) -> str:
 
 def test_csv_text_is_kept_exactly(spark):
     root = _folder({"retail_customers.csv": CUSTOMERS_CSV})
-    rows = [tuple(r) for r in read_export(spark, f"{root}/retail_customers.csv", "csv").collect()]
+    rows = [tuple(r) for r in read_export(spark, f"{root}/retail_customers.csv", "csv", multi_line=True).collect()]
     assert sorted(rows, key=lambda r: r[0]) == [
         ("0000000007", "Côte Trading", "Côte d'Ivoire", "Consumer"),
         ("C0000000001", "Lima, Ana", "France", "Corporate"),
@@ -53,7 +53,7 @@ def test_csv_text_is_kept_exactly(spark):
 def test_summary_from_csv_sources(spark):
     root = _folder({"retail_customers.csv": CUSTOMERS_CSV, "retail_products.csv": PRODUCTS_CSV,
                     "retail_orders.csv": ORDERS_CSV})
-    sources = load_sources(spark, root, fmt="csv")
+    sources = load_sources(spark, root, fmt="csv", multi_line=True)
     prices = {r["product_id"]: r["unit_price"] for r in sources.products.collect()}
     assert prices["P00000003"] is None and prices["P00000001"] is None
     assert str(prices["P00000002"]) == "249.00"
@@ -67,6 +67,20 @@ def test_single_line_csv_reads_the_same(spark):
     # The one-line-per-record read splits files by byte range; on an export
     # without embedded line breaks it must return the same rows.
     root = _folder({"retail_products.csv": PRODUCTS_CSV})
-    whole = read_export(spark, f"{root}/retail_products.csv", "csv")
-    split = read_export(spark, f"{root}/retail_products.csv", "csv", multi_line=False)
+    whole = read_export(spark, f"{root}/retail_products.csv", "csv", multi_line=True)
+    split = read_export(spark, f"{root}/retail_products.csv", "csv")
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, split.collect()))
+
+
+def test_large_file_is_split_over_tasks(spark):
+    lines = "".join(f"P{i:08d},Cable {i},Peripherals,{i}.50\n" for i in range(20_000))
+    root = _folder({"retail_products.csv": "product_id,product_name,category,unit_price\n" + lines})
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "100k")
+    try:
+        rows = read_export(spark, f"{root}/retail_products.csv", "csv")
+        assert rows.rdd.getNumPartitions() > 4
+        assert rows.distinct().count() == 20_000
+    finally:
+        spark.conf.set(setting, before)

@@ -110,3 +110,8 @@ def test_python_list_text(spark):
         "v array<string>, n boolean")
     got = [r[0] for r in df.select(set_text("v", "n")).collect()]
     assert got == ["['France', 'Spain']", "[]", "[\"Côte d'Ivoire\", None]", "[None]"]
+
+
+@pytest.mark.parametrize("fn, text", [(as_quantity, "3\n"), (as_money, "3\n"), (as_date, "2025-01-02\n")])
+def test_a_trailing_line_break_is_not_part_of_a_value(spark, fn, text):
+    assert _typed(spark, [(text, None)], fn) == [None]

@@ -38,9 +38,9 @@ def results(spark, rules: Rules = SHIPPED, **rows) -> dict[str, tuple[bool, str]
 
 
 @pytest.mark.parametrize("rules, rows, groups, units, total", [
-    (SHIPPED, 3, 3, 7, D("4540.00")),
-    (TWO_COUNTRIES, 7, 6, 13, D("9040.00")),
-    (FIRST_VERSION, 9, 8, 18, D("10660.00")),
+    (SHIPPED, 4, 3, 18, D("792.00")),
+    (TWO_COUNTRIES, 6, 5, 30, D("991.80")),
+    (FIRST_VERSION, 9, 8, 40, D("1176.80")),
 ])
 def test_scopes(spark, rules, rows, groups, units, total):
     detail, summary = build(spark, rules)
@@ -55,14 +55,14 @@ def test_unscoped_summary_rows_and_order(spark):
     _, summary = build(spark, Rules(countries=None))
     got = [tuple(r) for r in mart.by_sales(summary).collect()]
     assert got == [
-        ("France", "Computers", 1, 2, D("2800.00"), D("2800.00")),
-        ("Spain", "Training", 2, 3, D("2400.00"), D("1200.00")),
-        ("Spain", "Computers", 1, 1, D("1400.00"), D("1400.00")),
-        ("France", "Training", 1, 2, D("1200.00"), D("1200.00")),
-        ("Germany", "Training", 1, 1, D("900.00"), D("900.00")),
-        ("United Kingdom", "Accessories", 1, 4, D("720.00"), D("720.00")),
-        ("Spain", "Displays", 1, 2, D("700.00"), D("700.00")),
-        ("France", "Accessories", 1, 3, D("540.00"), D("540.00")),
+        ("France", "Office", 2, 11, D("309.00"), D("154.50")),
+        ("France", "Garden", 1, 4, D("258.00"), D("258.00")),
+        ("France", "Travel", 1, 3, D("225.00"), D("225.00")),
+        ("Spain", "Garden", 1, 10, D("120.00"), D("120.00")),
+        ("Norway", "Garden", 1, 7, D("84.00"), D("84.00")),
+        ("Spain", "Office", 1, 2, D("79.80"), D("79.80")),
+        ("Portugal", "Garden", 1, 1, D("64.50"), D("64.50")),
+        ("Norway", "Office", 1, 2, D("36.50"), D("36.50")),
     ]
 
 
@@ -80,18 +80,18 @@ def test_output_types(spark):
 def test_charts(spark):
     _, summary = build(spark, FIRST_VERSION)
     by_country = [tuple(r) for r in report.sales_by(summary, "country").collect()]
-    assert by_country == [("France", D("4540.00")), ("Spain", D("4500.00")),
-                          ("Germany", D("900.00")), ("United Kingdom", D("720.00"))]
+    assert by_country == [("France", D("792.00")), ("Spain", D("199.80")),
+                          ("Norway", D("120.50")), ("Portugal", D("64.50"))]
     by_category = [tuple(r) for r in report.sales_by(summary, "category").collect()]
-    assert by_category == [("Training", D("4500.00")), ("Computers", D("4200.00")),
-                           ("Accessories", D("1260.00")), ("Displays", D("700.00"))]
+    assert by_category == [("Garden", D("526.50")), ("Office", D("425.30")), ("Travel", D("225.00"))]
 
 
 def test_export_is_one_ordered_file(spark, tmp_path):
-    # Made-up country names that need quoting, and a customer with no country.
-    customers = replace(CUSTOMERS, CUSTOMER_FIELDS, "C007", country='Gus, "the" Land')
-    customers = replace(customers, CUSTOMER_FIELDS, "C008", country=None)
-    customers = replace(customers, CUSTOMER_FIELDS, "C001", country="Sp\nain")
+    # Made-up country names that need quoting, an empty one, and a customer without one.
+    customers = replace(CUSTOMERS, CUSTOMER_FIELDS, "K40", country='Far, "far" Isle')
+    customers = replace(customers, CUSTOMER_FIELDS, "K50", country=None)
+    customers = replace(customers, CUSTOMER_FIELDS, "K30", country="")
+    customers = replace(customers, CUSTOMER_FIELDS, "K10", country="Ice\nland")
     _, summary = build(spark, FIRST_VERSION, customers=customers)
     path = str(tmp_path / "export")
     report.export_visual(report.sales_by(summary, "country"), path, report.visual_order("country"))
@@ -99,17 +99,17 @@ def test_export_is_one_ordered_file(spark, tmp_path):
     assert len(files) == 1
     assert files[0].read_text(encoding="utf-8").splitlines()[0] == "country,total_sales"
     got = [tuple(r) for r in report.read_export(spark, path, ["country", "total_sales"]).collect()]
-    assert got == [("Spain", "4500.00"), ("Sp\nain", "4000.00"), ('Gus, "the" Land', "900.00"),
-                   (None, "720.00"), ("France", "540.00")]
+    assert got == [("France", "534.00"), ("Ice\nland", "258.00"), ('Far, "far" Isle', "199.80"),
+                   ("", "120.50"), (None, "64.50")]
 
 
 def test_shipped_validation(spark):
     assert results(spark) == {
-        "detail_has_rows": (True, "3"),
+        "detail_has_rows": (True, "4"),
         "summary_has_rows": (True, "3"),
         "no_null_order_ids": (True, "0"),
         "sales_are_positive": (True, "0"),
-        "units_match_between_tables": (True, "detail=7, summary=7"),
+        "units_match_between_tables": (True, "detail=18, summary=18"),
         "only_expected_countries": (True, "['France']"),
     }
 
@@ -125,34 +125,34 @@ def test_every_order_cancelled(spark):
 
 
 def test_null_order_id(spark):
-    orders = replace(ORDERS, ORDER_FIELDS, "O001", order_id=None)
+    orders = replace(ORDERS, ORDER_FIELDS, "L01", order_id=None)
     assert results(spark, orders=orders)["no_null_order_ids"] == (False, "1")
     _, summary = build(spark, SHIPPED, orders=orders)
-    row = summary.filter("category = 'Computers'").first()
-    assert row["order_count"] == 0 and row["total_sales"] == D("2800.00")
+    row = summary.filter("category = 'Garden'").first()
+    assert row["order_count"] == 0 and row["total_sales"] == D("258.00")
 
 
 @pytest.mark.parametrize("quantity", ["0", "-1"])
 def test_non_positive_quantity(spark, quantity):
-    orders = replace(ORDERS, ORDER_FIELDS, "O001", quantity=quantity)
+    orders = replace(ORDERS, ORDER_FIELDS, "L01", quantity=quantity)
     assert results(spark, orders=orders)["sales_are_positive"] == (False, "1")
 
 
 def test_null_price_passes_checks(spark):
-    products = replace(PRODUCTS, PRODUCT_FIELDS, "P001", unit_price=None)
+    products = replace(PRODUCTS, PRODUCT_FIELDS, "M1", unit_price=None)
     assert all(passed for passed, _ in results(spark, products=products).values())
     _, summary = build(spark, SHIPPED, products=products)
-    row = summary.filter("category = 'Computers'").first()
+    row = summary.filter("category = 'Garden'").first()
     assert row["total_sales"] is None and row["avg_order_value"] is None
 
 
 def test_units_mismatch(spark):
     detail, summary = build(spark, SHIPPED)
     bumped = summary.withColumn(
-        "units_sold", F.when(F.col("category") == "Computers", F.col("units_sold") + 1)
+        "units_sold", F.when(F.col("category") == "Garden", F.col("units_sold") + 1)
         .otherwise(F.col("units_sold")))
     out = {r[0]: (r[1], r[2]) for r in quality.run_checks(detail, bumped).collect()}
-    assert out["units_match_between_tables"] == (False, "detail=7, summary=8")
+    assert out["units_match_between_tables"] == (False, "detail=18, summary=19")
 
 
 def test_expected_countries_differ(spark):
@@ -163,23 +163,23 @@ def test_expected_countries_differ(spark):
 def test_null_country_in_detail(spark):
     detail, summary = build(spark, SHIPPED)
     nulled = detail.withColumn(
-        "country", F.when(F.col("order_id") == "O002", F.lit(None)).otherwise(F.col("country")))
+        "country", F.when(F.col("order_id") == "L02", F.lit(None)).otherwise(F.col("country")))
     out = {r[0]: (r[1], r[2]) for r in quality.run_checks(nulled, summary).collect()}
     assert out["only_expected_countries"] == (False, "['France', None]")
 
 
 def test_exact_row_count_check(spark):
-    orders = replace(ORDERS, ORDER_FIELDS, "O005", status="Completed")
+    orders = replace(ORDERS, ORDER_FIELDS, "L10", status="Completed")
     assert results(spark, FIRST_VERSION, orders=orders)["only_completed_orders_loaded"] == (
         False, "10")
     assert results(spark, FIRST_VERSION)["only_completed_orders_loaded"] == (True, "9")
 
 
-@pytest.mark.parametrize("change", [{"product_id": "P999"}, {"status": "completed"}])
+@pytest.mark.parametrize("change", [{"product_id": "M99"}, {"status": "completed"}])
 def test_lost_line(spark, change):
-    orders = replace(ORDERS, ORDER_FIELDS, "O001", **change)
+    orders = replace(ORDERS, ORDER_FIELDS, "L01", **change)
     detail, _ = build(spark, SHIPPED, orders=orders)
-    assert detail.count() == 2
+    assert detail.count() == 3
     assert all(passed for passed, _ in results(spark, orders=orders).values())
 
 
@@ -189,40 +189,40 @@ def test_duplicate_customer_multiplies_lines(spark):
 
 
 def test_moved_customer_counts_only_in_scope_record(spark):
-    moved = CUSTOMERS + [("C001", "Ana Lima", "Spain", "Enterprise")]
+    moved = CUSTOMERS + [("K10", "Orchid Bakery", "Spain", "Small Office")]
     detail, _ = build(spark, SHIPPED, customers=moved)
-    assert detail.count() == 3
+    assert detail.count() == 4
     assert {r["country"] for r in detail.collect()} == {"France"}
 
 
 def test_two_lines_one_order(spark):
-    orders = ORDERS + [("O001", "2026-07-01", "C001", "P001", "1", "Completed")]
+    orders = ORDERS + [("L01", "2025-04-01", "K10", "M1", "1", "Completed")]
     _, summary = build(spark, SHIPPED, orders=orders)
-    row = summary.filter("category = 'Computers'").first()
+    row = summary.filter("category = 'Garden'").first()
     assert (row["order_count"], row["total_sales"], row["avg_order_value"]) == (
-        1, D("4200.00"), D("2100.00"))
+        1, D("322.50"), D("161.25"))
 
 
 def test_model_sums_order_counts_across_categories(spark):
-    orders = ORDERS + [("O001", "2026-07-01", "C001", "P002", "1", "Completed")]
+    orders = ORDERS + [("L01", "2025-04-01", "K10", "M3", "1", "Completed")]
     _, summary = build(spark, SHIPPED, orders=orders)
     totals = report.summarize(summary, ["country"], report.SUMMARY_ADDITIVE).first()
-    assert totals["order_count"] == 4
+    assert totals["order_count"] == 5
 
 
 def test_average_rounds_half_up(spark):
-    products = PRODUCTS + [("P006", "Sticker", "Stickers", "0.01")]
-    orders = ORDERS + [("O011", "2026-07-11", "C001", "P006", "2", "Completed"),
-                       ("O012", "2026-07-12", "C001", "P006", "3", "Completed")]
+    products = PRODUCTS + [("M9", "Label", "Labels", "0.01")]
+    orders = ORDERS + [("L21", "2025-04-11", "K10", "M9", "2", "Completed"),
+                       ("L22", "2025-04-12", "K10", "M9", "3", "Completed")]
     _, summary = build(spark, SHIPPED, products=products, orders=orders)
-    row = summary.filter("category = 'Stickers'").first()
+    row = summary.filter("category = 'Labels'").first()
     assert row["avg_order_value"] == D("0.03")
 
 
 def test_orders_in_scope_is_a_semi_join(spark):
     sources = type_sources(raw_sample(spark, customers=CUSTOMERS + [CUSTOMERS[0]]))
     kept = mart.orders_in_scope(sources.orders, sources.customers, ("France",))
-    assert sorted(r["order_id"] for r in kept.collect()) == ["O001", "O002", "O009"]
+    assert sorted(r["order_id"] for r in kept.collect()) == ["L01", "L02", "L06", "L08"]
     assert kept.columns == list(ORDER_FIELDS)
 
 
@@ -232,26 +232,26 @@ def test_empty_scope_keeps_nothing(spark):
 
 
 def test_expected_rows_follow_repeated_keys(spark):
-    # C001 gets a second France record and a Spain record; P003 gets a second record;
+    # K10 gets a second France record and a Spain record; M3 gets a second record;
     # one line has a NULL customer, one a NULL product. All rows are made up.
-    customers = CUSTOMERS + [("C001", "ANA LIMA", "France", "Enterprise"),
-                             ("C001", "Ana Lima", "Spain", "Enterprise")]
-    products = PRODUCTS + [("P003", "Spark course", "Training", "650.00")]
-    orders = ORDERS + [("O011", "2026-07-11", None, "P001", "1", "Completed"),
-                       ("O012", "2026-07-12", "C002", None, "1", "Completed")]
+    customers = CUSTOMERS + [("K10", "ORCHID BAKERY", "France", "Small Office"),
+                             ("K10", "Orchid Bakery", "Spain", "Small Office")]
+    products = PRODUCTS + [("M3", "Desk fan", "Office", "41.00")]
+    orders = ORDERS + [("L21", "2025-04-11", None, "M1", "1", "Completed"),
+                       ("L22", "2025-04-12", "K20", None, "1", "Completed")]
     sources = type_sources(raw_sample(spark, customers=customers, products=products,
                                       orders=orders))
     for countries in (("France",), ("France", "Spain"), None, ()):
         detail_rows = mart.sales_detail(sources, countries).count()
         expected = mart.expected_detail_rows(sources, countries).first()["expected_rows"]
         assert expected == detail_rows
-    # France: O001 pairs with two records; O009 with two records and two products.
-    assert mart.expected_detail_rows(sources, ("France",)).first()["expected_rows"] == 7
+    # France: L01 pairs with two customer records, L02 with two product records.
+    assert mart.expected_detail_rows(sources, ("France",)).first()["expected_rows"] == 6
 
 
 def test_two_country_validation_predicts_its_row_count(spark):
-    rules = Rules(countries=("France", "Spain"), with_average=False, expected_rows=7)
+    rules = Rules(countries=("France", "Spain"), with_average=False, expected_rows=6)
     got = results(spark, rules)
-    assert got["only_completed_orders_loaded"] == (True, "7")
+    assert got["only_completed_orders_loaded"] == (True, "6")
     assert got["only_expected_countries"] == (True, "['France', 'Spain']")
-    assert got["units_match_between_tables"] == (True, "detail=13, summary=13")
+    assert got["units_match_between_tables"] == (True, "detail=30, summary=30")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 from decimal import Decimal
 
@@ -24,9 +25,10 @@ from lakemart.plans.stages import (
     release,
     run_stage,
     validate_mart,
+    validation_history,
 )
 from lakemart.plans.tables import SchemaChangedError, TableStore
-from lakemart.sources.load import load_sources
+from lakemart.sources.load import SourceTypeError, load_sources
 from tests.sample import ORDER_FIELDS, ORDERS, raw_sample, replace
 
 
@@ -51,7 +53,7 @@ def clean_root(spark):
 
 @pytest.fixture(scope="module")
 def dirty_root(spark):
-    return land(spark, orders=replace(ORDERS, ORDER_FIELDS, "O001", order_id=None))
+    return land(spark, orders=replace(ORDERS, ORDER_FIELDS, "L01", order_id=None))
 
 
 def test_rewrite_replaces_rows(spark):
@@ -98,7 +100,7 @@ def test_summary_gains_a_column_detail_is_guarded(spark, clean_root):
     assert "avg_order_value" not in store.read(SUMMARY_TABLE).columns
     build_mart(sources, store, SHIPPED)
     assert "avg_order_value" in store.read(SUMMARY_TABLE).columns
-    assert store.read(DETAIL_TABLE).count() == 3
+    assert store.read(DETAIL_TABLE).count() == 4
 
 
 def test_validation_saves_results_then_fails(spark, dirty_root):
@@ -109,7 +111,7 @@ def test_validation_saves_results_then_fails(spark, dirty_root):
     assert err.value.failed == 1
     saved = {r[0]: r[1] for r in store.read(RESULTS_TABLE).collect()}
     assert saved["no_null_order_ids"] is False and len(saved) == 6
-    assert store.read(DETAIL_TABLE).count() == 3
+    assert store.read(DETAIL_TABLE).count() == 4
 
 
 def test_stage_touches_only_its_namespace(spark, clean_root):
@@ -117,7 +119,7 @@ def test_stage_touches_only_its_namespace(spark, clean_root):
     results = run_stage(warehouse, Stage("acc", clean_root), SHIPPED)
     assert all(r["passed"] for r in results.collect())
     assert not warehouse.store("dev").exists(SUMMARY_TABLE)
-    assert spark.table("acc.retail_sales_summary").count() == 3
+    assert spark.table(f"{warehouse.store('acc').database}.retail_sales_summary").count() == 3
 
 
 def test_promotion_needs_clean_results_and_approval(spark, clean_root, dirty_root):
@@ -154,32 +156,69 @@ def test_report_binding_and_refresh(spark, clean_root):
     build_mart(sources, warehouse.store("acc"), SHIPPED)
     model = ReportModel(warehouse, "dev")
     dev_card = model.page().filter("visual = 'card'").first()["total_sales"]
-    assert dev_card == Decimal("9040.00")
+    assert dev_card == Decimal("991.80")
     first = sorted(model.bind("acc").page().collect())
     assert sorted(model.bind("acc").page().collect()) == first
-    assert [r for r in first if r["visual"] == "card"][0]["total_sales"] == Decimal("4540.00")
+    assert [r for r in first if r["visual"] == "card"][0]["total_sales"] == Decimal("792.00")
     build_mart(sources, warehouse.store("acc"), TWO_COUNTRIES)
     card = model.refresh().page().filter("visual = 'card'").first()["total_sales"]
-    assert card == Decimal("9040.00")
+    assert card == Decimal("991.80")
 
 
-def test_history_holds_each_committed_run_only(spark, clean_root, dirty_root):
+def test_history_holds_every_run(spark, clean_root, dirty_root):
     store = TableStore(spark, new_folder())
     saved = []
     for root, rules in ((clean_root, FIRST_VERSION), (dirty_root, SHIPPED)):
         build_mart(load_sources(spark, root), store, rules)
-        saved.append(validate_mart(store, rules, gate=False).collect())
-    # A results version that was written but never committed, as a failed write leaves it.
-    stray = f"{store.root}/{RESULTS_TABLE}/v{'9' * 20}-deadbeef"
-    stray_rows = spark.createDataFrame(
-        [("made_up_check", False, "0")], "check_name string, passed boolean, observed_value string")
-    stray_rows.write.parquet(stray)
-    history = store.history(RESULTS_TABLE).collect()
-    assert [r["run"] for r in history].count(1) == len(saved[0])
-    assert [r["run"] for r in history].count(2) == len(saved[1])
-    for run, rows in enumerate(saved, start=1):
-        got = sorted((r["check_name"], r["passed"], r["observed_value"])
-                     for r in history if r["run"] == run)
-        assert got == sorted(tuple(r) for r in rows)
-    assert "made_up_check" not in {r["check_name"] for r in history}
-    assert len({r["version"] for r in history}) == 2
+        saved.append(sorted(tuple(r) for r in validate_mart(store, rules, gate=False).collect()))
+    rows = validation_history(store).collect()
+    runs = sorted({r["run_at"] for r in rows})
+    assert [sorted(tuple(r)[1:] for r in rows if r["run_at"] == run) for run in runs] == saved
+
+
+def test_report_never_shows_another_stage(spark, clean_root):
+    warehouse = Warehouse(spark, new_folder())
+    sources = load_sources(spark, clean_root)
+    build_mart(sources, warehouse.store("dev"), TWO_COUNTRIES)
+    build_mart(sources, warehouse.store("acc"), SHIPPED)
+    dev, acc = ReportModel(warehouse, "dev"), ReportModel(warehouse, "acc")
+    assert (dev.detail().count(), acc.detail().count()) == (6, 4)
+    with pytest.raises(LookupError):
+        dev.bind("prod")
+    assert dev.detail().count() == 6
+
+
+def test_warehouses_do_not_share_catalog_tables(spark, clean_root):
+    first, second = Warehouse(spark, new_folder()), Warehouse(spark, new_folder())
+    sources = load_sources(spark, clean_root)
+    build_mart(sources, first.store("dev"), SHIPPED)
+    build_mart(sources, second.store("dev"), TWO_COUNTRIES)
+    counts = [spark.table(f"{w.store('dev').database}.retail_sales_detail").count() for w in (first, second)]
+    assert counts == [4, 6]
+
+
+def test_prod_needs_approval(spark, clean_root):
+    warehouse = Warehouse(spark, new_folder())
+    assert release(warehouse, [Stage("prod", clean_root)]) == [("prod", False, None)]
+    assert not warehouse.store("prod").exists("retail_sales_detail")
+
+
+def test_strict_stage_refuses_a_bad_landing_and_keeps_its_tables(spark, clean_root):
+    warehouse = Warehouse(spark, new_folder())
+    run_stage(warehouse, Stage("dev", clean_root, strict=True))
+    before = warehouse.store("dev").path("retail_sales_detail")
+    bad = land(spark, orders=replace(ORDERS, ORDER_FIELDS, "L03", quantity="ten"))
+    with pytest.raises(SourceTypeError, match="quantity"):
+        run_stage(warehouse, Stage("dev", bad, strict=True))
+    assert warehouse.store("dev").path("retail_sales_detail") == before
+
+
+def test_superseded_versions_can_be_dropped(spark):
+    store = TableStore(spark, new_folder())
+    paths = []
+    for i in range(4):
+        store.write(spark.range(i + 1), "numbers")
+        paths.append(store.path("numbers"))
+    store.drop_superseded("numbers")
+    assert [os.path.exists(p.removeprefix("file:")) for p in paths] == [False, False, True, True]
+    assert store.refresh("numbers").count() == 4

@@ -126,3 +126,17 @@ def test_state_goes_to_rocksdb_unless_the_session_chose(spark):
         assert spark.conf.get(STATE_PROVIDER_SETTING) == chosen
     finally:
         spark.conf.set(STATE_PROVIDER_SETTING, before)
+
+
+def test_orders_may_be_a_folder_of_parts_and_numbered_landings(spark, sf0001):
+    orders = spark.read.parquet(f"{sf0001}/retail_orders.parquet")
+    folder = tempfile.mkdtemp(prefix="lakemart-stream-")
+    orders.repartition(3).write.parquet(f"{folder}/retail_orders.parquet")
+    orders.limit(5).write.parquet(f"{folder}/retail_orders_2.parquet")
+    orders.write.parquet(f"{folder}/retail_orders_archive.parquet")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="lakemart-stream-"))
+    append_rows(read_landing(spark, folder), store, "landed").awaitTermination()
+    assert store.read_stream_table("landed").count() == orders.count() + 5
+    single = TableStore(spark, tempfile.mkdtemp(prefix="lakemart-stream-"))
+    append_rows(read_landing(spark, sf0001), single, "landed").awaitTermination()
+    assert single.read_stream_table("landed").count() == orders.count()

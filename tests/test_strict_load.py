@@ -21,9 +21,9 @@ def _same(a, b) -> None:
 
 def test_clean_load_keeps_every_row(spark):
     # NULL texts never refuse a load; a repeated line stays twice.
-    orders = replace(ORDERS, ORDER_FIELDS, "O002", order_date=None)
-    orders = replace(orders, ORDER_FIELDS, "O003", quantity=None) + [ORDERS[0]]
-    products = replace(PRODUCTS, PRODUCT_FIELDS, "P002", unit_price=None)
+    orders = replace(ORDERS, ORDER_FIELDS, "L02", order_date=None)
+    orders = replace(orders, ORDER_FIELDS, "L03", quantity=None) + [ORDERS[0]]
+    products = replace(PRODUCTS, PRODUCT_FIELDS, "M2", unit_price=None)
     raw = raw_sample(spark, orders=orders, products=products)
     loaded = strict_sources(raw)
     assert loaded.orders.count() == len(ORDERS) + 1
@@ -32,11 +32,11 @@ def test_clean_load_keeps_every_row(spark):
 
 
 @pytest.mark.parametrize("table, key, change, column", [
-    ("orders", "O004", {"quantity": "two"}, "quantity"),
-    ("orders", "O005", {"order_date": "07/05/2026"}, "order_date"),
-    ("orders", "O006", {"order_date": "2026-02-30"}, "order_date"),
-    ("products", "P003", {"unit_price": ""}, "unit_price"),
-    ("products", "P004", {"unit_price": "$900"}, "unit_price"),
+    ("orders", "L04", {"quantity": "two"}, "quantity"),
+    ("orders", "L05", {"order_date": "03/05/2025"}, "order_date"),
+    ("orders", "L06", {"order_date": "2025-02-30"}, "order_date"),
+    ("products", "M3", {"unit_price": ""}, "unit_price"),
+    ("products", "M4", {"unit_price": "$18.25"}, "unit_price"),
 ])
 def test_one_bad_value_refuses_the_load(spark, table, key, change, column):
     if table == "orders":
@@ -49,9 +49,9 @@ def test_one_bad_value_refuses_the_load(spark, table, key, change, column):
 
 
 def test_first_offending_column_is_named(spark):
-    orders = replace(ORDERS, ORDER_FIELDS, "O007", quantity="1,5")
-    orders = replace(orders, ORDER_FIELDS, "O008", order_date="yesterday")
-    products = replace(PRODUCTS, PRODUCT_FIELDS, "P001", unit_price="n/a")
+    orders = replace(ORDERS, ORDER_FIELDS, "L07", quantity="1,5")
+    orders = replace(orders, ORDER_FIELDS, "L08", order_date="yesterday")
+    products = replace(PRODUCTS, PRODUCT_FIELDS, "M1", unit_price="n/a")
     with pytest.raises(SourceTypeError) as refused:
         strict_sources(raw_sample(spark, orders=orders, products=products))
     assert refused.value.column == "order_date"
