@@ -14,12 +14,14 @@ from lakemart.llm.storage import saved
 from lakemart.llm.texts import with_measures, without
 from lakemart.llm.words import mixed, shingles, sliced_words
 
-SIGNATURE = 256
-BAND_ROWS = 6
+SIGNATURE = 512
+BAND_ROWS = 8
 BANDS = SIGNATURE // BAND_ROWS
-# One bit of each signature value makes a sketch. At a similarity of 0.8 a bit
-# differs with odds of 0.1: 26 of 256 on average, with a deviation of 4.8.
-SKETCH_SLACK = 6
+# Four bits of each signature value make a sketch. At a similarity of 0.8, 96 of the
+# 512 differ on average, with a deviation of 8.8.
+SKETCH_LONGS = SIGNATURE // 16
+SKETCH_SLACK = 4.5
+_NIBBLES = 0x1111111111111111
 # Turns in which a bucket's classes meet one leader, before all groups left there meet.
 LEADER_TURNS = 1
 _FRACTION = np.uint64(48)
@@ -77,12 +79,13 @@ def _features(size: int):
             for row in range(BAND_ROWS):
                 band = mixed(band * np.uint64(31) + least[:, row * BANDS : (row + 1) * BANDS])
             band = mixed(band + np.arange(BANDS, dtype=np.uint64))
-            bits = np.packbits((mixed(least) & np.uint64(1)).astype(np.uint8), axis=1)
+            nibbles = (mixed(least) & np.uint64(15)).astype(np.uint8)
+            bytes_ = nibbles[:, ::2] | nibbles[:, 1::2] << 4
             some = count > 0
             yield part, [
                 count, _set_hash(text, values, n),
                 _lists(band[some], some * BANDS),
-                _lists(np.ascontiguousarray(bits).view(np.uint64)[some], some * (SIGNATURE // 64)),
+                _lists(np.ascontiguousarray(bytes_).view(np.uint64)[some], some * SKETCH_LONGS),
             ]
 
     return measure
@@ -100,12 +103,17 @@ def _sets(size: int):
 
 def _may_be_similar(percent: int) -> Column:
     """Whether sizes and sketches of a pair allow for the similarity asked for."""
-    differing = (1 - percent / 100) / 2
+    differing = (1 - percent / 100) * 15 / 16
     limit = SIGNATURE * differing + SKETCH_SLACK * (SIGNATURE * differing * (1 - differing)) ** 0.5
-    apart = sum((F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i]))
-                 for i in range(SIGNATURE // 64)), F.lit(0))
+
+    def apart(i: int) -> Column:
+        x = F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+        return F.bit_count(x.bitwiseAND(_NIBBLES))
+
     sizes = (100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
-    return sizes & (apart <= int(limit))
+    return sizes & (sum(map(apart, range(SKETCH_LONGS)), F.lit(0)) <= int(limit))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -143,12 +151,14 @@ def _links(classes: DataFrame, sets: DataFrame, members: DataFrame, percent: int
                 F.col("m.class").alias("a"), F.col("l.class").alias("b")).distinct()
             pairs = _described(pairs, classes).where(_may_be_similar(percent))
         else:
-            known = groups.join(classes.select("class", "size", "sketch"), "class")
+            known = groups.join(classes.select("class", "size", "sketch", "bands"), "class")
             a, b = (known.select("band", *(F.col(x).alias(f"{side}_{x}".replace("_class", ""))
-                                           for x in ("class", "group", "size", "sketch")))
+                                           for x in ("class", "group", "size", "sketch", "bands")))
                     for side in "ab")
+            # A pair that shares several buckets meets in the first of them only.
+            first = F.element_at(F.array_intersect("a_bands", "b_bands"), 1) == F.col("band")
             pairs = a.join(b, "band").where(F.col("a_group") < F.col("b_group")).where(
-                _may_be_similar(percent))
+                _may_be_similar(percent) & first)
         new = _confirmed(pairs.select("a", "b").distinct(), sets, percent)
         found = connected_components(new if found is None else new.union(
             found.select("node", "component")))
@@ -177,7 +187,7 @@ def near_duplicates(
     bucket, which ties copies together without comparing all their pairs, then
     with the members of the other groups left there. Every such pair is
     confirmed on the full sets. Two documents at 0.8 fail to meet with odds of
-    about 3 in a million.
+    under 1 in 100,000.
 
     A text of fewer words than a shingle has its whole sequence as one shingle.
     Null texts, and texts without words, have empty sets and are linked with
