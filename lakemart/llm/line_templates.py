@@ -8,25 +8,31 @@ from pyspark.sql import functions as F
 from lakemart.llm.storage import saved
 from lakemart.llm.texts import without
 
-# Stands for a word with a digit in it: a number, date, version, id or address.
+# A whole word with a digit in it: a number, date, version, id or address.
+VARIABLE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 WILDCARD = "<*>"
 
 
-def _tokens(line: Column) -> Column:
+def _general(line: Column) -> Column:
     """The words of a line, with wildcards for variable ones if they are no more than half."""
-    words = F.split(F.regexp_replace(line, r"^\s+|\s+$", ""), r"\s+")
-    general = F.transform(words, lambda w: F.when(w.rlike("[0-9]"), WILDCARD).otherwise(w))
-    constant = F.size(F.array_remove(general, WILDCARD))
-    return F.when(line.rlike("[0-9]") & (2 * constant >= F.size(words)), general).otherwise(words)
+    plain = F.trim(F.regexp_replace(line, r"\s+", " "))
+    general = F.regexp_replace(plain, VARIABLE, WILDCARD)
+    wildcards = (F.length(general) - F.length(F.replace(general, F.lit(WILDCARD)))) / len(WILDCARD)
+    return F.when(line.rlike("[0-9]") & (2 * wildcards <= _n_words(plain)), general).otherwise(plain)
+
+
+def _n_words(line: Column) -> Column:
+    return F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1
 
 
 def _lines(docs: DataFrame, leading: int, min_words: int) -> DataFrame:
-    """Each line of enough words: its document, number, tokens and leaf of the tree."""
+    """Each line of enough words: its document, number, wording and leaf of the tree."""
     lines = docs.select("row", "id", F.posexplode(F.split("text", "\n")).alias("line", "body"))
-    lines = lines.select("row", "id", "line", _tokens(F.col("body")).alias("tokens"))
-    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading))
-    return lines.where(F.size("tokens") >= min_words).select(
-        "row", "id", "line", "tokens", leaf.alias("leaf"), F.xxhash64("tokens").alias("wording"))
+    enough = F.col("body").rlike(rf"^\s*+(?:\S++\s++){{{min_words - 1}}}\S")
+    lines = lines.where(enough).select("row", "id", "line", _general(F.col("body")).alias("words"))
+    start = F.substring_index("words", " ", leading)
+    return lines.select("row", "id", "line", "words", F.xxhash64("words").alias("wording"),
+                        F.xxhash64(_n_words(F.col("words")), start).alias("leaf"))
 
 
 def _recurring(rows: DataFrame, key: str, least: int) -> DataFrame:
@@ -45,7 +51,8 @@ def _of_template(lines: DataFrame, similarity: float) -> DataFrame:
     it at enough positions.
     """
     wordings = saved(lines.groupBy("leaf", "wording").agg(
-        F.any_value("tokens").alias("tokens"), F.count("*").alias("n")), "wordings")
+        F.any_value("words").alias("words"), F.count("*").alias("n")), "wordings")
+    wordings = wordings.withColumn("tokens", F.split("words", " "))
     at = wordings.select("leaf", "n", F.posexplode("tokens").alias("at", "token"))
     tokens = at.groupBy("leaf", "at", "token").agg(F.sum("n").alias("n"))
     common = tokens.groupBy("leaf", "at").agg(
@@ -82,7 +89,7 @@ def drop_recurring_lines(
     """
     row = F.xxhash64(F.col(id), F.col(text))
     texts = docs.select(row.alias("row"), F.col(id).alias("id"), F.col(text).alias("text"))
-    lines = saved(_lines(texts, leading, min_words).drop("tokens"), "lines")
+    lines = saved(_lines(texts, leading, min_words).drop("words"), "lines")
     leaves = saved(_recurring(lines, "leaf", min_documents).select("leaf"), "leaves")
 
     worded = _lines(texts, leading, min_words).join(leaves, "leaf", "left_semi")
