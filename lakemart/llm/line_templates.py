@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ WILDCARD = "<*>"
 
 def _general(line: Column) -> Column:
     """The words of a line, with wildcards for variable ones if they are no more than half."""
-    plain = F.trim(F.regexp_replace(line, r"\s+", " "))
+    uneven = reduce(Column.__or__, (line.contains(x) for x in ("  ", "\t", "\r", "\v", "\f")))
+    plain = F.trim(F.when(uneven, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
     general = F.regexp_replace(plain, VARIABLE, WILDCARD)
     wildcards = (F.length(general) - F.length(F.replace(general, F.lit(WILDCARD)))) / len(WILDCARD)
     return F.when(line.rlike("[0-9]") & (2 * wildcards <= _n_words(plain)), general).otherwise(plain)
