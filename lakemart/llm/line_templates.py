@@ -21,7 +21,9 @@ def _general(line: Column) -> Column:
     plain = F.trim(F.when(uneven, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
     general = F.regexp_replace(plain, VARIABLE, WILDCARD)
     wildcards = (F.length(general) - F.length(F.replace(general, F.lit(WILDCARD)))) / len(WILDCARD)
-    return F.when(line.rlike("[0-9]") & (2 * wildcards <= _n_words(plain)), general).otherwise(plain)
+    # Nested, so that lines without digits never reach the pattern.
+    chosen = F.when(2 * wildcards <= _n_words(plain), general).otherwise(plain)
+    return F.when(line.rlike("[0-9]"), chosen).otherwise(plain)
 
 
 def _n_words(line: Column) -> Column:
