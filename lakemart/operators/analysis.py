@@ -15,6 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.functions.money import LINE_AMOUNT_TYPE
+from lakemart.operators.mart import with_records, with_status
+from lakemart.sources.load import Sources
+
+SUMMED_AMOUNT_TYPE = "decimal(33,2)"
 
 # Hash buckets a group's values are split into for a distinct count. The
 # buckets hold disjoint values, so their distinct counts add up exactly.
@@ -49,6 +53,102 @@ def totals_by(detail: DataFrame, keys: Iterable[str], with_orders: bool = False)
     return detail.groupBy(*keys).agg(*measures, *_sums())
 
 
+def _product_records(products: DataFrame) -> DataFrame:
+    return products.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("_records"), F.sum("unit_price").alias("_price"))
+
+
+def _customer_records(customers: DataFrame) -> DataFrame:
+    return customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_customers"))
+
+
+def totals_by_customer(sources: Sources) -> DataFrame:
+    """Detail rows, distinct orders, units and amount per customer, over all countries.
+
+    Equals the detail's totals without building it. Lines meet the summed records of
+    their product and are totalled per customer; only those totals meet the customer
+    records. No join or aggregation gathers the lines of a hot customer in one task.
+    """
+    lines = with_status(sources.orders).join(_product_records(sources.products), "product_id")
+    totals = lines.groupBy("customer_id").agg(
+        F.sum("_records").alias("_rows"), F.count_distinct("order_id").alias("orders"),
+        F.sum(F.col("quantity") * F.col("_records")).alias("_units"),
+        F.sum(F.col("quantity") * F.col("_price")).alias("_amount"))
+    times = F.col("_customers")
+    return totals.join(_customer_records(sources.customers), "customer_id").select(
+        "customer_id", (F.col("_rows") * times).alias("detail_rows"), "orders",
+        (F.col("_units") * times).alias("quantity"),
+        (F.col("_amount") * times).cast(SUMMED_AMOUNT_TYPE).alias("sales_amount"))
+
+
+def totals_by_product(sources: Sources) -> DataFrame:
+    """Detail rows, units and amount per product, over all countries.
+
+    As :func:`totals_by_customer`, with the product records joined last.
+    """
+    lines = with_status(sources.orders).join(_customer_records(sources.customers), "customer_id")
+    totals = lines.groupBy("product_id").agg(
+        F.sum("_customers").alias("_rows"),
+        F.sum(F.col("quantity") * F.col("_customers")).alias("_units"))
+    return totals.join(_product_records(sources.products), "product_id").select(
+        "product_id", (F.col("_rows") * F.col("_records")).alias("detail_rows"),
+        (F.col("_units") * F.col("_records")).alias("quantity"),
+        (F.col("_units") * F.col("_price")).cast(SUMMED_AMOUNT_TYPE).alias("sales_amount"))
+
+
+def retention(sources: Sources) -> DataFrame:
+    """For customers by the month of their first purchase: how many buy in each later month.
+
+    Lines are reduced to distinct (customer, product, month) before any join, so a
+    customer with many lines weighs no more than one with few.
+    """
+    month = F.trunc("order_date", "month").alias("_month")
+    bought = with_status(sources.orders).filter(F.col("order_date").isNotNull()).select(
+        "customer_id", "product_id", month).distinct()
+    active = with_records(bought, sources.customers, sources.products).select(
+        "customer_id", "_month").distinct()
+    first = F.min("_month").over(Window.partitionBy("customer_id")).alias("cohort_month")
+    after = ((F.year("_month") - F.year("cohort_month")) * 12
+             + F.month("_month") - F.month("cohort_month"))
+    cohorts = active.select("_month", first).groupBy(
+        "cohort_month", after.cast("int").alias("months_after")).agg(
+        F.count(F.lit(1)).alias("active_customers"))
+    # A cohort is whole in its own month, and has one row for each month here.
+    whole = F.max(F.when(F.col("months_after") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month"))
+    return cohorts.withColumn("cohort_customers", whole).withColumn(
+        "retention", F.col("active_customers") / F.col("cohort_customers"))
+
+
+def order_products(sources: Sources) -> DataFrame:
+    """Distinct (order_id, product_id) of the completed sales, over all countries."""
+    lines = with_status(sources.orders).filter(F.col("order_id").isNotNull()).select(
+        "order_id", "customer_id", "product_id").distinct()
+    return with_records(lines, sources.customers, sources.products).select(
+        "order_id", "product_id").distinct()
+
+
+def bought_together(baskets: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, and their lift over chance.
+
+    ``baskets`` has distinct (order_id, product_id) rows and is read several times, so
+    it should be a saved table. Every pair counts, however rare.
+    """
+    a = baskets.select("order_id", F.col("product_id").alias("product_a"))
+    b = baskets.select("order_id", F.col("product_id").alias("product_b"))
+    pairs = a.join(b, "order_id").filter(F.col("product_a") < F.col("product_b")).groupBy(
+        "product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    orders = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
+    for side in ("a", "b"):
+        pairs = pairs.join(orders.select(F.col("product_id").alias(f"product_{side}"),
+                                         F.col("_orders").alias(f"orders_{side}")), f"product_{side}")
+    all_orders = baskets.select(F.count_distinct("order_id")).scalar()
+    lift = (F.col("orders_together").cast("double") * all_orders
+            / (F.col("orders_a").cast("double") * F.col("orders_b")))
+    return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
+                        lift.alias("lift"))
+
+
 def top_customers(per_customer: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` customers with the largest sales, ranked 1..n; ties by id.
 

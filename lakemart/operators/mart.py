@@ -68,6 +68,15 @@ def with_products(df: DataFrame, products: DataFrame) -> DataFrame:
     return df.join(products, "product_id", "inner")
 
 
+def with_records(df: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Rows whose customer and product both have a record, each kept once.
+
+    For questions about which keys occur together; repeated records change nothing.
+    """
+    return (df.join(products.select("product_id"), "product_id", "left_semi")
+            .join(customers.select("customer_id"), "customer_id", "left_semi"))
+
+
 def with_sales_amount(df: DataFrame) -> DataFrame:
     """sales_amount = quantity x unit_price, no discount or tax."""
     return df.withColumn("sales_amount", line_amount("quantity", "unit_price"))

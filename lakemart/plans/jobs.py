@@ -16,14 +16,16 @@ from __future__ import annotations
 import uuid
 from dataclasses import replace
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.operators import analysis, mart, profiles, quality, report
+from lakemart.operators import analysis, cleaning, landings, mart, profiles, quality, report
 from lakemart.plans import stages
 from lakemart.plans.session import literal_rows, scratch_root
 from lakemart.plans.stages import (
+    DETAIL_TABLE,
     FIRST_VERSION,
     RESULTS_TABLE,
     SHIPPED,
@@ -33,6 +35,7 @@ from lakemart.plans.stages import (
     Rules,
     Stage,
     Warehouse,
+    apply_landing,
     build_mart,
     promote,
     release,
@@ -42,10 +45,13 @@ from lakemart.plans.stages import (
 from lakemart.plans.tables import TableStore
 from lakemart.sources.load import (
     RawSources,
+    SourceNames,
     Sources,
     load_sources,
+    read_export,
     read_sources,
     strict_sources,
+    type_customers,
     type_errors,
     type_orders,
     type_products,
@@ -59,6 +65,11 @@ SLICER_SELECTIONS = {"country": ["France", "Spain"], "category": ["Laptops", "Mo
 # Minimum share of the grand total for the measure-filtered country chart.
 MIN_COUNTRY_SHARE = Decimal("0.05")
 TOP_CUSTOMERS = 20
+# Two successive landings of the order export that numbers its lines.
+LANDINGS = ("order_landing_1", "order_landing_2")
+# Stages in release order, and the source tables that they share.
+STAGE_ORDER = ("dev", "acc", "prod")
+STAGE_SOURCES = SourceNames("stage_customers", "stage_products", "stage_orders")
 
 
 # -- helpers -----------------------------------------------------------------------
@@ -177,6 +188,50 @@ def summary_schema_upgrade(spark: SparkSession, root: str) -> DataFrame:
     return store.read(SUMMARY_TABLE)
 
 
+def cleaned_sales_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Build and save the France mart from cleaned sources; return its summary.
+
+    Spacing, letter case and repeated records neither lose nor multiply sales.
+    Customers and products whose records contradict each other are set aside in
+    tables of their own, and their lines stay out of the mart.
+    """
+    raw, store = _raw(spark, root), _store(spark, "cleaned")
+    customers, disputed_customers = cleaning.split_conflicts(
+        cleaning.clean_text(type_customers(raw.customers)), "customer_id")
+    products, disputed_products = cleaning.split_conflicts(
+        cleaning.clean_text(type_products(raw.products)), "product_id")
+    store.write(disputed_customers, "retail_customers_quarantine")
+    store.write(disputed_products, "retail_products_quarantine")
+    orders = cleaning.clean_text(type_orders(raw.orders, carry=("ingested_at",)))
+    build_mart(Sources(customers, products, orders), store,
+               Rules(status="COMPLETED", countries=("FRANCE",)))
+    return store.read(SUMMARY_TABLE)
+
+
+# -- numbered landings -------------------------------------------------------------
+
+
+def _landing(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return landings.landing_rows(read_export(spark, f"{root}/{name}.parquet"))
+
+
+def incremental_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Build the France mart from the first numbered landing, apply the second to it
+    and return the summary."""
+    store, lookups = _store(spark, "landings"), _sources(spark, root)
+    for name in LANDINGS:
+        apply_landing(store, name, _landing(spark, root, name), lookups.customers,
+                      lookups.products)
+    return store.read(SUMMARY_TABLE)
+
+
+def restated_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Daily France sales before and after the second landing, and the restated days."""
+    lookups = _sources(spark, root)
+    first, second = (_landing(spark, root, name) for name in LANDINGS)
+    return landings.restated_days(first, second, lookups.customers, lookups.products, FRANCE)
+
+
 # -- validation --------------------------------------------------------------------
 
 
@@ -434,6 +489,55 @@ def release_all_stages(spark: SparkSession, root: str) -> DataFrame:
                                 ("failed_checks", "bigint")], rows)
 
 
+def _own_stage(name: str, root: str, strict: bool = False) -> Stage:
+    return Stage(name, root, source_names=STAGE_SOURCES, strict=strict, stage_column="stage")
+
+
+def release_rule_change(spark: SparkSession, root: str) -> DataFrame:
+    """Sales by country in each stage's report before and after the scope grows to
+    France and Spain, released from dev to acc to prod."""
+    warehouse = _warehouse(spark, "rule-change")
+    own = [_own_stage(name, root) for name in STAGE_ORDER]
+    for stage in own:
+        _stage_results(warehouse, stage)
+    before = {stage.name: ReportModel(warehouse, stage.name).summary() for stage in own}
+    rules = replace(TWO_COUNTRIES, check_countries=True, reconcile_units=True)
+    parts = []
+    for run in stages.release_runs(warehouse, own, rules, approvals={"prod": True}):
+        after = ReportModel(warehouse, run.stage).summary()
+        for summary, is_after in ((before[run.stage], False), (after, True)):
+            parts.append(summary.select(
+                F.lit(run.stage).alias("stage"), "country", F.lit(run.rebuilt).alias("rebuilt"),
+                "total_sales", F.lit(is_after).alias("_after")))
+    sales = F.col("total_sales")
+    return reduce(DataFrame.unionByName, parts).groupBy("stage", "country", "rebuilt").agg(
+        F.sum(F.when(~F.col("_after"), sales)).alias("sales_before"),
+        F.sum(F.when(F.col("_after"), sales)).alias("sales_after"))
+
+
+def strict_stage_release(spark: SparkSession, root: str) -> DataFrame:
+    """Release the France mart through strict stages over an existing prod mart.
+
+    A stage whose landing cannot be typed is refused before anything is written.
+    Returns each stage's outcome and the size of the mart it holds afterwards.
+    """
+    warehouse = _warehouse(spark, "strict-release")
+    build_mart(_sources(spark, root), warehouse.store("prod"), SHIPPED)
+    own = [_own_stage(name, root, strict=True) for name in STAGE_ORDER]
+    rows = []
+    for run in stages.release_runs(warehouse, own, SHIPPED, approvals={"prod": True}):
+        store, held = warehouse.store(run.stage), (None, None)
+        if store.exists(SUMMARY_TABLE):
+            total = report.total_sales_card(store.read(SUMMARY_TABLE)).first()["total_sales"]
+            held = (store.read(DETAIL_TABLE).count(), total)
+        rows.append((run.stage, run.outcome, run.refused_column, run.failed_checks, *held))
+    return literal_rows(
+        spark,
+        [("stage", "string"), ("outcome", "string"), ("refused_column", "string"),
+         ("failed_checks", "bigint"), ("detail_rows", "bigint"), ("total_sales", "decimal(38,2)")],
+        rows)
+
+
 def report_rebind(spark: SparkSession, root: str) -> DataFrame:
     """Bind the report to acc while dev holds another rule's tables."""
     warehouse = _warehouse(spark, "rebind")
@@ -470,8 +574,7 @@ def detail_totals_by_date(spark: SparkSession, root: str) -> DataFrame:
 
 def detail_totals_by_customer(spark: SparkSession, root: str) -> DataFrame:
     """Detail rows, distinct orders, units and sales per customer of the all-country detail."""
-    return analysis.totals_by(_unscoped(spark, root)[0], ["customer_id"], with_orders=True).select(
-        "customer_id", "detail_rows", "orders", "quantity", "sales_amount")
+    return analysis.totals_by_customer(_sources(spark, root))
 
 
 def top_customers_by_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -481,7 +584,19 @@ def top_customers_by_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def detail_totals_by_product(spark: SparkSession, root: str) -> DataFrame:
     """Detail rows, units and sales per product of the all-country detail."""
-    return analysis.totals_by(_unscoped(spark, root)[0], ["product_id"])
+    return analysis.totals_by_product(_sources(spark, root))
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of each first-purchase month buy again in later months."""
+    return analysis.retention(_sources(spark, root))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Products ordered together, and how much more often than chance."""
+    baskets = _store(spark, "baskets").write(
+        analysis.order_products(_sources(spark, root)), "order_products")
+    return analysis.bought_together(baskets)
 
 
 def sales_by_country_segment(spark: SparkSession, root: str) -> DataFrame:

@@ -31,13 +31,17 @@ def _price(c: str) -> str:
             f"THEN TRY_CAST(trim({c}, ' ') AS DECIMAL(12,2)) END")
 
 
-TYPED_ORDERS = f"""
-typed_orders AS (
+def _typed_orders(source: str, name: str = "typed_orders") -> str:
+    return f"""
+{name} AS (
   SELECT order_id, {_date('order_date')} AS order_date, customer_id, product_id,
          {_quantity('quantity')} AS quantity, status, ingested_at
-  FROM retail_orders
+  FROM {source}
 )"""
 
+
+TYPED_ORDERS = _typed_orders("retail_orders")
+
 TYPED_PRODUCTS = f"""
 typed_products AS (
   SELECT product_id, product_name, category, {_price('unit_price')} AS unit_price
@@ -45,7 +49,7 @@ typed_products AS (
 )"""
 
 
-def _detail(name: str, countries: tuple[str, ...] | None) -> str:
+def _detail(name: str, countries: tuple[str, ...] | None, orders: str = "typed_orders") -> str:
     scope = ""
     if countries is not None:
         scope = "AND c.country IN (" + ", ".join(f"'{c}'" for c in countries) + ")"
@@ -54,7 +58,7 @@ def _detail(name: str, countries: tuple[str, ...] | None) -> str:
   SELECT o.order_id, o.order_date, o.customer_id, c.customer_name, c.country, c.segment,
          o.product_id, p.product_name, p.category, o.quantity, p.unit_price,
          CAST(o.quantity * p.unit_price AS DECIMAL(23,2)) AS sales_amount
-  FROM typed_orders o
+  FROM {orders} o
   JOIN retail_customers c ON o.customer_id = c.customer_id
   JOIN typed_products p ON o.product_id = p.product_id
   WHERE o.status = 'Completed' {scope}
@@ -169,7 +173,7 @@ UNION ALL SELECT 'sales_are_positive', non_positive = 0, CAST(non_positive AS VA
 FROM measures"""
 
 
-def _validation(countries: tuple[str, ...], with_average: bool = True) -> str:
+def validation(countries: tuple[str, ...], with_average: bool = True) -> str:
     expected = "[" + ", ".join(f"'{c}'" for c in sorted(countries)) + "]"
     expected = "'" + expected.replace("'", "''") + "'"
     return _with(TYPED_ORDERS, TYPED_PRODUCTS, _detail("detail", countries),
@@ -184,7 +188,7 @@ SELECT 'only_expected_countries', {_python_list('country', 'detail')} = {expecte
        {_python_list('country', 'detail')}"""
 
 
-VALIDATE_SALES_MART = _validation(_FRANCE)
+VALIDATE_SALES_MART = validation(_FRANCE)
 
 VALIDATE_UNSCOPED_MART = _with(
     TYPED_ORDERS, TYPED_PRODUCTS, _detail("detail", None),
@@ -197,7 +201,7 @@ FROM measures"""
 # The changed-rule validation: the shipped checks on the France-and-Spain mart
 # (three measures), plus the detail row count predicted from key counts.
 _TWO = ("France", "Spain")
-VALIDATE_TWO_COUNTRY_MART = _validation(_TWO, with_average=False) + """
+VALIDATE_TWO_COUNTRY_MART = validation(_TWO, with_average=False) + """
 UNION ALL
 SELECT 'only_completed_orders_loaded',
        detail_rows = (
@@ -502,3 +506,102 @@ SELECT order_id, order_date, customer_id, product_id, quantity, status, ingested
        CASE WHEN bad_date AND bad_qty THEN 'order_date,quantity'
             WHEN bad_date THEN 'order_date' ELSE 'quantity' END AS reason
 FROM flagged WHERE bad_date OR bad_qty"""
+
+
+def _clean(c: str) -> str:
+    return f"NULLIF(upper(trim({c}, ' ')), '') AS {c}"
+
+
+CLEANED_SALES_MART = f"""
+WITH clean_orders AS (
+  SELECT DISTINCT {_clean('order_id')}, {_date('order_date')} AS typed_date,
+         {_clean('customer_id')}, {_clean('product_id')}, {_quantity('quantity')} AS quantity,
+         {_clean('status')}, ingested_at
+  FROM retail_orders
+), all_customers AS (
+  SELECT DISTINCT {_clean('customer_id')}, {_clean('customer_name')}, {_clean('country')},
+         {_clean('segment')}
+  FROM retail_customers
+), all_products AS (
+  SELECT DISTINCT {_clean('product_id')}, {_clean('product_name')}, {_clean('category')},
+         {_price('unit_price')} AS unit_price
+  FROM retail_products
+), detail AS (
+  SELECT c.country, p.category, o.order_id, o.quantity,
+         CAST(o.quantity * p.unit_price AS DECIMAL(23,2)) AS sales_amount
+  FROM clean_orders o
+  JOIN (SELECT * FROM all_customers QUALIFY COUNT(*) OVER (PARTITION BY customer_id) = 1) c
+    ON o.customer_id = c.customer_id
+  JOIN (SELECT * FROM all_products QUALIFY COUNT(*) OVER (PARTITION BY product_id) = 1) p
+    ON o.product_id = p.product_id
+  WHERE o.status = 'COMPLETED' AND c.country = 'FRANCE'
+)""" + _summary("detail", True)
+
+CUSTOMER_RETENTION = _BASE_ALL + """,
+active AS (
+  SELECT DISTINCT customer_id, date_trunc('month', order_date) AS month
+  FROM detail WHERE order_date IS NOT NULL
+), cohorts AS (
+  SELECT customer_id, MIN(month) AS cohort_month FROM active GROUP BY customer_id
+), sizes AS (
+  SELECT cohort_month, COUNT(*) AS n FROM cohorts GROUP BY cohort_month
+)
+SELECT CAST(cohort_month AS DATE) AS cohort_month,
+       CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_after,
+       COUNT(*) AS active_customers, ANY_VALUE(n) AS cohort_customers,
+       COUNT(*) / ANY_VALUE(n) AS retention
+FROM active JOIN cohorts USING (customer_id) JOIN sizes USING (cohort_month)
+GROUP BY cohort_month, month"""
+
+PRODUCTS_BOUGHT_TOGETHER = _BASE_ALL + """,
+baskets AS (SELECT DISTINCT order_id, product_id FROM detail WHERE order_id IS NOT NULL),
+counts AS (SELECT product_id, COUNT(*) AS n FROM baskets GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS n
+  FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+  GROUP BY ALL
+)
+SELECT product_a, product_b, pairs.n AS orders_together, a.n AS orders_a, b.n AS orders_b,
+       pairs.n * (SELECT COUNT(DISTINCT order_id) FROM baskets) / (a.n * b.n) AS lift
+FROM pairs JOIN counts a ON a.product_id = product_a JOIN counts b ON b.product_id = product_b"""
+
+_LATEST_FIRST = ", ".join(f"{c} DESC NULLS LAST" for c in (
+    "ingested_at", "order_date", "customer_id", "product_id", "quantity", "status"))
+_BOTH_LANDINGS = "(SELECT * FROM order_landing_1 UNION ALL SELECT * FROM order_landing_2)"
+
+
+def _current(name: str, source: str) -> str:
+    """The last landed version of every numbered line, and how many rows landed for it."""
+    return f"""
+{name} AS (
+  SELECT *, COUNT(*) OVER (PARTITION BY order_id, line_number) AS landed_rows FROM {source}
+  WHERE order_id IS NOT NULL AND line_number IS NOT NULL
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY order_id, line_number ORDER BY {_LATEST_FIRST}) = 1
+)"""
+
+
+INCREMENTAL_MART_REFRESH = _with(
+    _current("lines", _BOTH_LANDINGS), _typed_orders("lines"), TYPED_PRODUCTS,
+    _detail("detail", _FRANCE)) + _summary("detail", True)
+
+RESTATED_DAILY_SALES = _with(
+    _current("old_lines", "order_landing_1"), _typed_orders("old_lines", "old_orders"),
+    _current("new_lines", _BOTH_LANDINGS), _typed_orders("new_lines", "new_orders"),
+    TYPED_PRODUCTS, _detail("old_detail", _FRANCE, "old_orders"),
+    _detail("new_detail", _FRANCE, "new_orders")) + """,
+days AS (
+  SELECT order_date, COUNT(*) FILTER (WHERE old) AS rows_before,
+         COUNT(*) FILTER (WHERE NOT old) AS rows_after,
+         CAST(SUM(sales_amount) FILTER (WHERE old) AS DECIMAL(33,2)) AS sales_before,
+         CAST(SUM(sales_amount) FILTER (WHERE NOT old) AS DECIMAL(33,2)) AS sales_after
+  FROM (SELECT *, true AS old FROM old_detail UNION ALL SELECT *, false FROM new_detail)
+  GROUP BY order_date
+)
+SELECT *, rows_before > 0 AND (rows_before <> rows_after
+                               OR sales_before IS DISTINCT FROM sales_after) AS restated
+FROM days"""
+
+STREAMING_CURRENT_LINES = _with(_current("lines", _BOTH_LANDINGS)) + f"""
+SELECT order_id, line_number, {_date('order_date')} AS order_date, customer_id, product_id,
+       {_quantity('quantity')} AS quantity, status, landed_rows, ingested_at
+FROM lines"""

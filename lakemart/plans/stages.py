@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakemart.operators.landings import current_lines, without_line_key
 from lakemart.operators.mart import COMPLETED, by_sales, sales_detail, sales_summary
 from lakemart.operators.quality import (
     CheckSet,
@@ -28,10 +29,13 @@ from lakemart.operators.quality import (
 from lakemart.operators.report import report_page
 from lakemart.plans.tables import TableStore
 from lakemart.sources.load import (
+    RawSources,
     SourceNames,
     Sources,
+    SourceTypeError,
     read_sources,
     strict_sources,
+    type_orders,
     type_sources,
 )
 
@@ -39,6 +43,8 @@ DETAIL_TABLE = "retail_sales_detail"
 SUMMARY_TABLE = "retail_sales_summary"
 RESULTS_TABLE = "retail_validation_results"
 HISTORY_TABLE = "retail_validation_history"
+LINES_TABLE = "retail_order_lines"
+LINE_QUARANTINE_TABLE = "retail_order_lines_quarantine"
 
 
 @dataclass(frozen=True)
@@ -91,6 +97,27 @@ def build_mart(sources: Sources, store: TableStore, rules: Rules = SHIPPED) -> D
     return by_sales(summary)
 
 
+def apply_landing(store: TableStore, name: str, rows: DataFrame, customers: DataFrame,
+                  products: DataFrame, rules: Rules = SHIPPED) -> DataFrame:
+    """Apply a landing of numbered order lines to a saved mart; return its summary.
+
+    The store keeps the current version of every line. The landing's newer versions
+    replace them and the mart is rebuilt from the result, so a line counts once
+    however often it lands. Rows without a line key go to a quarantine table, under
+    the landing's name. Each step gives the same tables when it is repeated, so a
+    landing can be applied again, also after a run that stopped part way.
+    """
+    lost = without_line_key(rows).withColumn("landing", F.lit(name))
+    if store.exists(LINE_QUARANTINE_TABLE):
+        others = store.read(LINE_QUARANTINE_TABLE).filter(F.col("landing") != name)
+        lost = others.unionByName(lost)
+    store.write(lost, LINE_QUARANTINE_TABLE)
+    if store.exists(LINES_TABLE):
+        rows = store.read(LINES_TABLE).unionByName(rows)
+    lines = store.write(current_lines(rows), LINES_TABLE)
+    return build_mart(Sources(customers, products, type_orders(lines)), store, rules)
+
+
 def validate_mart(store: TableStore, rules: Rules = SHIPPED, gate: bool = True) -> DataFrame:
     """Run the checks on the saved tables, save the results, then apply the gate.
 
@@ -115,7 +142,9 @@ def validation_history(store: TableStore) -> DataFrame:
 class Stage:
     """One environment: its name (also its namespace) and where its sources land.
 
-    A ``strict`` stage refuses a landing with any value that cannot be typed.
+    A ``strict`` stage refuses a landing with any value that cannot be typed. Where
+    all stages share their source tables, ``stage_column`` names the column that says
+    which stage a row belongs to; the stage then reads its own rows only.
     """
 
     name: str
@@ -123,6 +152,16 @@ class Stage:
     source_format: str = "parquet"
     source_names: SourceNames = SourceNames()
     strict: bool = False
+    stage_column: str | None = None
+
+    def read(self, spark: SparkSession) -> RawSources:
+        """The stage's own sources, as landed."""
+        raw = read_sources(spark, self.source_root, self.source_format, self.source_names)
+        if self.stage_column is None:
+            return raw
+        own = F.col(self.stage_column) == self.name
+        return RawSources(raw.customers.filter(own), raw.products.filter(own),
+                          raw.orders.filter(own))
 
 
 class Warehouse:
@@ -151,8 +190,7 @@ def run_stage(warehouse: Warehouse, stage: Stage, rules: Rules = SHIPPED) -> Dat
     and ``SourceTypeError`` (before writing anything) when a strict stage's landing
     has a value that cannot be typed.
     """
-    raw = read_sources(warehouse.spark, stage.source_root, stage.source_format,
-                       stage.source_names)
+    raw = stage.read(warehouse.spark)
     sources = strict_sources(raw, stage.source_names) if stage.strict else type_sources(raw)
     store = warehouse.store(stage.name)
     build_mart(sources, store, rules)
@@ -196,31 +234,60 @@ def promote(warehouse: Warehouse, source_stage: str, target: Stage,
     return Promotion(source_stage, target.name, bool(approved), failed, go, target_failed)
 
 
-def release(warehouse: Warehouse, stages: Sequence[Stage], rules: Rules = SHIPPED,
-            approvals: Mapping[str, bool] | None = None,
-            need_approval: Sequence[str] = ("prod",)) -> list[tuple[str, bool, int | None]]:
-    """Run the stages in order, each only after the previous one passed.
+@dataclass(frozen=True)
+class StageRun:
+    """What a release did with one stage.
+
+    ``outcome`` is 'built' (all checks passed), 'failed' (built, but a check failed),
+    'refused' (a strict stage's landing cannot be typed; nothing was written) or
+    'not_run' (not reached or not approved).
+    """
+
+    stage: str
+    outcome: str
+    failed_checks: int | None = None
+    refused_column: str | None = None
+
+    @property
+    def rebuilt(self) -> bool:
+        return self.outcome in ("built", "failed")
+
+
+def _run(warehouse: Warehouse, stage: Stage, rules: Rules) -> StageRun:
+    try:
+        run_stage(warehouse, stage, rules)
+    except QualityGateError as err:
+        return StageRun(stage.name, "failed", failed_checks=err.failed)
+    except SourceTypeError as err:
+        return StageRun(stage.name, "refused", refused_column=err.column)
+    return StageRun(stage.name, "built", failed_checks=0)
+
+
+def release_runs(warehouse: Warehouse, stages: Sequence[Stage], rules: Rules = SHIPPED,
+                 approvals: Mapping[str, bool] | None = None,
+                 need_approval: Sequence[str] = ("prod",)) -> list[StageRun]:
+    """Run the stages in order, each only after the previous one was built and passed.
 
     A stage named in ``need_approval`` or ``approvals`` runs only if it is approved
-    there. Returns
-    ``(stage, ran, failed_checks)`` per stage; a stage that did not run keeps
-    its previous tables and reports NULL failures.
+    there. A stage that did not run or was refused keeps its previous tables.
     """
     approvals = dict(approvals or {})
-    out: list[tuple[str, bool, int | None]] = []
-    may_run = True
+    runs: list[StageRun] = []
     for stage in stages:
-        ran = may_run and approvals.get(stage.name, stage.name not in need_approval)
-        failed = None
-        if ran:
-            try:
-                run_stage(warehouse, stage, rules)
-                failed = 0
-            except QualityGateError as err:
-                failed = err.failed
-        out.append((stage.name, bool(ran), failed))
-        may_run = bool(ran) and failed == 0
-    return out
+        reached = all(run.outcome == "built" for run in runs)
+        if reached and approvals.get(stage.name, stage.name not in need_approval):
+            runs.append(_run(warehouse, stage, rules))
+        else:
+            runs.append(StageRun(stage.name, "not_run"))
+    return runs
+
+
+def release(warehouse: Warehouse, stages: Sequence[Stage], rules: Rules = SHIPPED,
+            approvals: Mapping[str, bool] | None = None,
+            need_approval: Sequence[str] = ("prod",)) -> list[tuple[str, bool, int | None]]:
+    """:func:`release_runs` as ``(stage, ran, failed_checks)`` for each stage."""
+    runs = release_runs(warehouse, stages, rules, approvals, need_approval)
+    return [(run.stage, run.rebuilt, run.failed_checks) for run in runs]
 
 
 class ReportModel:

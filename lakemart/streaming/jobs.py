@@ -13,11 +13,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakemart.operators.landings import LANDING_COLUMNS, without_line_key
 from lakemart.plans.session import scratch_root
-from lakemart.plans.stages import DETAIL_TABLE, SUMMARY_TABLE
+from lakemart.plans.stages import (
+    DETAIL_TABLE,
+    LINE_QUARANTINE_TABLE,
+    LINES_TABLE,
+    SUMMARY_TABLE,
+)
 from lakemart.plans.tables import TableStore
 from lakemart.sources.load import SourceNames, read_export, type_customers, type_products
 from lakemart.streaming.mart import (
+    current_lines_stream,
     append_detail,
     append_rows,
     daily_streams,
@@ -88,3 +95,24 @@ def ingest_orders_stream(spark: SparkSession, root: str) -> DataFrame:
     append_rows(quarantined, store, QUARANTINE_TABLE).awaitTermination()
     typed_query.awaitTermination()
     return store.read_stream_table(QUARANTINE_TABLE)
+
+
+def follow_lines(spark: SparkSession, root: str, file_glob: str, store: TableStore) -> DataFrame:
+    """Bring the table of current order lines up to date with the landings that match.
+
+    Progress is kept with the table, so a later call reads only what landed since.
+    """
+    landed = read_landing(spark, root, file_glob, columns=LANDING_COLUMNS[:-1])
+    quarantine = append_rows(without_line_key(landed), store, LINE_QUARANTINE_TABLE)
+    maintain_table(current_lines_stream(landed), store, LINES_TABLE).awaitTermination()
+    quarantine.awaitTermination()
+    return store.refresh(LINES_TABLE)
+
+
+def streaming_current_lines(spark: SparkSession, root: str) -> DataFrame:
+    """One current row per numbered order line, kept over a stop between two landings."""
+    use_disk_state(spark)
+    store = _store(spark, "stream-lines")
+    # A stream's path must be a pattern to take single files as well as folders.
+    follow_lines(spark, root, "order_landing_[1].parquet", store)
+    return follow_lines(spark, root, "order_landing_[12].parquet", store)

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakemart.functions.money import mean_to_cents, round_money
 from lakemart.functions.parsing import as_date, as_quantity
+from lakemart.operators.landings import LINE_KEY, VERSION_COLUMNS, latest_version, with_line_key
 from lakemart.operators.mart import SUMMARY_KEYS, sales_detail
 from lakemart.operators.profiles import LATE_AFTER_HOURS
 from lakemart.plans.tables import TableStore
@@ -63,7 +64,8 @@ def use_disk_state(spark: SparkSession) -> str:
 
 
 def read_landing(spark: SparkSession, folder: str, file_glob: str = ORDERS_GLOB,
-                 schema=None, max_files_per_trigger: int | None = None) -> DataFrame:
+                 schema=None, max_files_per_trigger: int | None = None,
+                 columns: Iterable[str] = RAW_ORDER_COLUMNS[:-1]) -> DataFrame:
     """Order-line files landing in ``folder`` as a stream of raw text rows.
 
     ``file_glob`` matches files, or folders of part files, directly in ``folder``.
@@ -76,7 +78,7 @@ def read_landing(spark: SparkSession, folder: str, file_glob: str = ORDERS_GLOB,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path).select(
-        *(F.col(c) for c in RAW_ORDER_COLUMNS[:-1]),
+        *columns,
         F.col("ingested_at").cast("timestamp_ntz").alias("ingested_at"),
     )
 
@@ -158,6 +160,16 @@ def maintain_table(result: DataFrame, store: TableStore, name: str,
     return _trigger(writer, available_now, processing_time).start()
 
 
+def current_lines_stream(landed: DataFrame) -> DataFrame:
+    """One typed row per numbered order line of a stream: its current version and how
+    many rows landed for it. Rows may arrive in any order."""
+    lines = with_line_key(landed).groupBy(*LINE_KEY).agg(
+        latest_version().alias("_v"), F.count(F.lit(1)).alias("landed_rows"))
+    typed = type_orders(lines.select(*LINE_KEY, "landed_rows", "_v.*"),
+                        carry=("line_number", "landed_rows", "ingested_at"))
+    return typed.select(*LINE_KEY, *VERSION_COLUMNS, "landed_rows", "ingested_at")
+
+
 def late_flag(hours: int = LATE_AFTER_HOURS):
     """True when a line landed more than ``hours`` after its order day began."""
     deadline = (F.col("order_date").cast("timestamp_ntz")

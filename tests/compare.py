@@ -10,6 +10,7 @@ from decimal import Decimal
 import duckdb
 
 SOURCE_TABLES = ("retail_orders", "retail_customers", "retail_products")
+LANDINGS = ("order_landing_1", "order_landing_2")
 
 
 def duckdb_rows(folder: str, sql: str, tables=SOURCE_TABLES) -> list[tuple]:

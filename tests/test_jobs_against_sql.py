@@ -7,7 +7,9 @@ import pytest
 from lakemart.operators import mart
 from lakemart.plans import jobs, jobs_sql
 from lakemart.streaming import jobs as stream_jobs
-from tests.compare import assert_same_rows, duckdb_rows
+from tests.compare import LANDINGS, SOURCE_TABLES, assert_same_rows, duckdb_rows
+
+TABLES = (*SOURCE_TABLES, *LANDINGS)
 
 CASES = {
     "load_orders": (jobs.load_orders, jobs_sql.LOAD_ORDERS),
@@ -66,6 +68,13 @@ CASES = {
     "streaming_detail_append": (stream_jobs.streaming_detail_append,
                                 jobs_sql.STREAMING_DETAIL_APPEND),
     "streaming_daily_sales": (stream_jobs.streaming_daily_sales, jobs_sql.STREAMING_DAILY_SALES),
+    "cleaned_sales_mart": (jobs.cleaned_sales_mart, jobs_sql.CLEANED_SALES_MART),
+    "customer_retention": (jobs.customer_retention, jobs_sql.CUSTOMER_RETENTION),
+    "products_bought_together": (jobs.products_bought_together, jobs_sql.PRODUCTS_BOUGHT_TOGETHER),
+    "incremental_mart_refresh": (jobs.incremental_mart_refresh, jobs_sql.INCREMENTAL_MART_REFRESH),
+    "restated_daily_sales": (jobs.restated_daily_sales, jobs_sql.RESTATED_DAILY_SALES),
+    "streaming_current_lines": (stream_jobs.streaming_current_lines,
+                                jobs_sql.STREAMING_CURRENT_LINES),
     "ingest_orders_stream": (stream_jobs.ingest_orders_stream, jobs_sql.INGEST_ORDERS_STREAM),
 }
 
@@ -74,14 +83,14 @@ CASES = {
 def test_job_matches_sql(spark, sf001, name):
     job, sql = CASES[name]
     got = job(spark, sf001).collect()
-    assert_same_rows(got, duckdb_rows(sf001, sql))
+    assert_same_rows(got, duckdb_rows(sf001, sql, TABLES))
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_sql_on_odd_rows(spark, odd, name):
     job, sql = CASES[name]
     got = job(spark, odd).collect()
-    assert_same_rows(got, duckdb_rows(odd, sql))
+    assert_same_rows(got, duckdb_rows(odd, sql, TABLES))
 
 
 @pytest.mark.parametrize("name", ["build_sales_mart", "report_sales_by_country",
