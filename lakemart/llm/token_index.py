@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from lakemart.llm.storage import saved
 from lakemart.llm.texts import ship_code
@@ -19,7 +21,11 @@ from lakemart.llm.texts import ship_code
 SHARD_TOKENS = 1 << 20
 CACHED_WORDS = 600_000
 SLICE_CHARS = 2_000_000
-MARK = "\x01"
+WORD_END = "</w>"
+# Words whose letters, digits and signs are told apart by the ranges of RUNS.
+LATIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+# The runs that the tokenizer encodes apart, in lower-case words of that kind.
+RUNS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
 
 SHARDS = ("part int, shard int, start long, doc_ids array<{id}>, lengths array<int>, "
           "n_tokens long, zeros array<long>, planes array<binary>")
@@ -108,43 +114,60 @@ class WaveletMatrix:
         return at
 
 
+def _run_encoder(library: Tokenizer) -> Callable[[list[str]], list[bytes]]:
+    """A function from lower-case runs without white space to the ids of each.
+
+    The last token of a run is one that ends a word, which tells the runs apart, so
+    many are encoded at a time.
+    """
+    plain = Tokenizer(library.model)
+    plain.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(False, use_regex=False)])
+    words = library.get_vocab(with_added_tokens=False)
+    ends_word = np.zeros(max(words.values()) + 1, bool)
+    ends_word[[id for token, id in words.items() if token.endswith(WORD_END)]] = True
+
+    def encode(runs: list[str]) -> list[bytes]:
+        found = np.array(plain.encode(" ".join(runs), add_special_tokens=False).ids, "<u4")
+        ends = (4 * np.flatnonzero(ends_word[found]) + 4).tolist()
+        data = found.tobytes()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
+
+    return encode
+
+
 def word_encoder(tokenizer: str) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their token ids, as little-endian 32-bit numbers.
 
-    For tokenizers that never join text across white space. Words recur, so each is
-    encoded once and remembered, up to a bounded number of words. New words are
-    encoded many at a time, with a control character between them as a mark.
+    For tokenizers that ignore case and white space and mark the ends of words. Words
+    recur, so each is encoded once and remembered, up to a bounded number of words.
+    Words of Latin letters, digits and signs are cut into runs here, by the rule of the
+    tokenizer; the others take the tokenizer's full path.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
     library = Tokenizer.from_file(tokenizer)
+    encode_runs = _run_encoder(library)
     known: dict[str, bytes] = {}
-
-    def ids(text: str) -> np.ndarray:
-        return np.array(library.encode(text, add_special_tokens=False).ids, "<u4")
-
-    mark = ids(MARK)
+    known_runs: dict[str, bytes] = {}
 
     def learn(words: list[str]) -> None:
-        found = ids(f" {MARK} ".join(words))
-        ends = np.append(np.flatnonzero(found == mark[0]), len(found))
-        start = 0
-        for word, end in zip(words, ends.tolist(), strict=True):
-            known[word] = found[start:end].tobytes()
-            start = end + 1
+        cut = [RUNS.findall(x.lower()) for x in words]
+        new = list(set().union(*cut).difference(known_runs))
+        for at in range(0, len(new), 512):
+            part = new[at : at + 512]
+            known_runs.update(zip(part, encode_runs(part), strict=True))
+        for word, runs in zip(words, cut):
+            known[word] = b"".join(map(known_runs.__getitem__, runs))
 
     def encode(texts: list[str]) -> list[bytes]:
         split = [x.replace("\n", " ").split(" ") for x in texts]
         if len(known) > CACHED_WORDS:
             known.clear()
-        new = [x for x in set().union(*split).difference(known)]
-        plain = [x for x in new if MARK not in x] if len(mark) == 1 else []
-        for at in range(0, len(plain), 512):
-            learn(plain[at : at + 512])
-        for word in new if len(plain) < len(new) else []:
-            if word not in known:
-                known[word] = ids(word).tobytes()
+            known_runs.clear()
+        new = set().union(*split).difference(known)
+        latin = [x for x in new if LATIN.fullmatch(x) and "<|" not in x]
+        learn(latin)
+        for word in new.difference(latin):
+            ids = library.encode(word, add_special_tokens=False).ids
+            known[word] = np.array(ids, "<u4").tobytes()
         return [b"".join(map(known.__getitem__, x)) for x in split]
 
     return encode
