@@ -6,6 +6,7 @@ import re
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -135,13 +136,15 @@ def _run_encoder(library: Tokenizer) -> Callable[[list[str]], list[bytes]]:
     return encode
 
 
+@cache
 def word_encoder(tokenizer: str) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their token ids, as little-endian 32-bit numbers.
 
     For tokenizers that ignore case and white space and mark the ends of words. Words
     recur, so each is encoded once and remembered, up to a bounded number of words.
     Words of Latin letters, digits and signs are cut into runs here, by the rule of the
-    tokenizer; the others take the tokenizer's full path.
+    tokenizer; the others take the tokenizer's full path. A process keeps its encoder,
+    so later tasks find the tokenizer loaded and the words known.
     """
     library = Tokenizer.from_file(tokenizer)
     encode_runs = _run_encoder(library)
