@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,8 @@ PATTERNS = {
 }
 _BYTE = "0*(?:1?[0-9]{1,2}|2[0-4][0-9]|25[0-5])"
 TERM = r"\p{L}{3,}+"
+# Words on either side of a term that tell whether two passages are copies.
+TERM_REACH = 8
 
 
 def _digits(value: Column) -> Column:
@@ -43,8 +45,10 @@ CHECKS = {
 _NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 
 
-def _located(text: Column, pattern: str) -> Column:
-    """Matches in order, as structs of start, end (in characters) and value."""
+def _located(
+    text: Column, pattern: str, chosen: Callable[[Column], Column] | None = None
+) -> Column:
+    """Matches in order, or the chosen ones, as structs of start, end (in characters) and value."""
     gaps = F.split(text, pattern, -1)
     found = F.transform(
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
@@ -55,71 +59,76 @@ def _located(text: Column, pattern: str) -> Column:
         start = state["at"] + x["gap"]
         end = start + F.length(x["value"])
         one = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["all"], F.array(one)).alias("all"))
+        longer = F.concat(state["all"], F.array(one))
+        if chosen:
+            longer = F.when(chosen(x["value"]), longer).otherwise(state["all"])
+        return F.struct(end.alias("at"), longer.alias("all"))
 
     return F.aggregate(
         found, F.struct(F.lit(0).alias("at"), none.alias("all")), step, lambda state: state["all"])
 
 
 def _personal(text: Column, reach: int) -> Column:
-    """Every confirmed match of every kind, with ``reach`` characters on either side."""
+    """Every confirmed match of every kind, with a hash of ``reach`` characters on either side."""
     def of_kind(order: int, kind: str) -> Column:
         valid = F.filter(_located(text, PATTERNS[kind]), lambda x: CHECKS[kind](x["value"]))
         spans = F.transform(valid, lambda x: F.struct(
             x["start"].alias("start"), F.lit(order).alias("order"), F.lit(kind).alias("kind"),
-            x["end"].alias("end"), x["value"].alias("value"),
-            F.substring(text, F.greatest(x["start"] - reach, F.lit(0)) + 1,
-                        F.least(x["start"], F.lit(reach))).alias("before"),
-            F.substring(text, x["end"] + 1, F.lit(reach)).alias("after")))
+            x["end"].alias("end"), x["value"].alias("value"), F.xxhash64(
+                F.substring(text, F.greatest(x["start"] - reach, F.lit(0)) + 1,
+                            F.least(x["start"], F.lit(reach))),
+                F.substring(text, x["end"] + 1, F.lit(reach))).alias("passage")))
         needs = text.contains(_NEEDS[kind]) if kind in _NEEDS else text.rlike("[0-9]")
         return F.when(needs, spans)
 
     none = F.array().cast("array<struct<start:int,order:int,kind:string,end:int,value:string,"
-                          "before:string,after:string>>")
+                          "passage:bigint>>")
     return F.array_sort(F.concat(*(F.coalesce(of_kind(*x), none) for x in enumerate(KINDS))))
 
 
-def _nearby_terms(found: DataFrame, reach: int) -> DataFrame:
-    """Whole words near each piece of personal data, outside all of it."""
-    near = found.select("row", "spans", F.explode("spans").alias("s"))
-    first = F.greatest(F.col("s.start") - reach, F.lit(0))
-    cut = F.length("s.after") == reach
-    before = F.transform(
-        F.filter(_located(F.col("s.before"), TERM), lambda x: (x["start"] > 0) | (first == 0)),
-        lambda x: F.struct((first + x["start"]).alias("start"), (first + x["end"]).alias("end"),
-                           F.lower(x["value"]).alias("term")))
-    after = F.transform(
-        F.filter(_located(F.col("s.after"), TERM), lambda x: (x["end"] < reach) | ~cut),
-        lambda x: F.struct((F.col("s.end") + x["start"]).alias("start"),
-                           (F.col("s.end") + x["end"]).alias("end"),
-                           F.lower(x["value"]).alias("term")))
-    terms = near.select(
-        "row", "spans", F.lower("s.value").alias("entity"),
-        F.xxhash64("s.before", "s.after").alias("context"),
-        F.explode(F.concat(before, after)).alias("t"))
-    apart = ~F.exists("spans", lambda s: (s["start"] < F.col("t.end")) & (s["end"] > F.col("t.start")))
-    return terms.where(apart).select("row", "entity", "context", "t.*")
+def _terms(text: Column, spans: Column) -> Column:
+    """The words of a text outside its personal data, in lower case."""
+    rest = F.when(F.size(spans) > 0, _replaced(text, spans, lambda s: F.lit(" "))).otherwise(text)
+    return F.transform(F.regexp_extract_all(rest, F.lit(TERM), F.lit(0)), F.lower)
+
+
+def _together(found: DataFrame, entities: DataFrame) -> DataFrame:
+    """Each entity with each term of the texts that hold it, and the passages of both."""
+    texts = found.where(F.size("spans") > 0).join(entities.select("copy"), "copy", "left_semi")
+    words = texts.select("copy", _terms(F.col("text"), F.col("spans")).alias("words"))
+    around = F.transform("words", lambda word, i: F.struct(word.alias("term"), F.xxhash64(F.slice(
+        "words", F.greatest(i - TERM_REACH + 1, F.lit(1)), F.least(i, F.lit(TERM_REACH)) + TERM_REACH + 1
+    )).alias("term_passage")))
+    terms = words.select("copy", F.explode(around).alias("t")).groupBy("copy", "t.term").agg(
+        F.min("t.term_passage").alias("term_passage"))
+    return terms.join(entities, "copy")
 
 
 def _disclosing(
-    near: DataFrame, texts: DataFrame, found: DataFrame, support: int, generalise: float,
+    together: DataFrame, found: DataFrame, known: DataFrame, support: int, generalise: float,
     remove: float,
 ) -> DataFrame:
     """Pairs (entity, term) whose co-occurrence gives the entity away, and how to act."""
-    pairs = near.groupBy("entity", "term", "context").agg(F.count("*").alias("n")).groupBy(
-        "entity", "term").agg(F.count("*").alias("contexts"), F.sum("n").alias("together"))
-    pairs = saved(pairs.where(F.col("contexts") >= support), "pairs")
-    words = texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
-                         .alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    entities = found.select(F.explode("spans.value").alias("entity")).groupBy(
-        F.lower("entity").alias("entity")).agg(F.count("*").alias("n_entity"))
-    size = found.agg(F.sum("n_chars").cast("double").alias("size"))
-    known = pairs.join(words, "term").join(entities, "entity").crossJoin(F.broadcast(size))
-    information = F.log2(F.col("size") / F.col("n_entity"))
-    shared = F.log2(F.least(F.col("together") / F.col("n_term"), F.lit(1.0))) + information
-    return known.withColumn("share", shared / information).where(
-        F.col("share") >= generalise).select("entity", "term", F.when(
-            F.col("share") >= remove, "removed").otherwise("generalised").alias("kind"))
+    pairs = together.groupBy("entity", "term", "term_passage").agg(
+        F.min("passage").alias("passage"), F.count("*").alias("texts")).groupBy(
+        "entity", "term", "passage").agg(F.sum("texts").alias("texts")).groupBy(
+        "entity", "term").agg(F.count("*").alias("passages"), F.sum("texts").alias("texts"))
+    pairs = saved(pairs.where(F.col("passages") >= support), "pairs")
+
+    copies = found.groupBy("copy").agg(F.count("*").alias("copies"))
+    size = copies.agg(F.count("*").alias("size"))
+    words = found.join(saved(copies.where("copies > 1"), "copies"), "copy", "left").select(
+        F.coalesce("copies", F.lit(1)).alias("copies"),
+        F.explode(F.array_distinct(_terms(F.col("text"), F.col("spans")))).alias("term"))
+    # The shares of a text's copies add up to one text.
+    words = words.groupBy("term").agg(F.round(F.sum(1 / F.col("copies"))).alias("n_term"))
+
+    rated = pairs.join(words, "term").join(known, "entity").crossJoin(F.broadcast(size))
+    information = F.log2(F.col("size") / F.least("n_entity", "size"))
+    elsewhere = F.greatest(F.col("n_term") - F.col("texts"), F.lit(0))
+    shared = information + F.log2(F.col("passages") / (F.col("passages") + elsewhere))
+    return rated.where(shared >= generalise * information).select("entity", "term", F.when(
+        shared >= remove * information, "removed").otherwise("generalised").alias("kind"))
 
 
 def find_personal_data(
@@ -135,48 +144,75 @@ def find_personal_data(
 
     A term discloses an entity if the information that it carries about it is a
     large share of the entity's own: pointwise mutual information over information
-    content, with frequencies from the whole corpus. Terms within ``reach``
-    characters are candidates. They need ``support`` distinct contexts, so that
-    copies of one passage are not evidence. Near the entity, a term with a share
-    of ``generalise`` or more gets a span of that kind, from ``remove`` on one of
-    kind ``removed``.
+    content, with frequencies from the whole corpus. Every word of a text that
+    holds the entity is a candidate, however far off. Copies of a passage count
+    once, whether they surround the entity (``reach`` characters on either side)
+    or the term, and ``support`` passages are needed. In the texts that hold the
+    entity, every occurrence of a term with a share of ``generalise`` or more gets
+    a span of that kind, from ``remove`` on one of kind ``removed``.
 
     Null and empty texts have no spans. Repeated rows are treated alike. An input
     column named ``spans`` is replaced.
     """
-    row = F.xxhash64(F.col(id), F.col(text))
-    rest = without(docs, ["spans", "_row", *([] if keep_text else [text])])
+    rest = without(docs, ["spans", "_row", "_copy", "_text", text])
     own = [f"`{c}`" for c in rest.columns]
-    texts = docs.select(F.col(text).alias("text"))
     found = saved(docs.select(
-        *(docs[c] for c in own), row.alias("_row"), F.length(text).alias("_n_chars"),
-        _personal(F.col(text), reach).alias("spans")), "personal")
-    some = found.select(F.col("_row").alias("row"), F.col("_n_chars").alias("n_chars"), "spans")
-    near = saved(_nearby_terms(some.where(F.size("spans") > 0), reach), "nearby")
-    pairs = _disclosing(near, texts, some, support, generalise, remove)
-    order = F.when(F.col("kind") == "removed", len(KINDS) + 1).otherwise(len(KINDS))
-    terms = near.join(pairs, ["entity", "term"]).groupBy("row", "start", "end", "term").agg(
-        F.max("kind").alias("kind")).groupBy(F.col("row").alias("_row")).agg(F.collect_set(F.struct(
-            "start", order.alias("order"), "kind", "end", F.col("term").alias("value"))).alias("_terms"))
+        *(docs[c] for c in own), F.xxhash64(F.col(id), F.col(text)).alias("_row"),
+        F.xxhash64(text).alias("_copy"), F.col(text).alias("_text"), _personal(F.col(text), reach).alias("spans")), "personal")
+    texts = found.select(F.col("_copy").alias("copy"), F.col("_text").alias("text"), "spans")
+
+    entities = saved(texts.select("copy", F.explode("spans").alias("s")).groupBy(
+        "copy", F.lower("s.value").alias("entity")).agg(F.min("s.passage").alias("passage")), "entities")
+    known = entities.groupBy("entity", "passage").agg(F.count("*")).groupBy("entity").agg(
+        F.count("*").alias("n_entity")).where("n_entity > 1")
+    # An entity in a single passage has no evidence beside that passage.
+    together = saved(_together(texts, entities.join(known.select("entity"), "entity")), "together")
+    pairs = _disclosing(together, texts, known, support, generalise, remove)
+    terms = together.join(pairs, ["entity", "term"]).groupBy("copy", "term").agg(
+        F.max("kind").alias("kind")).groupBy(F.col("copy").alias("_key")).agg(
+        F.map_from_entries(F.collect_list(F.struct("term", "kind"))).alias("_terms"))
+
+    def span(x: Column) -> Column:
+        kind = F.element_at("_terms", F.lower(x["value"]))
+        order = F.when(kind == "removed", len(KINDS) + 1).otherwise(len(KINDS))
+        return F.struct(x["start"].alias("start"), order.alias("order"), kind.alias("kind"),
+                        x["end"].alias("end"), F.lower(x["value"]).alias("value"))
+
+    places = F.filter(
+        _located(F.col("_text"), TERM, lambda value: F.map_contains_key("_terms", F.lower(value))),
+        lambda x: ~F.exists("spans", lambda s: (s["start"] < x["end"]) & (s["end"] > x["start"])))
     plain = F.transform("spans", lambda s: F.struct(
         *(s[x].alias(x) for x in ("start", "order", "kind", "end", "value"))))
     every = F.when(F.col("_terms").isNull(), plain).otherwise(
-        F.array_sort(F.concat(plain, F.col("_terms"))))
-    return found.join(terms, "_row", "left").select(*own, every.alias("spans"))
-
-
-def masked(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind, or dropped if that is ``removed``."""
+        F.array_sort(F.concat(plain, F.transform(places, span))))
+    private = F.size("spans") > 0
+    body = F.col("_text") if keep_text else F.when(private, F.col("_text"))
+    # Texts without personal data match nothing; their own keys spread them evenly.
+    keyed = found.select(*own, "spans", body.alias("_text"), F.when(
+        private, F.col("_copy")).otherwise(F.col("_row")).alias("_key"))
+    columns = [F.col("_text").alias(c) if c == text else keyed[f"`{c}`"] for c in without(
+        docs, ["spans", "_row", "_copy", "_text", *([] if keep_text else [text])]).columns]
+    return keyed.join(terms, "_key", "left").select(*columns, every.alias("spans"))
+
+
+def _replaced(text: Column, spans: Column, tag: Callable[[Column], Column]) -> Column:
+    """The text with a tag in place of each span."""
     def step(state: Column, s: Column) -> Column:
         before = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        tag = F.when(s["kind"] == "removed", "").otherwise(F.concat(
-            F.lit("<"), F.when(s["kind"] == "generalised", "term").otherwise(s["kind"]), F.lit(">")))
         return F.struct(
             F.greatest(state["at"], s["end"]).alias("at"),
             F.when(s["start"] < state["at"], state["parts"]).otherwise(
-                F.concat(state["parts"], F.array(before, tag))).alias("parts"))
+                F.concat(state["parts"], F.array(before, tag(s)))).alias("parts"))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    replaced = F.aggregate(spans, start, step, lambda state: F.concat(
+    return F.aggregate(spans, start, step, lambda state: F.concat(
         F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, replaced).otherwise(text)
+
+
+def masked(text: Column, spans: Column) -> Column:
+    """The text with each span replaced by its kind, or dropped if that is ``removed``."""
+    def tag(s: Column) -> Column:
+        return F.when(s["kind"] == "removed", "").otherwise(F.concat(
+            F.lit("<"), F.when(s["kind"] == "generalised", "term").otherwise(s["kind"]), F.lit(">")))
+
+    return F.when(F.size(spans) > 0, _replaced(text, spans, tag)).otherwise(text)

@@ -76,3 +76,16 @@ def test_terms_that_disclose_an_address_are_masked(spark):
             assert " the " in r["out"]
         else:
             assert r["out"] == r["text"]
+
+
+def spans_of(docs) -> dict[int, set[str]]:
+    return {r["doc_id"]: {s["value"] for s in r["spans"] if s["kind"] not in KINDS}
+            for r in find_personal_data(docs).collect()}
+
+
+def test_every_occurrence_in_the_text_is_masked_however_far_off(spark):
+    texts = [f"Falconer {sentence(i, 90)} eve@mail.example {sentence(i + 50, 90)} falconer {sentence(i + 70, 9)}"
+             for i in range(6)] + [sentence(i, 60) for i in range(200, 600)]
+    docs = find_personal_data(documents(spark, texts), keep_text=True)
+    for r in docs.where("doc_id < 6").select(masked(F.col("text"), F.col("spans")).alias("out")).collect():
+        assert "falconer" not in r["out"].lower() and "<email>" in r["out"]
