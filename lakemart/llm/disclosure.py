@@ -105,15 +105,14 @@ def _together(found: DataFrame, entities: DataFrame) -> DataFrame:
 
 
 def _disclosing(
-    together: DataFrame, found: DataFrame, known: DataFrame, support: int, generalise: float,
-    remove: float,
+    together: DataFrame, found: DataFrame, known: DataFrame, generalise: float, remove: float
 ) -> DataFrame:
     """Pairs (entity, term) whose co-occurrence gives the entity away, and how to act."""
     pairs = together.groupBy("entity", "term", "term_passage").agg(
         F.min("passage").alias("passage"), F.count("*").alias("texts")).groupBy(
         "entity", "term", "passage").agg(F.sum("texts").alias("texts")).groupBy(
         "entity", "term").agg(F.count("*").alias("passages"), F.sum("texts").alias("texts"))
-    pairs = saved(pairs.where(F.col("passages") >= support), "pairs")
+    pairs = saved(pairs.where("passages > 1"), "pairs")
 
     copies = found.groupBy("copy").agg(F.count("*").alias("copies"))
     size = copies.agg(F.count("*").alias("size"))
@@ -126,13 +125,13 @@ def _disclosing(
     rated = pairs.join(words, "term").join(known, "entity").crossJoin(F.broadcast(size))
     information = F.log2(F.col("size") / F.least("n_entity", "size"))
     elsewhere = F.greatest(F.col("n_term") - F.col("texts"), F.lit(0))
-    shared = information + F.log2(F.col("passages") / (F.col("passages") + elsewhere))
+    shared = information + F.log2((F.col("passages") - 1) / (F.col("passages") + elsewhere))
     return rated.where(shared >= generalise * information).select("entity", "term", F.when(
         shared >= remove * information, "removed").otherwise("generalised").alias("kind"))
 
 
 def find_personal_data(
-    docs: DataFrame, id: str = "doc_id", text: str = "text", reach: int = 64, support: int = 5,
+    docs: DataFrame, id: str = "doc_id", text: str = "text", reach: int = 64,
     generalise: float = 0.85, remove: float = 0.95, keep_text: bool = False,
 ) -> DataFrame:
     """Locate personal data, and terms that disclose it, in every text.
@@ -147,7 +146,8 @@ def find_personal_data(
     content, with frequencies from the whole corpus. Every word of a text that
     holds the entity is a candidate, however far off. Copies of a passage count
     once, whether they surround the entity (``reach`` characters on either side)
-    or the term, and ``support`` passages are needed. In the texts that hold the
+    or the term. One co-occurrence is taken off the count, as a text is no evidence
+    about itself; this weighs most on small counts. In the texts that hold the
     entity, every occurrence of a term with a share of ``generalise`` or more gets
     a span of that kind, from ``remove`` on one of kind ``removed``.
 
@@ -167,7 +167,7 @@ def find_personal_data(
         F.count("*").alias("n_entity")).where("n_entity > 1")
     # An entity in a single passage has no evidence beside that passage.
     together = saved(_together(texts, entities.join(known.select("entity"), "entity")), "together")
-    pairs = _disclosing(together, texts, known, support, generalise, remove)
+    pairs = _disclosing(together, texts, known, generalise, remove)
     terms = together.join(pairs, ["entity", "term"]).groupBy("copy", "term").agg(
         F.max("kind").alias("kind")).groupBy(F.col("copy").alias("_key")).agg(
         F.map_from_entries(F.collect_list(F.struct("term", "kind"))).alias("_terms"))

@@ -83,6 +83,16 @@ def spans_of(docs) -> dict[int, set[str]]:
             for r in find_personal_data(docs).collect()}
 
 
+def test_a_few_passages_are_evidence_but_copies_are_not(spark):
+    few = [f"{sentence(i, 30)} falconer {sentence(i + 50, 20)} eve@mail.example {sentence(i + 90, 20)}"
+           for i in range(3)]
+    copied = f"{sentence(7, 30)} beekeeper {sentence(8, 20)} bob@mail.example {sentence(9, 20)}"
+    rest = [sentence(i, 60) for i in range(200, 1200)]
+    got = spans_of(documents(spark, [*few, *[copied] * 9, *rest]))
+    assert all("falconer" in got[i] for i in range(3))
+    assert not any(got[i] for i in range(3, 12))
+
+
 def test_every_occurrence_in_the_text_is_masked_however_far_off(spark):
     texts = [f"Falconer {sentence(i, 90)} eve@mail.example {sentence(i + 50, 90)} falconer {sentence(i + 70, 9)}"
              for i in range(6)] + [sentence(i, 60) for i in range(200, 600)]
