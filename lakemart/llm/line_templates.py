@@ -30,81 +30,106 @@ def _n_words(line: Column) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1
 
 
-def _lines(docs: DataFrame, leading: int, min_words: int) -> DataFrame:
-    """Each line of enough words: its document, number, wording and leaf of the tree."""
-    lines = docs.select("row", "id", F.posexplode(F.split("text", "\n")).alias("line", "body"))
-    enough = F.col("body").rlike(rf"^\s*+(?:\S++\s++){{{min_words - 1}}}\S")
-    lines = lines.where(enough).select("row", "id", "line", _general(F.col("body")).alias("words"))
-    start = F.substring_index("words", " ", leading)
-    return lines.select("row", "id", "line", "words", F.xxhash64("words").alias("wording"),
-                        F.xxhash64(_n_words(F.col("words")), start).alias("leaf"))
-
-
-def _recurring(rows: DataFrame, key: str, least: int) -> DataFrame:
-    """Keys found in ``least`` documents or more, with the first of these."""
-    per_document = rows.groupBy(key, "row").agg(F.min("id").alias("id"))
+def _lines(docs: DataFrame, leading: int) -> DataFrame:
+    """Each line with words: its document, number, wording and leaf of the tree."""
+    lines = docs.select("row", "id", "copy", F.posexplode(F.split("text", "\n")).alias("line", "body"))
+    lines = lines.where(F.col("body").rlike(r"\S")).select(
+        "row", "id", "copy", "line", _general(F.col("body")).alias("words"))
+    n_words, start = _n_words(F.col("words")), F.substring_index("words", " ", leading)
+    return lines.select("row", "id", "copy", "line", "words", n_words.alias("n_words"),
+                        F.xxhash64("words").alias("wording"), F.xxhash64(n_words, start).alias("leaf"))
+
+
+def _recurring(rows: DataFrame, key: str, enough: Column) -> DataFrame:
+    """Keys found in enough documents, with the first of these.
+
+    ``enough`` may refer to the number of ``documents``, to whether their texts are
+    ``unlike`` and to ``n_words``.
+    """
+    per_document = rows.groupBy(key, "row").agg(
+        *(F.min(x).alias(x) for x in ("id", "copy", "n_words")))
     return per_document.groupBy(key).agg(
-        F.count("*").alias("documents"), F.min(F.struct("id", "row")).alias("first")
-    ).where(F.col("documents") >= least).select(key, F.col("first.row").alias("first"))
+        F.count("*").alias("documents"), (F.min("copy") != F.max("copy")).alias("unlike"),
+        F.min("n_words").alias("n_words"), F.min(F.struct("id", "row")).alias("first")
+    ).where(enough).select(key, F.col("first.row").alias("first"))
 
 
-def _of_template(lines: DataFrame, similarity: float) -> DataFrame:
-    """Wordings (leaf, wording) that fit their leaf's template.
+def _templates(lines: DataFrame, leading: int, similarity: float) -> DataFrame:
+    """The template (another wording of its leaf) of each wording that has one.
 
-    The template has at each position the token that most lines have there, or a
-    wildcard where no token is in half of them. A wording fits if it agrees with
-    it at enough positions.
+    Wordings are compared on the words after the leading ones. These are cut into
+    one block more than may differ, so two wordings that are similar enough share
+    a block. In each block the most common wording is a template for those that
+    agree with it. A wording takes the template that most lines agree with.
     """
     wordings = saved(lines.groupBy("leaf", "wording").agg(
         F.any_value("words").alias("words"), F.count("*").alias("n")), "wordings")
-    wordings = wordings.withColumn("tokens", F.split("words", " "))
-    at = wordings.select("leaf", "n", F.posexplode("tokens").alias("at", "token"))
-    tokens = at.groupBy("leaf", "at", "token").agg(F.sum("n").alias("n"))
-    common = tokens.groupBy("leaf", "at").agg(
-        F.max(F.struct("n", "token")).alias("top"), F.sum("n").alias("n"))
-    constant = F.when(2 * F.col("top.n") >= F.col("n"), F.col("top.token"))
-    template = common.groupBy("leaf").agg(F.sort_array(F.collect_list(
-        F.struct("at", constant.alias("token")))).alias("template"))
-    agreeing = F.size(F.filter(
-        F.zip_with("tokens", "template.token", lambda a, b: a == b), lambda same: same))
-    return wordings.join(template, "leaf").where(
-        agreeing >= similarity * F.size("tokens")).select("leaf", "wording")
+    tail = F.slice(F.split("words", " "), leading + 1, F.greatest(_n_words(F.col("words")), F.lit(1)))
+    tails = wordings.select("leaf", "wording", "n", tail.alias("tail"))
+    size = F.size("tail")
+    blocks = (size - F.ceil(similarity * size) + 1).cast("int")
+
+    def cut(i: Column) -> Column:
+        return F.floor(i * size / blocks).cast("int")
+
+    shared = tails.select("wording", "n", F.explode(F.transform(
+        F.sequence(F.lit(0), blocks - 1),
+        lambda i: F.xxhash64("leaf", i, F.slice("tail", cut(i) + 1, cut(i + 1) - cut(i))))).alias("block"))
+    leaders = shared.groupBy("block").agg(
+        F.max(F.struct("n", "wording")).alias("top"), F.min("wording").alias("least"),
+        F.max("wording").alias("most")).where("least != most").select(
+        "block", F.col("top.wording").alias("template"))
+    pairs = shared.join(leaders, "block").select("wording", "n", "template").distinct()
+    agreeing = F.size(F.filter(F.zip_with("tail", "template_tail", lambda a, b: a == b), lambda x: x))
+    fitting = saved(pairs.join(tails.select("wording", "tail"), "wording").join(tails.select(
+        F.col("wording").alias("template"), F.col("tail").alias("template_tail")), "template").where(
+        agreeing >= similarity * size).select("wording", "n", "template"), "fitting")
+    common = fitting.groupBy("template").agg(F.sum("n").alias("lines"))
+    return fitting.join(common, "template").groupBy("wording").agg(
+        F.max(F.struct("lines", "template")).alias("best")).select(
+        "wording", F.col("best.template").alias("template"))
 
 
 def drop_recurring_lines(
     docs: DataFrame, id: str = "doc_id", text: str = "text", leading: int = 3,
     min_words: int = 3, min_documents: int = 5, similarity: float = 0.7,
 ) -> DataFrame:
-    """Remove lines whose template recurs in ``min_documents`` documents or more.
-
-    Lines are parsed into a tree of fixed depth: by their number of words, then
-    by their ``leading`` words, where words with digits are wildcards unless most
-    words of the line have digits. The lines
-    of a leaf share a template, which turns positions that vary into wildcards;
-    lines that agree with it at fewer than ``similarity`` of the positions stand
-    for themselves. A recurring template stays in its first document (the least
-    id) and is dropped from all others, so no content is lost and one of many
+    """Remove lines that recur across documents, word for word or as a template.
+
+    Words with digits are wildcards unless most words of the line have digits. A
+    line of ``min_words`` words or more recurs if ``min_documents`` documents
+    have it. Shorter lines stay.
+
+    Lines with other variable words are parsed into a tree of fixed depth: by their
+    number of words, then by their ``leading`` words. A leaf has several templates.
+    A line belongs to one if it agrees with it at ``similarity`` or more of the
+    positions after the leading words. Templates recur from ``min_documents``
+    documents on. A recurring line or template stays in its first document (the
+    least id) and is dropped from all others, so no content is lost and one of many
     copies of a document stays whole.
 
     Returns the documents with their own columns, the text without the dropped
     lines, and ``n_lines`` and ``n_dropped`` (input columns with these names are
-    replaced). Lines of fewer than ``min_words`` words stay. Null texts stay null
-    and have no lines. Rows that repeat with the same id and text count as one
-    document and are treated alike.
+    replaced). Lines without words stay. Null texts stay null and have no lines.
+    Rows that repeat with the same id and text count as one document and are
+    treated alike.
     """
     row = F.xxhash64(F.col(id), F.col(text))
-    texts = docs.select(row.alias("row"), F.col(id).alias("id"), F.col(text).alias("text"))
-    lines = saved(_lines(texts, leading, min_words).drop("words"), "lines")
-    leaves = saved(_recurring(lines, "leaf", min_documents).select("leaf"), "leaves")
-
-    worded = _lines(texts, leading, min_words).join(leaves, "leaf", "left_semi")
-    fitting = _of_template(worded, similarity).withColumn("fits", F.lit(True))
-    templated = saved(
-        lines.join(leaves, "leaf", "left_semi").join(fitting, ["leaf", "wording"], "left").select(
-            "row", "id", "line", F.when(F.col("fits"), F.col("leaf")).otherwise(
-                F.col("wording")).alias("template")), "templates")
-    dropped = templated.join(_recurring(templated, "template", min_documents), "template").where(
-        "row != first").groupBy("row").agg(F.collect_set("line").alias("dropped"))
+    texts = docs.select(row.alias("row"), F.col(id).alias("id"), F.xxhash64(text).alias("copy"),
+                        F.col(text).alias("text"))
+    lines = saved(_lines(texts, leading).drop("words"), "lines")
+    many = F.col("documents") >= min_documents
+    repeated = _recurring(lines, "wording", many & (F.col("n_words") >= min_words))
+
+    # With fewer words after the leading ones, similar enough means equal.
+    long = F.col("n_words") - leading - 1 >= similarity * (F.col("n_words") - leading)
+    leaves = saved(_recurring(lines.where(long), "leaf", many).select("leaf"), "leaves")
+    worded = _lines(texts, leading).where(long).join(leaves, "leaf", "left_semi")
+    templated = lines.where(long).join(_templates(worded, leading, similarity), "wording")
+    dropped = lines.join(repeated, "wording").select("row", "line", "first").union(
+        templated.join(_recurring(templated, "template", many), "template").select(
+            "row", "line", "first")).where("row != first").groupBy("row").agg(
+        F.collect_set("line").alias("dropped"))
 
     rest = without(docs, ["n_lines", "n_dropped"])
     parts = F.split(F.col(text), "\n")

@@ -38,3 +38,12 @@ def test_rows_of_figures_are_not_taken_for_one_template(spark):
     got = dropped(documents(spark, texts))
     assert [got[i] for i in range(30)] == texts[:30]
     assert got[30] == "1 2 3 4" and [got[i] for i in range(31, 36)] == [""] * 5
+
+
+def test_a_template_is_found_among_more_other_lines_of_its_leaf(spark):
+    posted = [f"this was posted by {sentence(i, 1)} in the sports section of our paper" for i in range(8)]
+    other = [f"this was posted {sentence(i + 100, 10)}" for i in range(40)]
+    last = [f"we all like {sentence(i + 300, 1)}" for i in range(8)]
+    got = dropped(documents(spark, [*posted, *other, *last]))
+    assert got[0] == posted[0] and all(got[i] == "" for i in range(1, 8))
+    assert [got[i] for i in range(8, 56)] == [*other, *last]
