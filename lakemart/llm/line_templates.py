@@ -97,8 +97,9 @@ def drop_recurring_lines(
     """Remove lines that recur across documents, word for word or as a template.
 
     Words with digits are wildcards unless most words of the line have digits. A
-    line of ``min_words`` words or more recurs if ``min_documents`` documents
-    have it. Shorter lines stay.
+    line of ``min_words`` words or more recurs if two documents with different texts
+    have it. Shorter lines, and lines that only copies of one text share, recur from
+    ``min_documents`` documents on.
 
     Lines with other variable words are parsed into a tree of fixed depth: by their
     number of words, then by their ``leading`` words. A leaf has several templates.
@@ -119,7 +120,7 @@ def drop_recurring_lines(
                         F.col(text).alias("text"))
     lines = saved(_lines(texts, leading).drop("words"), "lines")
     many = F.col("documents") >= min_documents
-    repeated = _recurring(lines, "wording", many & (F.col("n_words") >= min_words))
+    repeated = _recurring(lines, "wording", many | F.col("unlike") & (F.col("n_words") >= min_words))
 
     # With fewer words after the leading ones, similar enough means equal.
     long = F.col("n_words") - leading - 1 >= similarity * (F.col("n_words") - leading)

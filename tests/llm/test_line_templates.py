@@ -15,7 +15,7 @@ def test_lines_with_variable_fields_are_dropped(spark):
     texts = [f"{own[i]}\nPage {i} of 30 printed on 2024-01-{i:02d} by the archive\nshort" for i in range(30)]
     got = dropped(documents(spark, texts))
     assert got[0] == texts[0]
-    assert all(got[i] == f"{own[i]}\nshort" for i in range(1, 30))
+    assert all(got[i] == own[i] for i in range(1, 30))
 
 
 def test_a_passage_that_documents_share_is_dropped(spark):
@@ -40,6 +40,16 @@ def test_rows_of_figures_are_not_taken_for_one_template(spark):
     assert got[30] == "1 2 3 4" and [got[i] for i in range(31, 36)] == [""] * 5
 
 
+def test_long_lines_recur_from_two_documents_and_short_ones_from_five(spark):
+    own = [sentence(i, 20) for i in range(9)]
+    texts = [f"{own[i]}\nRead more." if i < 5 else f"{own[i]}\nSee also." for i in range(9)]
+    texts[0] += "\nAll rights are reserved here."
+    texts[8] += "\nAll rights are reserved here."
+    got = dropped(documents(spark, texts))
+    assert got == {i: x if i in (0, 5, 6, 7) else own[i] if i < 5 else f"{own[i]}\nSee also."
+                   for i, x in enumerate(texts)}
+
+
 def test_a_template_is_found_among_more_other_lines_of_its_leaf(spark):
     posted = [f"this was posted by {sentence(i, 1)} in the sports section of our paper" for i in range(8)]
     other = [f"this was posted {sentence(i + 100, 10)}" for i in range(40)]
