@@ -15,6 +15,7 @@ from lakemart.llm.near_duplicates import near_duplicates
 from lakemart.llm.neighbours import nearest_neighbours
 from lakemart.llm.packing import pack_documents
 from lakemart.llm.repetition import repetition_rules
+from lakemart.llm.storage import saved
 from lakemart.llm.token_index import read_documents, write_token_index
 
 
@@ -57,8 +58,16 @@ def repetition_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into training sequences of mixed sources."""
-    return pack_documents(_documents(spark, root))
+    """All documents packed into training sequences of mixed sources, near-duplicates apart."""
+    docs, wording = _documents(spark, root), F.xxhash64("text")
+    near = saved(near_duplicates(docs.select("doc_id", "text", wording.alias("wording"))).select(
+        F.col("doc_id").alias("near_id"), "wording", "component_id").distinct(), "near")
+    groups = near.groupBy("component_id").agg(F.count("*").alias("n")).where("n > 1")
+    grouped = saved(near.join(groups.select("component_id"), "component_id"), "grouped")
+    same = F.col("doc_id").eqNullSafe(F.col("near_id")) & (wording == F.col("wording"))
+    return pack_documents(
+        docs.join(grouped, same, "left"),
+        cluster=F.coalesce(F.col("component_id"), F.xxhash64(F.lower("text"))))
 
 
 def recurring_lines_dropped(spark: SparkSession, root: str) -> DataFrame:

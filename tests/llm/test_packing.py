@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from lakemart.llm.jobs import packed_sequences
 from lakemart.llm.packing import best_fit, pack_documents
 from tests.llm.rows import ODD_TEXTS, documents, sentence
 
@@ -46,3 +47,13 @@ def test_odd_rows_are_placed_and_copies_kept_apart(spark):
     copies = [r["sequence_id"] for r in rows if r["doc_id"] >= len(ODD_TEXTS)]
     assert len(set(copies)) == 20
     assert pack_documents(docs.limit(0)).count() == 0
+
+
+def test_near_copies_of_different_sources_never_meet(spark, tmp_path):
+    texts = [f"{sentence(5, 80)} ending{i}" for i in range(6)] + [sentence(i, 80) for i in range(20, 26)]
+    rows = [(i, x, f"source{i}") for i, x in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1).write.parquet(
+        f"{tmp_path}/documents.parquet")
+    packed = packed_sequences(spark, str(tmp_path)).collect()
+    assert len(packed) == 12
+    assert len({r["sequence_id"] for r in packed if r["doc_id"] < 6}) == 6
