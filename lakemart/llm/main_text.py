@@ -20,13 +20,15 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
     "span strike strong sub sup time tt u var wbr".split())
-# Elements, and words in their classes and ids, that never hold the article.
-AROUND = set("nav footer aside form button select dialog menu head".split())
+# Elements that never hold the article, and words in classes and ids of those that seldom do.
+AROUND = set("nav footer aside button select dialog menu head".split())
 AROUND_LABELS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
     "complementary contentinfo cookie cookies disqus footer form login menu menubar nav navbar "
     "navigation newsletter notice notices popup promo promoted related search share sharing sidebar "
     "social sponsor sponsored subscribe toolbar widget".split())
+# How many times denser than the rest of the page a labelled element has to be to hold the article.
+CLEARLY = 2
 # A start tag that ends an open element, and the elements that keep it open.
 CLOSES = {
     **dict.fromkeys(
@@ -41,16 +43,20 @@ BARRIERS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td
 class Node:
     """An element: its children and texts in order, and counts over its subtree."""
 
-    __slots__ = ("tag", "parent", "content", "chars", "tags", "link_chars", "density", "children_density")
+    __slots__ = ("tag", "parent", "content", "chars", "tags", "link_chars", "density", "children_density", "around")
 
-    def __init__(self, tag: str, parent: Node | None) -> None:
-        self.tag, self.parent, self.content = tag, parent, []
+    def __init__(self, tag: str, parent: Node | None, around: bool = False) -> None:
+        self.tag, self.parent, self.content, self.around = tag, parent, [], around
+        self.clear()
+
+    def clear(self) -> None:
         self.chars = self.link_chars = self.tags = 0
         self.density = self.children_density = 0.0
 
 
-def _is_around(tag: str, attributes: str, open_tags: set[str]) -> bool:
-    if tag in AROUND or tag == "header" and not open_tags & {"article", "main"}:
+def _may_be_around(tag: str, attributes: str) -> bool:
+    """Whether an element is a form or labelled as something other than the article."""
+    if tag == "form":
         return True
     if tag in ("html", "body", "article", "main") or "=" not in attributes:
         return False
@@ -59,7 +65,7 @@ def _is_around(tag: str, attributes: str, open_tags: set[str]) -> bool:
 
 
 def parse(html: str) -> list[Node]:
-    """All nodes in document order, the root first, without what surrounds articles.
+    """All nodes in document order, the root first, without elements that never hold articles.
 
     End tags that nothing opened are ignored. Elements left open end with their
     parent, and paragraphs, list items and table cells where the next one begins.
@@ -110,10 +116,10 @@ def parse(html: str) -> list[Node]:
         while tag == "header" and above.parent:
             open_tags.add(above.tag)
             above = above.parent
-        if tag not in VOID and _is_around(tag, attributes, open_tags):
+        if tag in AROUND or tag == "header" and not open_tags & {"article", "main"}:
             skipped.append(tag)
             continue
-        child = Node(tag, node)
+        child = Node(tag, node, tag not in VOID and _may_be_around(tag, attributes))
         node.content.append(child)
         nodes.append(child)
         if tag not in VOID and not attributes.endswith("/"):
@@ -133,7 +139,37 @@ def _measure(nodes: list[Node]) -> None:
             above.chars += node.chars
             above.link_chars += node.link_chars
             above.tags += node.tags + 1
-            above.children_density += node.density
+            above.children_density += 0 if node.around else node.density
+
+
+def _without_surroundings(nodes: list[Node]) -> list[Node]:
+    """The nodes less the forms and labelled elements that do not hold the densest text.
+
+    Such an element holds the article only if its own text is clearly denser than
+    that outside: long comments do not replace the article above them.
+    """
+    if not any(x.around for x in nodes):
+        return nodes
+    _measure(nodes)
+    region: dict[Node, Node] = {}
+    densest: dict[Node, float] = {}
+    for x in nodes:
+        region[x] = top = x if x.around or not x.parent else region[x.parent]
+        densest[top] = max(densest.get(top, 0.0), x.children_density)
+    holder = max(densest, key=lambda x: densest[x] if x.around else CLEARLY * densest[x])
+    holding = set()
+    while holder:
+        holding.add(holder)
+        holder = holder.parent
+    left: dict[Node, None] = {}
+    for x in nodes:
+        if (not x.parent or x.parent in left) and (not x.around or x in holding):
+            left[x] = None
+    for x in left:
+        x.content = [y for y in x.content if isinstance(y, str) or y in left]
+        x.around = False
+        x.clear()
+    return list(left)
 
 
 def _article(nodes: list[Node]) -> Node:
@@ -156,7 +192,7 @@ def main_text(html: str | None) -> str:
     """The article of a page: a line for each of its blocks, in page order."""
     if not html:
         return ""
-    nodes = parse(html)
+    nodes = _without_surroundings(parse(html))
     _measure(nodes)
     lines: list[str] = []
     words: list[str] = []
@@ -193,7 +229,7 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
     Every element is rated by its characters for each tag, without those in links.
     Menus, footers, adverts and the like are dense in links and tags; they are also
-    left out by their element names and labels. The subtree whose children have the
+    left out by their element names, and by their labels unless these hold the densest text. The subtree whose children have the
     highest sum of densities leads to the article.
 
     All of the article is returned, one line for each block, with character

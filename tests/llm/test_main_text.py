@@ -24,6 +24,13 @@ def test_density_finds_an_article_without_labels():
     assert main_text(page) == f"{A}\n{B}\n{C}"
 
 
+def test_labels_and_forms_around_the_whole_page_do_not_hide_the_article():
+    inner = f'{MENU}<div><p>{A}</p><p>{C}</p></div><div class="share">Tell a friend</div>'
+    for start, end in (('<div class="content has-sidebar">', "</div>"), ("<form id=page>", "</form>"),
+                       ('<form><div class="search-result">', "</div></form>")):
+        assert main_text(f"<body>{start}{inner}{end}<p>small print</p></body>") == f"{A}\n{C}"
+
+
 def test_broken_and_empty_pages():
     assert main_text(None) == main_text("") == main_text("<p></p>") == main_text("<script>x") == ""
     assert main_text("just text &lt;b&gt;") == "just text <b>"
