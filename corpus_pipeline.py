@@ -36,8 +36,12 @@ def without_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    kept = near_duplicates(docs.select("doc_id", "text")).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*COLUMNS)
+    wording = F.xxhash64("text")
+    kept = near_duplicates(docs.select("doc_id", "text", wording.alias("wording"))).where(
+        "kept").select(F.col("doc_id").alias("kept_id"), "wording")
+    # Ids may be null or repeated, so the text counts as well.
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (wording == F.col("wording"))
+    return docs.join(kept, same, "left_semi").select(*COLUMNS)
 
 
 def personal_data_masked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
