@@ -25,6 +25,8 @@ _NIBBLES = 0x1111111111111111
 # Turns in which a bucket's classes meet one leader, before all groups left there meet.
 LEADER_TURNS = 1
 _FRACTION = np.uint64(48)
+# A shingle visits positions at even spacing, so bands take theirs in random order.
+_BANDED = np.random.default_rng(512).permutation(SIGNATURE)
 
 FEATURES = "n_shingles long, class long, bands array<long>, sketch array<long>"
 
@@ -56,6 +58,14 @@ def super_minhash(text: np.ndarray, values: np.ndarray, texts: int) -> np.ndarra
     return least
 
 
+def banded(least: np.ndarray) -> np.ndarray:
+    """A hash for each band of every signature."""
+    band, shuffled = np.zeros((len(least), BANDS), np.uint64), least[:, _BANDED]
+    for row in range(BAND_ROWS):
+        band = mixed(band * np.uint64(31) + shuffled[:, row * BANDS : (row + 1) * BANDS])
+    return mixed(band + np.arange(BANDS, dtype=np.uint64))
+
+
 def _lists(rows: np.ndarray, lengths: np.ndarray) -> pa.Array:
     offsets = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, pa.array(rows.reshape(-1).view(np.int64)))
@@ -75,10 +85,7 @@ def _features(size: int):
             text, values = shingles(words, size)
             count = np.bincount(text, minlength=n)
             least = super_minhash(text, values, n)
-            band = np.zeros((n, BANDS), np.uint64)
-            for row in range(BAND_ROWS):
-                band = mixed(band * np.uint64(31) + least[:, row * BANDS : (row + 1) * BANDS])
-            band = mixed(band + np.arange(BANDS, dtype=np.uint64))
+            band = banded(least)
             nibbles = (mixed(least) & np.uint64(15)).astype(np.uint8)
             bytes_ = nibbles[:, ::2] | nibbles[:, 1::2] << 4
             some = count > 0

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from lakemart.llm.near_duplicates import near_duplicates
+from lakemart.llm.near_duplicates import banded, near_duplicates, super_minhash
 from tests.llm.rows import ODD_TEXTS, documents, sentence
 
 
@@ -61,3 +62,13 @@ def test_chains_copies_and_odd_texts(spark):
     texts = [*ODD_TEXTS, *chain, *reversed(chain), *[sentence(4, 60)] * 30, "one two three", "One two three"]
     assert found(documents(spark, texts)) == all_pairs(dict(enumerate(texts)))
     assert found(documents(spark, texts).limit(0)) == {}
+
+
+def test_small_similar_sets_always_share_a_band():
+    pairs = 5000
+    values = np.random.default_rng(5).integers(0, 2**52, (pairs, 5), np.uint64)
+    number = np.repeat(np.arange(pairs), 5)
+    five = banded(super_minhash(number, values.reshape(-1), pairs))
+    four = banded(super_minhash(np.repeat(np.arange(pairs), 4),
+                                values[:, :4].reshape(-1), pairs))
+    assert (five == four).any(axis=1).all()
