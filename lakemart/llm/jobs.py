@@ -17,6 +17,7 @@ from lakemart.llm.packing import pack_documents
 from lakemart.llm.repetition import repetition_rules
 from lakemart.llm.storage import saved
 from lakemart.llm.token_index import read_documents, write_token_index
+from lakemart.llm.vector_codes import compress_vectors
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -102,3 +103,15 @@ def byte_pair_tokens(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with the error of each vector and of each label."""
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet")
+    coded, books = compress_vectors(vectors.select("vec_id", "embedding", "label"))
+    coded = saved(coded, "codes")
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.array_join(F.transform("code", lambda x: F.lower(F.lpad(F.hex(x), 2, "0"))), "").alias("code"),
+        "error", "label_error", F.sha2(F.lit(books.text()), 256).alias("codebooks_sha256"))
