@@ -14,6 +14,7 @@ from lakemart.llm.main_text import extract_main_text
 from lakemart.llm.near_duplicates import near_duplicates
 from lakemart.llm.neighbours import nearest_neighbours
 from lakemart.llm.packing import pack_documents
+from lakemart.llm.ranked_search import ranked_search
 from lakemart.llm.repetition import repetition_rules
 from lakemart.llm.storage import saved
 from lakemart.llm.token_index import read_documents, write_token_index
@@ -115,3 +116,10 @@ def vector_codes(spark: SparkSession, root: str) -> DataFrame:
         "vec_id",
         F.array_join(F.transform("code", lambda x: F.lower(F.lpad(F.hex(x), 2, "0"))), "").alias("code"),
         "error", "label_error", F.sha2(F.lit(books.text()), 256).alias("codebooks_sha256"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    items = spark.read.parquet(f"{root}/benchmark.parquet").select("item_id", "text")
+    docs = _documents(spark, root).select("doc_id", "text")
+    return ranked_search(items, docs).select("item_id", "rank", "doc_id", "score")

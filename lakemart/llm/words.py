@@ -31,7 +31,7 @@ _POWERS: dict[int, np.ndarray] = {}
 
 def _powers(base: int, n: int) -> np.ndarray:
     """base ** 0, 1, ... n - 1 modulo 2 ** 64."""
-    if len(_POWERS.get(base, ())) < n:
+    if base not in _POWERS or len(_POWERS[base]) < n:
         grown = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
         grown[0] = 1
         _POWERS[base] = np.multiply.accumulate(grown)
@@ -99,8 +99,11 @@ def _buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)), bounds
 
 
-def sliced_words(column: pa.Array) -> Iterator[tuple[slice, Words]]:
-    """The words of a string column, slice by slice; null counts as empty."""
+def sliced_words(column: pa.Array, letters: np.ndarray = _IN_WORD) -> Iterator[tuple[slice, Words]]:
+    """The words of a string column, slice by slice; null counts as empty.
+
+    ``letters`` says for each of the 256 bytes whether it belongs to a word.
+    """
     if not len(column):
         return
     data, bounds = _buffers(column)
@@ -108,12 +111,13 @@ def sliced_words(column: pa.Array) -> Iterator[tuple[slice, Words]]:
     while at < len(column):
         to = int(np.searchsorted(bounds, bounds[at] + SLICE_BYTES, "right")) - 1
         to = min(max(to, at + 1), at + SLICE_TEXTS, len(column))
-        yield slice(at, to), _words(data[bounds[at] : bounds[to]], bounds[at : to + 1] - bounds[at])
+        yield slice(at, to), _words(
+            data[bounds[at] : bounds[to]], bounds[at : to + 1] - bounds[at], letters)
         at = to
 
 
-def _words(data: np.ndarray, bounds: np.ndarray) -> Words:
-    in_word = _IN_WORD[data]
+def _words(data: np.ndarray, bounds: np.ndarray, letters: np.ndarray) -> Words:
+    in_word = letters[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True
     before = np.concatenate(([False], in_word[:-1])) if len(data) else in_word
