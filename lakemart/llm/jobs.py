@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakemart.llm.byte_pairs import decode_ids, encode_texts
 from lakemart.llm.disclosure import KINDS, find_personal_data
+from lakemart.llm.jaccard_join import jaccard_groups
 from lakemart.llm.line_templates import drop_recurring_lines
 from lakemart.llm.main_text import extract_main_text
 from lakemart.llm.near_duplicates import near_duplicates
@@ -123,3 +124,8 @@ def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
     items = spark.read.parquet(f"{root}/benchmark.parquet").select("item_id", "text")
     docs = _documents(spark, root).select("doc_id", "text")
     return ranked_search(items, docs).select("item_id", "rank", "doc_id", "score")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of every document by exact overlap of five-word n-grams."""
+    return jaccard_groups(_documents(spark, root).select("doc_id", "text"))
