@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.llm.components import connected_components
@@ -25,17 +25,21 @@ from lakemart.llm.texts import ship_code, with_measures, without
 from lakemart.llm.vector_codes import hilbert_places
 from lakemart.llm.words import mixed, shingles, sliced_words
 
-GROUPS = 64
+GROUPS = 256
 LEAF_SETS = 64
+# Sets of a cell that all others meet first, and the size from which a cell needs that.
+LEADERS = 8
+CROWD = 32
 # Pairs left in the cells, per set in them, that are cheap enough to go through the trees.
-PAIRS_A_MEMBER = 4
+PAIRS_A_MEMBER = 500
 # N-grams are counted in this many buckets; those in crowded buckets count as common.
 _BUCKET_BITS = 16
 _HIGH_BITS = 36
 
-_FEATURES = "n_shingles long, class long, cells array<long>, counts array<int>"
-_LEAF = ("cell long, leaf long, least int, high array<int>, sets array<long>, teams array<long>, "
-         "sizes array<int>, points array<int>")
+_FEATURES = "n_shingles long, class long, cells array<long>"
+_SETS = "class long, size int, counts array<int>, shingles array<long>"
+_LEAF = ("cell long, leaf long, least int, first_team long, last_team long, high array<int>, "
+         "sets array<long>, teams array<long>, sizes array<int>, points array<int>")
 
 
 def _lists(values: np.ndarray, lengths: np.ndarray, kind: pa.DataType) -> pa.Array:
@@ -101,10 +105,7 @@ def _features(size: int, percent: int, rank: np.ndarray):
             text, values = shingles(words, size)
             count = np.bincount(text, minlength=n)
             cells, cell_count = rarest(text, values, rank, count, percent)
-            group = (mixed(values) % np.uint64(GROUPS)).astype(np.int64)
-            points = np.bincount(text * GROUPS + group, minlength=n * GROUPS)
-            yield part, [count, _set_hash(text, values, n), _lists(cells, cell_count, pa.int64()),
-                         _lists(points, np.full(n, GROUPS), pa.int32())]
+            yield part, [count, _set_hash(text, values, n), _lists(cells, cell_count, pa.int64())]
 
     return measure
 
@@ -114,8 +115,12 @@ def _sets(size: int):
         for part, words in sliced_words(texts):
             text, values = shingles(words, size)
             n = part.stop - part.start
-            yield part, [_set_hash(text, values, n),
-                         _lists(values.view(np.int64), np.bincount(text, minlength=n), pa.int64())]
+            count = np.bincount(text, minlength=n)
+            group = (mixed(values) % np.uint64(GROUPS)).astype(np.int64)
+            points = np.bincount(text * GROUPS + group, minlength=n * GROUPS)
+            yield part, [_set_hash(text, values, n), pa.array(count, pa.int32()),
+                         _lists(points, np.full(n, GROUPS), pa.int32()),
+                         _lists(values.view(np.int64), count, pa.int64())]
 
     return measure
 
@@ -134,6 +139,7 @@ def _leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([
             pa.array(cell[start]), pa.array(number[start]),
             pa.array(np.minimum.reduceat(size, start)),
+            pa.array(team[start]), pa.array(team[start + lengths - 1]),
             _lists(np.maximum.reduceat(points, start).reshape(-1), np.full(len(start), GROUPS), pa.int32()),
             _lists(number, lengths, pa.int64()), _lists(team, lengths, pa.int64()),
             _lists(size, lengths, pa.int32()), _lists(points.reshape(-1), lengths * GROUPS, pa.int32()),
@@ -154,47 +160,48 @@ def _near_points(percent: int):
     """Pairs from two leaves whose counts leave room for the overlap asked for."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                a, b = ({k: np.asarray(row[f"{side}_{k}"]) for k in ("sets", "teams", "sizes", "points")}
+            names = batch.schema.names
+            for i in range(len(batch)):
+                row = {c: batch.column(c)[i].values.to_numpy() for c in names}
+                a, b = ({k: row[f"{side}_{k}"] for k in ("sets", "teams", "sizes", "points")}
                         for side in "ab")
                 shared = np.minimum(a["points"].reshape(-1, 1, GROUPS),
                                     b["points"].reshape(1, -1, GROUPS)).sum(axis=2)
                 enough = (100 + percent) * shared >= percent * (a["sizes"][:, None] + b["sizes"])
-                i, j = np.nonzero(enough & (a["teams"][:, None] != b["teams"]))
+                x, y = np.nonzero(enough & (a["teams"][:, None] != b["teams"]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(a["sets"][i]), pa.array(b["sets"][j])], ["a", "b"])
+                    [pa.array(a["sets"][x]), pa.array(b["sets"][y])], ["a", "b"])
 
     return run
 
 
-def _room(a: Column, b: Column, sizes: Column, percent: int) -> Column:
-    """Whether counts, or the upper corners of boxes, allow for the overlap asked for."""
-    shared = F.aggregate(F.zip_with(a, b, lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
-    return (100 + percent) * shared >= percent * sizes
-
-
-def _tree_pairs(members: DataFrame, percent: int) -> DataFrame:
+def _tree_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of different teams in a cell that its tree does not rule out."""
     columns = ["cell", "class", "team", "size", "counts"]
-    placed = members.select(*columns).mapInArrow(
+    placed = members.join(sets.drop("shingles"), "class").select(*columns).mapInArrow(
         _places, "cell long, class long, team long, size int, counts array<int>, place long")
-    order = ["cell", "place", "class"]
+    # Most leaves hold one team only, and two leaves of the same team need not meet.
+    order = ["cell", "team", "place", "class"]
     leaves = saved(placed.repartitionByRange(*order).sortWithinPartitions(*order).select(
         *columns).mapInArrow(_leaves, _LEAF), "leaves")
     a, b = (leaves.select("cell", *(F.col(c).alias(f"{side}_{c}") for c in leaves.columns[1:]))
             for side in "ab")
-    met = a.join(b, "cell").where("a_leaf <= b_leaf").where(
-        _room(F.col("a_high"), F.col("b_high"), F.col("a_least") + F.col("b_least"), percent))
+    corners = F.aggregate(F.zip_with("a_high", "b_high", lambda x, y: F.least(x, y)), F.lit(0),
+                          lambda x, y: x + y)
+    one_team = F.expr("a_first_team = b_last_team AND a_last_team = b_first_team")
+    met = a.join(b, "cell").where("a_leaf <= b_leaf").where(~one_team).where(
+        (100 + percent) * corners >= percent * (F.col("a_least") + F.col("b_least")))
     names = [f"{side}_{c}" for side in "ab" for c in ("sets", "teams", "sizes", "points")]
     return met.select(*names).mapInArrow(_near_points(percent), "a long, b long")
 
 
-def _leader_pairs(members: DataFrame, leaders: DataFrame, percent: int) -> DataFrame:
-    """Each cell's members of other teams with the cell's leader, where counts leave room."""
-    return members.alias("m").join(leaders.alias("l"), "cell").where("m.team != l.leader.team").where(
-        _room(F.col("m.counts"), F.col("l.leader.counts"),
-              F.col("m.size") + F.col("l.leader.size"), percent)).select(
-        F.col("m.class").alias("a"), F.col("l.leader.class").alias("b"))
+def _leaders(members: DataFrame, turn: int) -> DataFrame:
+    """The sets of each crowded cell that are in the most cells, so closest to its others."""
+    crowded = members.groupBy("cell").agg(F.count("*").alias("n")).where(F.col("n") >= CROWD)
+    nearest = Window.partitionBy("cell").orderBy(F.desc("cells"), F.xxhash64("class", F.lit(turn)))
+    return members.join(crowded.select("cell"), "cell").withColumn(
+        "place", F.row_number().over(nearest)).where(F.col("place") <= LEADERS).select(
+        "cell", F.col("class").alias("leader"), F.col("team").alias("leader_team"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -221,32 +228,32 @@ def _mixed_cells(members: DataFrame) -> tuple[DataFrame, int, int]:
 def _teams(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
     """Connected components of similar sets: node, component.
 
-    While many pairs are left in the cells, each cell's members meet one leader only, who
-    then leaves the cell. Copies join the leader's team, and a cell with one team is done.
+    In crowded cells all sets meet a few leaders first, who then leave the cell. Copies
+    join their leaders' team, and a cell with one team is done. Trees find the pairs that
+    are left, which is all of them where no cell is crowded.
     """
-    found, members = None, members.withColumn("team", F.col("class"))
-    limit, turn = None, 0
+    found, turn = None, 0
+    members = members.withColumn("team", F.col("class"))
     while True:
         members, n, across = _mixed_cells(members)
         if not across:
             return found
-        limit = limit or PAIRS_A_MEMBER * n
-        last = across <= limit
+        last = across <= n * (CROWD / 2 if turn == 0 else PAIRS_A_MEMBER)
         if last:
-            pairs = _tree_pairs(members, percent)
+            pairs = _tree_pairs(members, sets, percent)
         else:
-            leader = F.min(F.struct(F.xxhash64("class", F.lit(turn)), "class", "team", "size", "counts"))
-            leaders = members.groupBy("cell").agg(leader.alias("leader"))
-            pairs = _leader_pairs(members, leaders, percent)
+            leaders = saved(_leaders(members, turn), "leaders")
+            pairs = members.join(leaders, "cell").where("team != leader_team").select(
+                F.col("class").alias("a"), F.col("leader").alias("b"))
         links = _similar(pairs, sets, percent)
         found = connected_components(links if found is None else links.union(
             found.select("node", "component")))
         if last:
             return found
-        met = leaders.select("cell", F.col("leader.class").alias("class"))
-        members = saved(members.join(met, ["cell", "class"], "left_anti").join(
-            found.withColumnRenamed("node", "class"), "class", "left").select(
-            "cell", "class", F.coalesce("component", "class").alias("team"), "size", "counts"), "members")
+        members = saved(members.drop("team").join(
+            leaders.select("cell", F.col("leader").alias("class")), ["cell", "class"], "left_anti"
+        ).join(found.withColumnRenamed("node", "class"), "class", "left").select(
+            "cell", "class", "cells", F.coalesce("component", "class").alias("team")), "members")
         turn += 1
 
 
@@ -280,21 +287,23 @@ def jaccard_groups(
     # Equal sets are one class, described by one of its rows.
     classes = saved(features.where("n_shingles > 0").groupBy("class").agg(
         F.min(id).alias("id"), F.min("_row").alias("_row")), "classes")
-    points = features.join(classes.select("_row"), "_row", "left_semi").select(
-        "class", F.col("n_shingles").cast("int").alias("size"), "counts", "cells")
 
     # Copies share many cells; of cells with the same members one is enough.
-    cells = points.select("class", F.explode("cells").alias("cell"))
+    cells = features.join(classes.select("_row"), "_row", "left_semi").select(
+        "class", F.explode("cells").alias("cell"))
     alike = cells.groupBy("cell").agg(
         F.count("*").alias("n"), F.bit_xor(F.xxhash64("class")).alias("x"),
         F.bit_xor(F.xxhash64("class", F.lit(1))).alias("y")).where("n > 1")
     kept = saved(alike.groupBy("n", "x", "y").agg(F.min("cell").alias("cell")).select("cell"), "kept")
-    members = saved(cells.join(kept, "cell").join(points.drop("cells"), "class").select(
-        "cell", "class", "size", "counts"), "members")
+    members = saved(cells.join(kept, "cell"), "members")
+    spread = members.groupBy("class").agg(F.count("*").alias("cells"))
+    members = members.join(spread, "class")
     met = classes.join(members, "class", "left_semi").select(F.col("id").alias("met"))
-    sets = saved(with_measures(
+    sets = with_measures(
         texts.join(met, F.col("id").eqNullSafe(F.col("met")), "left_semi"), "text", False,
-        "class long, shingles array<long>", _sets(shingle_words)), "sets")
+        _SETS, _sets(shingle_words))
+    sets = saved(sets.groupBy("class").agg(*(
+        F.any_value(c).alias(c) for c in ("size", "counts", "shingles"))), "sets")
 
     found = _teams(members, sets, percent)
     named = classes.select("class", "id", F.col("class").alias("component"))

@@ -24,10 +24,11 @@ def test_groups_of_whole_tables(spark, request, folder):
     assert found(jobs.similar_documents(spark, root)) == all_pairs(texts, 5)
 
 
-@pytest.mark.parametrize("pairs_a_member", [0, 10**9])
-def test_loose_copies_chains_and_odd_texts(spark, monkeypatch, pairs_a_member):
-    """The same groups whether leaders or trees find the pairs."""
-    monkeypatch.setattr(module, "PAIRS_A_MEMBER", pairs_a_member)
+@pytest.mark.parametrize("crowd", [4, 10**6])
+def test_loose_copies_chains_and_odd_texts(spark, monkeypatch, crowd):
+    """The same groups whether leaders meet the others first or not."""
+    monkeypatch.setattr(module, "CROWD", crowd)
+    monkeypatch.setattr(module, "LEADERS", 2)
     monkeypatch.setattr(module, "LEAF_SETS", 4)
     words = sentence(3, 120).split()
     chain = [" ".join([*(f"new{i}" for i in range(5 * k)), *words[5 * k :]]) for k in range(9)]
