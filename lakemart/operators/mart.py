@@ -25,6 +25,8 @@ DETAIL_COLUMNS = (
     "product_id", "product_name", "category", "quantity", "unit_price", "sales_amount",
 )
 SUMMARY_KEYS = ("country", "category")
+# The type of a sum of sales amounts.
+TOTAL_TYPE = "decimal(33,2)"
 
 
 def with_status(orders: DataFrame, status: str = COMPLETED) -> DataFrame:
@@ -149,6 +151,31 @@ def sales_summary(detail: DataFrame, with_average: bool = True) -> DataFrame:
     return detail.groupBy(*SUMMARY_KEYS).agg(*summary_measures(with_average))
 
 
+def summary_parts(detail: DataFrame, part: Column) -> DataFrame:
+    """What each part of the detail adds to the summary and to the checks on it.
+
+    All rows of an order must be in one part. Its orders are then counted there for good,
+    and exact order counts of different parts can be added up.
+    """
+    return detail.groupBy(part.alias("part"), *SUMMARY_KEYS).agg(
+        F.count(F.lit(1)).alias("detail_rows"),
+        F.count_if(F.col("order_id").isNull()).alias("null_order_ids"),
+        F.count_if(F.col("sales_amount") <= 0).alias("non_positive_sales"),
+        F.count_distinct("order_id").alias("order_count"),
+        F.sum("quantity").alias("units_sold"),
+        F.sum("sales_amount").cast(TOTAL_TYPE).alias("amount"),
+        F.count("sales_amount").alias("amounts"))
+
+
+def summary_of_parts(parts: DataFrame, with_average: bool = True) -> DataFrame:
+    """The summary of a detail whose parts were measured by :func:`summary_parts`."""
+    measures = [F.sum("order_count").alias("order_count"), F.sum("units_sold").alias("units_sold"),
+                round_money(F.sum("amount")).cast("decimal(34,2)").alias("total_sales")]
+    if with_average:
+        measures.append(mean_to_cents(F.sum("amount"), F.sum("amounts")).alias("avg_order_value"))
+    return parts.groupBy(*SUMMARY_KEYS).agg(*measures)
+
+
 def by_sales(summary: DataFrame) -> DataFrame:
     """The summary by total_sales, largest first and NULL last, keys breaking ties."""
     return summary.orderBy(F.desc_nulls_last("total_sales"), *SUMMARY_KEYS)

@@ -118,9 +118,29 @@ def _set_equals(values: Column, expected: Iterable[str]) -> Column:
     return F.array_sort(values) == F.array(*(F.lit(v) for v in wanted))
 
 
+def saved_measures(parts: DataFrame, summary: DataFrame) -> DataFrame:
+    """The measures of :func:`mart_measures` from the saved parts of a summary.
+
+    Parts hold a few numbers for each country and category, so no detail row is read.
+    """
+    detail = parts.agg(
+        F.coalesce(F.sum("detail_rows"), F.lit(0)).alias("detail_rows"),
+        F.coalesce(F.sum("null_order_ids"), F.lit(0)).alias("null_order_ids"),
+        F.coalesce(F.sum("non_positive_sales"), F.lit(0)).alias("non_positive_sales"),
+        F.sum("units_sold").alias("detail_units"), F.collect_set("country").alias("countries"),
+        (F.count_if(F.col("country").isNull()) > 0).alias("null_country"))
+    totals = summary.agg(F.count(F.lit(1)).alias("summary_rows"),
+                         F.sum("units_sold").alias("summary_units"))
+    return detail.crossJoin(totals)  # one row each
+
+
 def run_checks(detail: DataFrame, summary: DataFrame, checks: CheckSet = CheckSet()) -> DataFrame:
     """Evaluate every check and return one result row each, in a fixed order."""
-    m = mart_measures(detail, summary, checks.expected_countries is not None)
+    return judge(mart_measures(detail, summary, checks.expected_countries is not None), checks)
+
+
+def judge(measures: DataFrame, checks: CheckSet = CheckSet()) -> DataFrame:
+    """One result row for each check, in a fixed order, from the measures of a mart."""
     c = F.col
     rows = [
         _check(DETAIL_HAS_ROWS, c("detail_rows") > 0, count_text("detail_rows")),
@@ -140,7 +160,7 @@ def run_checks(detail: DataFrame, summary: DataFrame, checks: CheckSet = CheckSe
     if checks.expected_rows is not None:
         rows.append(_check(ONLY_COMPLETED_LOADED, c("detail_rows") == checks.expected_rows,
                            count_text("detail_rows")))
-    return m.select(F.inline(F.array(*rows)))
+    return measures.select(F.inline(F.array(*rows)))
 
 
 def failure_count(results: DataFrame) -> int:

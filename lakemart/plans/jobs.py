@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from lakemart.operators import analysis, cleaning, landings, mart, profiles, quality, report
 from lakemart.plans import stages
+from lakemart.plans.incremental import apply_landing
 from lakemart.plans.session import literal_rows, scratch_root
 from lakemart.plans.stages import (
     DETAIL_TABLE,
@@ -35,7 +36,6 @@ from lakemart.plans.stages import (
     Rules,
     Stage,
     Warehouse,
-    apply_landing,
     build_mart,
     promote,
     release,

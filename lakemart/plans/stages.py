@@ -17,14 +17,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.operators.landings import current_lines, without_line_key
 from lakemart.operators.mart import COMPLETED, by_sales, sales_detail, sales_summary
 from lakemart.operators.quality import (
     CheckSet,
     QualityGateError,
     enforce,
     failure_count,
+    judge,
     run_checks,
+    saved_measures,
 )
 from lakemart.operators.report import report_page
 from lakemart.plans.tables import TableStore
@@ -35,7 +36,6 @@ from lakemart.sources.load import (
     SourceTypeError,
     read_sources,
     strict_sources,
-    type_orders,
     type_sources,
 )
 
@@ -43,8 +43,8 @@ DETAIL_TABLE = "retail_sales_detail"
 SUMMARY_TABLE = "retail_sales_summary"
 RESULTS_TABLE = "retail_validation_results"
 HISTORY_TABLE = "retail_validation_history"
-LINES_TABLE = "retail_order_lines"
-LINE_QUARANTINE_TABLE = "retail_order_lines_quarantine"
+# What each part of a detail saved in parts adds to its summary and checks.
+MEASURES_TABLE = "retail_sales_measures"
 
 
 @dataclass(frozen=True)
@@ -97,27 +97,6 @@ def build_mart(sources: Sources, store: TableStore, rules: Rules = SHIPPED) -> D
     return by_sales(summary)
 
 
-def apply_landing(store: TableStore, name: str, rows: DataFrame, customers: DataFrame,
-                  products: DataFrame, rules: Rules = SHIPPED) -> DataFrame:
-    """Apply a landing of numbered order lines to a saved mart; return its summary.
-
-    The store keeps the current version of every line. The landing's newer versions
-    replace them and the mart is rebuilt from the result, so a line counts once
-    however often it lands. Rows without a line key go to a quarantine table, under
-    the landing's name. Each step gives the same tables when it is repeated, so a
-    landing can be applied again, also after a run that stopped part way.
-    """
-    lost = without_line_key(rows).withColumn("landing", F.lit(name))
-    if store.exists(LINE_QUARANTINE_TABLE):
-        others = store.read(LINE_QUARANTINE_TABLE).filter(F.col("landing") != name)
-        lost = others.unionByName(lost)
-    store.write(lost, LINE_QUARANTINE_TABLE)
-    if store.exists(LINES_TABLE):
-        rows = store.read(LINES_TABLE).unionByName(rows)
-    lines = store.write(current_lines(rows), LINES_TABLE)
-    return build_mart(Sources(customers, products, type_orders(lines)), store, rules)
-
-
 def validate_mart(store: TableStore, rules: Rules = SHIPPED, gate: bool = True) -> DataFrame:
     """Run the checks on the saved tables, save the results, then apply the gate.
 
@@ -125,8 +104,15 @@ def validate_mart(store: TableStore, rules: Rules = SHIPPED, gate: bool = True)
     inspection; the mart tables are never touched. They are also appended to the
     stage's history (see :func:`validation_history`). With ``gate`` a failure
     raises :class:`QualityGateError` carrying the number of failed checks.
+
+    Where the detail is kept in parts that are all measured, the checks read the
+    saved measures instead of the detail.
     """
-    results = run_checks(store.read(DETAIL_TABLE), store.read(SUMMARY_TABLE), rules.checks())
+    made_from, summary = store.made_from(DETAIL_TABLE), store.read(SUMMARY_TABLE)
+    if made_from and made_from == store.made_from(MEASURES_TABLE):
+        results = judge(saved_measures(store.read(MEASURES_TABLE), summary), rules.checks())
+    else:
+        results = run_checks(store.read(DETAIL_TABLE), summary, rules.checks())
     saved = store.write(results, RESULTS_TABLE, replace_schema=True)
     run = F.lit(dt.datetime.now(dt.timezone.utc)).alias("run_at")
     saved.select(run, "*").write.mode("append").parquet(f"{store.root}/{HISTORY_TABLE}")
