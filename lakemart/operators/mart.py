@@ -176,6 +176,38 @@ def summary_of_parts(parts: DataFrame, with_average: bool = True) -> DataFrame:
     return parts.groupBy(*SUMMARY_KEYS).agg(*measures)
 
 
+def order_totals(sources: Sources, countries: Iterable[str] | None = ("France",),
+                 status: str = COMPLETED) -> DataFrame:
+    """What each order adds to each summary group: units, amount and counted amounts.
+
+    An order's lines of one product are added up before they meet the customer and product
+    records, so what is joined grows with orders and products rather than with lines.
+    """
+    lines = with_status(sources.orders, status).groupBy("order_id", "customer_id", "product_id").agg(
+        F.sum("quantity").alias("units"), F.count("quantity").alias("counted"))
+    customers = in_countries(sources.customers.select("customer_id", "country"), countries)
+    products = sources.products.select("product_id", "category", "unit_price")
+    priced = with_products(with_customers(lines, customers), products)
+    return priced.groupBy("order_id", *SUMMARY_KEYS).agg(
+        F.sum("units").alias("units_sold"),
+        F.sum(line_amount("units", "unit_price")).cast(TOTAL_TYPE).alias("amount"),
+        F.sum(F.when(F.col("unit_price").isNotNull(), F.col("counted")).otherwise(0)).alias("amounts"))
+
+
+def added_totals(totals: DataFrame) -> DataFrame:
+    """Totals of the same order and group, saved at different times, as one row each."""
+    return totals.groupBy("order_id", *SUMMARY_KEYS).agg(
+        F.sum("units_sold").alias("units_sold"), F.sum("amount").cast(TOTAL_TYPE).alias("amount"),
+        F.sum("amounts").alias("amounts"))
+
+
+def total_parts(totals: DataFrame, part: Column) -> DataFrame:
+    """The :func:`summary_parts` of a detail that is kept as order totals."""
+    return totals.groupBy(part.alias("part"), *SUMMARY_KEYS).agg(
+        F.count("order_id").alias("order_count"), F.sum("units_sold").alias("units_sold"),
+        F.sum("amount").cast(TOTAL_TYPE).alias("amount"), F.sum("amounts").alias("amounts"))
+
+
 def by_sales(summary: DataFrame) -> DataFrame:
     """The summary by total_sales, largest first and NULL last, keys breaking ties."""
     return summary.orderBy(F.desc_nulls_last("total_sales"), *SUMMARY_KEYS)

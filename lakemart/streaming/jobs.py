@@ -14,17 +14,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.operators.landings import LANDING_COLUMNS, without_line_key
+from lakemart.plans.incremental import LINE_QUARANTINE_TABLE, LINES_TABLE
 from lakemart.plans.session import scratch_root
-from lakemart.plans.stages import (
-    DETAIL_TABLE,
-    LINE_QUARANTINE_TABLE,
-    LINES_TABLE,
-    SUMMARY_TABLE,
-)
+from lakemart.plans.stages import DETAIL_TABLE, SUMMARY_TABLE
 from lakemart.plans.tables import TableStore
 from lakemart.sources.load import SourceNames, read_export, type_customers, type_products
 from lakemart.streaming.mart import (
-    current_lines_stream,
     append_detail,
     append_rows,
     daily_streams,
@@ -32,9 +27,9 @@ from lakemart.streaming.mart import (
     ingest_streams,
     maintain_table,
     read_landing,
-    summary_stream,
     use_disk_state,
 )
+from lakemart.streaming.upserts import keep_lines, keep_summary
 
 FRANCE = ("France",)
 DAILY_TABLE = "retail_daily_sales"
@@ -56,11 +51,9 @@ def _lookups(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 def streaming_sales_summary(spark: SparkSession, root: str) -> DataFrame:
     """The France summary maintained from landing order lines."""
-    use_disk_state(spark)
     store = _store(spark, "stream-summary")
     customers, products = _lookups(spark, root)
-    detail = detail_stream(read_landing(spark, root), customers, products, FRANCE)
-    maintain_table(summary_stream(detail), store, SUMMARY_TABLE).awaitTermination()
+    keep_summary(read_landing(spark, root), customers, products, store, FRANCE).awaitTermination()
     return store.refresh(SUMMARY_TABLE)
 
 
@@ -104,14 +97,13 @@ def follow_lines(spark: SparkSession, root: str, file_glob: str, store: TableSto
     """
     landed = read_landing(spark, root, file_glob, columns=LANDING_COLUMNS[:-1])
     quarantine = append_rows(without_line_key(landed), store, LINE_QUARANTINE_TABLE)
-    maintain_table(current_lines_stream(landed), store, LINES_TABLE).awaitTermination()
+    keep_lines(landed, store).awaitTermination()
     quarantine.awaitTermination()
-    return store.refresh(LINES_TABLE)
+    return store.refresh(LINES_TABLE).drop("landed")
 
 
 def streaming_current_lines(spark: SparkSession, root: str) -> DataFrame:
     """One current row per numbered order line, kept over a stop between two landings."""
-    use_disk_state(spark)
     store = _store(spark, "stream-lines")
     # A stream's path must be a pattern to take single files as well as folders.
     follow_lines(spark, root, "order_landing_[1].parquet", store)

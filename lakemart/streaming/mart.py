@@ -7,10 +7,8 @@ the last committed batch without losing or repeating rows:
 
 * detail rows go to a Parquet file sink, whose commit log makes each
   batch's files visible exactly once;
-* the summary is a streaming aggregation whose distinct order count comes
-  from ``dropDuplicates`` on (country, category, order_id), so an order is
-  counted once even when its lines land in different batches; the state
-  store keeps the seen keys and the running sums, spread over tasks by key;
+* the summary and the current order lines are kept by merging each batch into
+  saved parts (see :mod:`lakemart.streaming.upserts`);
 * daily figures close each day to lines landed within 72 hours; later lines
   go to a side table instead of changing a closed day;
 * ingestion appends typed lines and quarantines lines whose present values
@@ -25,10 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakemart.functions.money import mean_to_cents, round_money
 from lakemart.functions.parsing import as_date, as_quantity
-from lakemart.operators.landings import LINE_KEY, VERSION_COLUMNS, latest_version, with_line_key
-from lakemart.operators.mart import SUMMARY_KEYS, sales_detail
+from lakemart.operators.mart import sales_detail
 from lakemart.operators.profiles import LATE_AFTER_HOURS
 from lakemart.plans.tables import TableStore
 from lakemart.sources.load import Sources, type_orders
@@ -46,9 +42,8 @@ RAW_ORDER_COLUMNS = ("order_id", "order_date", "customer_id", "product_id", "qua
 def use_disk_state(spark: SparkSession) -> str:
     """Keep streaming state in RocksDB unless the session chose a provider.
 
-    The summary's exact order count keeps one state key per (group, order),
-    so its state grows with the orders, not the groups. The default provider
-    holds every key in executor heap; RocksDB keeps them on local disk with a
+    The default provider holds every key of a streaming aggregation in
+    executor heap; RocksDB keeps them on local disk with a
     bounded memory footprint and commits changelogs to the checkpoint folder.
     A provider other than the default is left as it is. Returns the provider
     in use. It must be set before a query's first run, since the checkpoint
@@ -92,7 +87,7 @@ def detail_stream(raw_orders: DataFrame, customers: DataFrame, products: DataFra
                         countries, carry=carry)
 
 
-def _trigger(writer, available_now: bool, processing_time: str | None):
+def triggered(writer, available_now: bool, processing_time: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
     if processing_time:
@@ -106,36 +101,7 @@ def append_detail(detail: DataFrame, store: TableStore, name: str,
     """Append detail rows to an append-only table through the file sink."""
     writer = (detail.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", store.state_path(f"{name}-append")))
-    return _trigger(writer, available_now, processing_time).start(store.stream_path(name))
-
-
-def summary_stream(detail: DataFrame, with_average: bool = True) -> DataFrame:
-    """Running country-by-category summary of a detail stream.
-
-    Lines contribute their sums; the first line of each (group, order) also
-    contributes one order. Both meet in a single streaming aggregation, so the
-    result always equals the batch summary of every line landed so far.
-    """
-    keys = list(SUMMARY_KEYS)
-    lines = detail.select(*keys, "quantity", "sales_amount", F.lit(0).alias("new_order"))
-    first_lines = (
-        detail.filter(F.col("order_id").isNotNull())
-        .dropDuplicates([*keys, "order_id"])
-        .select(*keys, F.lit(None).cast("int").alias("quantity"),
-                F.lit(None).cast(detail.schema["sales_amount"].dataType).alias("sales_amount"),
-                F.lit(1).alias("new_order"))
-    )
-    totals = lines.unionByName(first_lines).groupBy(*keys).agg(
-        F.sum("new_order").cast("bigint").alias("order_count"),
-        F.sum("quantity").alias("units_sold"),
-        F.sum("sales_amount").alias("_amount"),
-        F.count("sales_amount").alias("_amounts"),
-    )
-    measures = [F.col("order_count"), F.col("units_sold"),
-                round_money(F.col("_amount")).cast("decimal(34,2)").alias("total_sales")]
-    if with_average:
-        measures.append(mean_to_cents("_amount", "_amounts").alias("avg_order_value"))
-    return totals.select(*keys, *measures)
+    return triggered(writer, available_now, processing_time).start(store.stream_path(name))
 
 
 def keep_table(store: TableStore, name: str) -> Callable[[DataFrame, int], None]:
@@ -157,17 +123,7 @@ def maintain_table(result: DataFrame, store: TableStore, name: str,
     writer = (result.writeStream.outputMode("complete")
               .option("checkpointLocation", store.state_path(f"{name}-complete"))
               .foreachBatch(keep_table(store, name)))
-    return _trigger(writer, available_now, processing_time).start()
-
-
-def current_lines_stream(landed: DataFrame) -> DataFrame:
-    """One typed row per numbered order line of a stream: its current version and how
-    many rows landed for it. Rows may arrive in any order."""
-    lines = with_line_key(landed).groupBy(*LINE_KEY).agg(
-        latest_version().alias("_v"), F.count(F.lit(1)).alias("landed_rows"))
-    typed = type_orders(lines.select(*LINE_KEY, "landed_rows", "_v.*"),
-                        carry=("line_number", "landed_rows", "ingested_at"))
-    return typed.select(*LINE_KEY, *VERSION_COLUMNS, "landed_rows", "ingested_at")
+    return triggered(writer, available_now, processing_time).start()
 
 
 def late_flag(hours: int = LATE_AFTER_HOURS):

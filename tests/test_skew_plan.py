@@ -12,7 +12,7 @@ import contextlib
 
 from pyspark.sql import functions as F
 
-from lakemart.operators.mart import sales_detail
+from lakemart.operators.mart import order_totals, sales_detail
 from lakemart.sources.load import RawSources, type_sources
 
 LINES = 200_000
@@ -79,3 +79,14 @@ def test_hot_customer_join_is_split(spark):
     assert customer_join and all("skew=true" in line for line in customer_join[:1]), plan
     assert sum(per_customer.values()) == LINES
     assert per_customer[HOT] == (LINES + 2) // 3
+
+
+def test_hot_customer_join_of_order_totals_is_split(spark):
+    """Streams add up each batch this way."""
+    with settings(spark, SKEW_SETTINGS):
+        totals = order_totals(type_sources(_raw(spark)))
+        assert len(totals.collect()) == LINES
+        plan = totals._jdf.queryExecution().executedPlan().toString()
+    customer_join = [line for line in plan.splitlines()
+                     if "SortMergeJoin" in line and "[customer_id" in line]
+    assert customer_join and "skew=true" in customer_join[0], plan

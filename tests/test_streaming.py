@@ -21,8 +21,8 @@ from lakemart.streaming.mart import (
     late_flag,
     maintain_table,
     read_landing,
-    summary_stream,
 )
+from lakemart.streaming.upserts import keep_summary
 from tests.compare import assert_same_rows
 
 PARTS = 4
@@ -64,7 +64,7 @@ def run_all(spark, folder, store):
     customers, products = lookups(spark, folder)
     raw = read_landing(spark, folder, "retail_orders-*.parquet", max_files_per_trigger=1)
     detail = detail_stream(raw, customers, products, ("France",))
-    maintain_table(summary_stream(detail), store, SUMMARY_TABLE).awaitTermination()
+    keep_summary(raw, customers, products, store, ("France",)).awaitTermination()
     append_detail(detail, store, DETAIL_TABLE).awaitTermination()
     timed = detail_stream(raw, customers, products, ("France",), carry=("ingested_at",))
     daily, late = daily_streams(timed)
