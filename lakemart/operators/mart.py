@@ -10,7 +10,7 @@ partitions of hot keys (a wholesale customer holds a tenth of all lines).
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,6 +105,27 @@ def sales_detail(sources: Sources, countries: Iterable[str] | None = ("France",)
     ), carry)
 
 
+def detail_by_scope(sources: Sources, scopes: Sequence[Iterable[str] | None],
+                    status: str = COMPLETED) -> DataFrame:
+    """The detail of several country scopes at once, each row with the scopes it is in.
+
+    Column ``scopes`` is a bit mask: bit ``i`` is set if scope ``i`` admits the row's
+    country (see :func:`in_scope`). So any number of scopes (63 at most) costs one build.
+    """
+    listed = [None if x is None else list(x) for x in scopes]
+    widest = None if None in listed else sorted({c for x in listed for c in x})
+    mask = F.lit(0).cast("bigint")
+    for bit, countries in enumerate(listed):
+        admitted = F.lit(True) if countries is None else F.col("country").isin(countries)
+        mask = mask.bitwiseOR(F.when(admitted, F.lit(1 << bit)).otherwise(0).cast("bigint"))
+    return sales_detail(sources, widest, status).withColumn("scopes", mask)
+
+
+def in_scope(scope: int) -> Column:
+    """Whether a row of :func:`detail_by_scope` belongs to the detail of a scope."""
+    return F.col("scopes").bitwiseAND(F.lit(1 << scope).cast("bigint")) != 0
+
+
 def expected_detail_rows(sources: Sources, countries: Iterable[str] | None = ("France",),
                          status: str = COMPLETED) -> DataFrame:
     """The number of detail rows a build must produce, counted without building it.

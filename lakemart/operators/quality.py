@@ -15,7 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.functions.money import round_money
 from lakemart.functions.text import count_text, pair_text, set_text
+from lakemart.operators.mart import SUMMARY_KEYS, in_scope
 
 RESULT_COLUMNS = ("check_name", "passed", "observed_value")
 
@@ -176,53 +178,38 @@ def enforce(results: DataFrame) -> DataFrame:
     return results
 
 
-def compare_values(before: DataFrame, after: DataFrame, column: str) -> DataFrame:
-    """Row counts per distinct value before and after a rule change.
+def value_changes(detail: DataFrame, column: str, before: int = 0, after: int = 1) -> DataFrame:
+    """Row counts per distinct value under two scopes of :func:`detail_by_scope`.
 
-    One row per value in either table, NULL being one value. ``change`` is
+    One row per value in either scope, NULL being one value. ``change`` is
     'removed' when no rows remain, 'added' when there were none, else 'kept'.
-    Both sides are aggregated before the join, so only distinct values move.
     """
-    b = before.groupBy(column).agg(F.count(F.lit(1)).alias("rows_before")).withColumnRenamed(column, "_b")
-    a = after.groupBy(column).agg(F.count(F.lit(1)).alias("rows_after")).withColumnRenamed(column, "_a")
-    joined = b.join(a, F.col("_b").eqNullSafe(F.col("_a")), "full_outer")
-    rows_before = F.coalesce(F.col("rows_before"), F.lit(0).cast("bigint"))
-    rows_after = F.coalesce(F.col("rows_after"), F.lit(0).cast("bigint"))
-    return joined.select(
-        F.when(F.col("rows_before").isNotNull(), F.col("_b")).otherwise(F.col("_a")).alias(column),
-        rows_before.alias("rows_before"),
-        rows_after.alias("rows_after"),
-        F.when(rows_after == 0, "removed").when(rows_before == 0, "added")
-        .otherwise("kept").alias("change"),
-    )
+    counts = detail.groupBy(column).agg(F.count_if(in_scope(before)).alias("rows_before"),
+                                        F.count_if(in_scope(after)).alias("rows_after"))
+    had, has = F.col("rows_before") > 0, F.col("rows_after") > 0
+    return counts.filter(had | has).withColumn(
+        "change", F.when(~has, "removed").when(~had, "added").otherwise("kept"))
 
 
-def compare_summaries(old: DataFrame, new: DataFrame,
-                      keys: tuple[str, ...] = ("country", "category")) -> DataFrame:
-    """Each group of two summaries side by side, with what happened to it.
+def summary_changes(detail: DataFrame, before: int = 0, after: int = 1) -> DataFrame:
+    """Each summary group under two scopes of :func:`detail_by_scope`, and what happened to it.
 
-    Groups match with NULL equal to NULL. ``status`` is 'removed' (only in
-    old), 'added' (only in new), 'changed' (total or order count differs) or
-    'same'. Absent order counts are 0; absent totals are NULL.
+    ``status`` is 'removed' (only before), 'added' (only after), 'changed' (total or
+    order count differs) or 'same'. Absent order counts are 0; absent totals are NULL.
+    Orders are grouped first, so a large group is spread over many tasks.
     """
-    o = old.select(*(F.col(k).alias(f"o_{k}") for k in keys), F.lit(True).alias("in_old"),
-                   F.col("total_sales").alias("old_total"), F.col("order_count").alias("o_orders"))
-    n = new.select(*(F.col(k).alias(f"n_{k}") for k in keys), F.lit(True).alias("in_new"),
-                   F.col("total_sales").alias("new_total"), F.col("order_count").alias("n_orders"))
-    cond = None
-    for k in keys:
-        term = F.col(f"o_{k}").eqNullSafe(F.col(f"n_{k}"))
-        cond = term if cond is None else cond & term
-    j = o.join(n, cond, "full_outer")
-    in_old = F.coalesce(F.col("in_old"), F.lit(False))
-    in_new = F.coalesce(F.col("in_new"), F.lit(False))
-    old_orders = F.coalesce(F.col("o_orders"), F.lit(0).cast("bigint"))
-    new_orders = F.coalesce(F.col("n_orders"), F.lit(0).cast("bigint"))
-    differs = ~F.col("old_total").eqNullSafe(F.col("new_total")) | (old_orders != new_orders)
-    return j.select(
-        *(F.when(in_old, F.col(f"o_{k}")).otherwise(F.col(f"n_{k}")).alias(k) for k in keys),
-        F.col("old_total"), F.col("new_total"),
-        old_orders.alias("old_orders"), new_orders.alias("new_orders"),
-        F.when(~in_new, "removed").when(~in_old, "added").when(differs, "changed")
-        .otherwise("same").alias("status"),
-    )
+    sides = (("old", before), ("new", after))
+    orders = detail.groupBy(*SUMMARY_KEYS, "order_id").agg(*(x for side, scope in sides for x in (
+        F.count_if(in_scope(scope)).alias(f"{side}_rows"),
+        F.sum(F.when(in_scope(scope), F.col("sales_amount"))).alias(f"{side}_sales"))))
+    groups = orders.groupBy(*SUMMARY_KEYS).agg(*(x for side, _ in sides for x in (
+        F.sum(f"{side}_rows").alias(f"{side}_rows"),
+        round_money(F.sum(f"{side}_sales")).cast("decimal(34,2)").alias(f"{side}_total"),
+        F.count_if(F.col("order_id").isNotNull() & (F.col(f"{side}_rows") > 0)).alias(f"{side}_orders"))))
+    had, has = F.col("old_rows") > 0, F.col("new_rows") > 0
+    differs = (~F.col("old_total").eqNullSafe(F.col("new_total"))
+               | (F.col("old_orders") != F.col("new_orders")))
+    return groups.filter(had | has).select(
+        *SUMMARY_KEYS, "old_total", "new_total", "old_orders", "new_orders",
+        F.when(~has, "removed").when(~had, "added").when(differs, "changed").otherwise("same")
+        .alias("status"))

@@ -10,14 +10,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.sources.load import CSV_NULL_TEXT
 from lakemart.functions.text import dollars, general_date, plain_integer
 
-PAGE_COLUMNS = ("visual", "member", "total_sales")
-
 # Columns the model sums by default, per mart table.
 SUMMARY_ADDITIVE = ("order_count", "units_sold", "total_sales")
 DETAIL_ADDITIVE = ("quantity", "unit_price", "sales_amount")
@@ -68,32 +66,32 @@ def sliced(summary: DataFrame, selections: Mapping[str, Iterable[str]]) -> DataF
     return out
 
 
-def _page_rows(visual: str, member_df: DataFrame, member: str | None) -> DataFrame:
-    member_col = F.col(member).cast("string") if member else F.lit(None).cast("string")
-    return member_df.select(F.lit(visual).alias("visual"), member_col.alias("member"),
-                            F.col("total_sales").cast("decimal(38,2)").alias("total_sales"))
-
-
 def report_page(summary: DataFrame, picked: Mapping[str, Iterable[str]] | None = None) -> DataFrame:
     """The card, the by-country chart and the by-category chart as one table.
 
     ``picked`` is a selection made in one chart, e.g. ``{"country": ["France"]}``.
     It filters the other visuals and leaves the chart it was made in unfiltered.
+
+    Each summary row is dealt to the visuals that show it, so one scan and one
+    aggregation answer the whole page. The card always has its row.
     """
-    picked = dict(picked or {})
-    charts = {"country": "country", "category": "category"}
-
-    def cross(excluding: str | None) -> DataFrame:
-        return sliced(summary, {k: v for k, v in picked.items() if k != excluding})
-
-    parts = [_page_rows("card", total_sales_card(cross(None)), None)]
-    for visual, dim in charts.items():
-        grouped = cross(dim).groupBy(dim).agg(F.sum("total_sales").alias("total_sales"))
-        parts.append(_page_rows(visual, grouped, dim))
-    page = parts[0]
-    for p in parts[1:]:
-        page = page.unionByName(p)
-    return page
+    def entry(visual: str, member: Column) -> Column:
+        shown = F.lit(True)
+        for column, values in (picked or {}).items():
+            if column != visual:
+                shown = shown & F.col(column).isin(list(values))
+        return F.struct(F.lit(visual).alias("visual"), member.cast("string").alias("member"),
+                        F.coalesce(shown, F.lit(False)).alias("shown"))
+
+    entries = F.array(entry("card", F.lit(None)), entry("country", F.col("country")),
+                      entry("category", F.col("category")))
+    sales = F.col("total_sales").cast("decimal(38,2)")
+    rows = summary.select(F.inline(entries), sales.alias("total_sales")).filter("shown")
+    card = summary.sparkSession.range(1).select(
+        F.lit("card").alias("visual"), F.lit(None).cast("string").alias("member"),
+        F.lit(None).cast("decimal(38,2)").alias("total_sales"))
+    return rows.drop("shown").unionByName(card).groupBy("visual", "member").agg(
+        F.sum("total_sales").cast("decimal(38,2)").alias("total_sales"))
 
 
 def summarize(table: DataFrame, by: Iterable[str], additive: Iterable[str]) -> DataFrame:

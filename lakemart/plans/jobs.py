@@ -301,20 +301,19 @@ def non_positive_sales_rows(spark: SparkSession, root: str) -> DataFrame:
     return quality.non_positive_rows(_france_detail(spark, root), "sales_amount")
 
 
+def _scope_change(spark: SparkSession, root: str) -> DataFrame:
+    """The detail of the scope before (all countries) and after (France and Spain)."""
+    return mart.detail_by_scope(_sources(spark, root), (None, FRANCE_SPAIN))
+
+
 def scope_change_audit(spark: SparkSession, root: str) -> DataFrame:
     """Country values that left or stayed when the scope went from all to France and Spain."""
-    s = _sources(spark, root)
-    before = mart.sales_detail(s, countries=None)
-    after = mart.sales_detail(s, FRANCE_SPAIN)
-    return quality.compare_values(before, after, "country")
+    return quality.value_changes(_scope_change(spark, root), "country")
 
 
 def summary_change_audit(spark: SparkSession, root: str) -> DataFrame:
     """Each summary group before and after the scope change."""
-    s = _sources(spark, root)
-    old = mart.sales_summary(mart.sales_detail(s, countries=None), with_average=False)
-    new = mart.sales_summary(mart.sales_detail(s, FRANCE_SPAIN), with_average=False)
-    return quality.compare_summaries(old, new)
+    return quality.summary_changes(_scope_change(spark, root))
 
 
 def source_to_mart_reconciliation(spark: SparkSession, root: str) -> DataFrame:
