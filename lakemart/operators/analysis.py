@@ -39,6 +39,8 @@ MERGE_SLOTS = 64
 # KLL quantile sketch size. Rank error at 99% confidence is about 0.3% of n
 # for k = 1000; fewer than k values are kept whole and answered exactly.
 QUANTILE_K = 1000
+# Products of one order that a task pairs with as many others.
+TILE_PRODUCTS = 1000
 
 
 def _sums(quantity: str = "quantity", amount: str = "sales_amount") -> list:
@@ -128,16 +130,35 @@ def order_products(sources: Sources) -> DataFrame:
         "order_id", "product_id").distinct()
 
 
+def product_pairs(baskets: DataFrame) -> DataFrame:
+    """Every pair of products of every order, the lesser id first.
+
+    The products of a large order are dealt into tiles, and each pair of tiles is joined on
+    its own. So no task gets more than about TILE_PRODUCTS squared pairs of an order, and
+    the pairs of one huge order are spread over the cluster.
+    """
+    large = baskets.groupBy("order_id").agg(F.count(F.lit(1)).alias("n")).filter(
+        F.col("n") > TILE_PRODUCTS)
+    tiles = F.coalesce(F.ceil(F.col("n") / TILE_PRODUCTS), F.lit(1)).cast("int")
+    dealt = baskets.join(large, "order_id", "left").select("order_id", "product_id", tiles.alias("tiles"))
+    own = F.pmod(F.xxhash64("product_id"), F.col("tiles")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    a = dealt.select("order_id", F.col("product_id").alias("product_a"), own.alias("tile_a"),
+                     every.alias("tile_b"))
+    b = dealt.select("order_id", F.col("product_id").alias("product_b"), own.alias("tile_b"),
+                     every.alias("tile_a"))
+    return a.join(b, ["order_id", "tile_a", "tile_b"]).filter(
+        F.col("product_a") < F.col("product_b")).select("product_a", "product_b")
+
+
 def bought_together(baskets: DataFrame) -> DataFrame:
     """Pairs of products that share an order, and their lift over chance.
 
     ``baskets`` has distinct (order_id, product_id) rows and is read several times, so
     it should be a saved table. Every pair counts, however rare.
     """
-    a = baskets.select("order_id", F.col("product_id").alias("product_a"))
-    b = baskets.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = a.join(b, "order_id").filter(F.col("product_a") < F.col("product_b")).groupBy(
-        "product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    pairs = product_pairs(baskets).groupBy("product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("orders_together"))
     orders = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
     for side in ("a", "b"):
         pairs = pairs.join(orders.select(F.col("product_id").alias(f"product_{side}"),
