@@ -27,6 +27,10 @@ AROUND_LABELS = set(
     "complementary contentinfo cookie cookies disqus footer form login menu menubar nav navbar "
     "navigation newsletter notice notices popup promo promoted related search share sharing sidebar "
     "social sponsor sponsored subscribe toolbar widget".split())
+# Of these, words that also name parts of articles when joined to others ("related-work").
+DOUBTFUL_LABELS = set(
+    "complementary form notice notices related search share sharing social widget".split())
+TEXT_ELEMENTS = set("p h1 h2 h3 h4 h5 h6 li dt dd td th blockquote pre figcaption".split())
 # How many times denser than the rest of the page a labelled element has to be to hold the article.
 CLEARLY = 2
 # A start tag that ends an open element, and the elements that keep it open.
@@ -43,10 +47,12 @@ BARRIERS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td
 class Node:
     """An element: its children and texts in order, and counts over its subtree."""
 
-    __slots__ = ("tag", "parent", "content", "chars", "tags", "link_chars", "density", "children_density", "around")
+    __slots__ = ("tag", "parent", "content", "chars", "tags", "link_chars", "density", "children_density",
+                 "around", "doubtful")
 
-    def __init__(self, tag: str, parent: Node | None, around: bool = False) -> None:
-        self.tag, self.parent, self.content, self.around = tag, parent, [], around
+    def __init__(self, tag: str, parent: Node | None, around: bool = False, doubtful: bool = False) -> None:
+        self.tag, self.parent, self.content = tag, parent, []
+        self.around, self.doubtful = around, doubtful
         self.clear()
 
     def clear(self) -> None:
@@ -54,14 +60,19 @@ class Node:
         self.density = self.children_density = 0.0
 
 
-def _may_be_around(tag: str, attributes: str) -> bool:
-    """Whether an element is a form or labelled as something other than the article."""
+def _may_be_around(tag: str, attributes: str) -> tuple[bool, bool]:
+    """Whether an element is a form or labelled as something other than the article, and
+    whether that is in doubt, as its label only contains such a word."""
     if tag == "form":
-        return True
+        return True, False
     if tag in ("html", "body", "article", "main") or "=" not in attributes:
-        return False
+        return False, False
     labels = " ".join("".join(x) for x in LABELS.findall(attributes)).lower()
-    return not AROUND_LABELS.isdisjoint(re.split(r"[^a-z]+", labels))
+    if not AROUND_LABELS.isdisjoint(labels.split()):
+        return True, False
+    words = AROUND_LABELS.intersection(re.split(r"[^a-z]+", labels))
+    doubtful = bool(words) and words <= DOUBTFUL_LABELS
+    return bool(words) and not (doubtful and tag in TEXT_ELEMENTS), doubtful
 
 
 def parse(html: str) -> list[Node]:
@@ -119,7 +130,7 @@ def parse(html: str) -> list[Node]:
         if tag in AROUND or tag == "header" and not open_tags & {"article", "main"}:
             skipped.append(tag)
             continue
-        child = Node(tag, node, tag not in VOID and _may_be_around(tag, attributes))
+        child = Node(tag, node, *(_may_be_around(tag, attributes) if tag not in VOID else ()))
         node.content.append(child)
         nodes.append(child)
         if tag not in VOID and not attributes.endswith("/"):
@@ -151,6 +162,13 @@ def _without_surroundings(nodes: list[Node]) -> list[Node]:
     if not any(x.around for x in nodes):
         return nodes
     _measure(nodes)
+    for x in nodes:
+        # Running text speaks for the article, links and scraps for its surroundings.
+        if x.doubtful and CLEARLY * x.density >= nodes[0].density and CLEARLY * x.link_chars < x.chars:
+            x.around = False
+    for x in nodes:
+        x.clear()
+    _measure(nodes)
     region: dict[Node, Node] = {}
     densest: dict[Node, float] = {}
     for x in nodes:
@@ -177,7 +195,8 @@ def _article(nodes: list[Node]) -> Node:
 
     The node whose children have the greatest sum of densities lies in the article.
     The path from the body down to it gives the threshold: the article begins at the
-    highest node on that path that is denser than the body as a whole.
+    highest node on that path that is denser than the body as a whole. Its siblings of
+    like density are further parts of the same article.
     """
     body = next((x for x in nodes if x.tag == "body"), nodes[0])
     best = max(nodes, key=lambda x: x.children_density)
@@ -185,7 +204,13 @@ def _article(nodes: list[Node]) -> Node:
     while path[-1].parent and path[-1] is not body:
         path.append(path[-1].parent)
     inside = [x for x in reversed(path) if x is not path[-1] and x.density > path[-1].density]
-    return inside[0] if inside and inside[0].tag not in INLINE | {"p"} else path[-1]
+    if not inside or inside[0].tag in INLINE | {"p"}:
+        return path[-1]
+    top = inside[0]
+    article = Node("div", None)
+    article.content = [x for x in top.parent.content if x is top or isinstance(x, Node) and (
+        x.tag not in INLINE and CLEARLY * x.density >= top.density and CLEARLY * x.link_chars < x.chars)]
+    return article
 
 
 def main_text(html: str | None) -> str:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from html import unescape
+
 from lakemart.llm.main_text import extract_main_text, main_text
 from tests.llm.rows import sentence
 
@@ -31,6 +34,30 @@ def test_labels_and_forms_around_the_whole_page_do_not_hide_the_article():
         assert main_text(f"<body>{start}{inner}{end}<p>small print</p></body>") == f"{A}\n{C}"
 
 
+def test_an_article_in_several_parts_is_whole():
+    parts = f"<div><p>{A}</p><p>{C}</p></div><div><p>{sentence(5, 70)}</p><p>{sentence(6, 50)}</p></div>"
+    page = f"<body>{MENU}{parts}<div>small print</div><div><a href=/x>{A}</a></div></body>"
+    assert main_text(page) == f"{A}\n{C}\n{sentence(5, 70)}\n{sentence(6, 50)}"
+
+
+def test_labels_inside_the_article_do_not_remove_its_text():
+    page = f"""<body>{MENU}<article><p>{A}</p><section id="related-work"><h2>Related</h2><p>{C}</p></section>
+    <p class="form-factor">{B}</p><div class="related-posts"><ul><li><a href=/1>{B}</a><li><a href=/2>{B}</a>
+    </ul></div><div class="share-buttons">Send</div><div class="comment-thread"><p>{C}</p></div></article></body>"""
+    assert main_text(page) == f"{A}\nRelated\n{C}\n{B}"
+
+
+def test_articles_of_the_whole_table_match_a_plain_walk(spark, sf001):
+    """The pages hold one article element each; all of its text is its main text."""
+    pages = spark.read.parquet(f"{sf001}/pages.parquet")
+    found = {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()}
+    for row in pages.collect():
+        inner = re.search(r"<article>(.*)</article>", row["html"], re.S)[1]
+        inner = re.sub(r"<(script|style|aside|form|nav|footer)\b.*?</\1>", "\n", inner, flags=re.S)
+        want = unescape(re.sub(r"<[^>]*>", " ", inner)).split()
+        assert found[row["page_id"]].split() == want
+
+
 def test_broken_and_empty_pages():
     assert main_text(None) == main_text("") == main_text("<p></p>") == main_text("<script>x") == ""
     assert main_text("just text &lt;b&gt;") == "just text <b>"
