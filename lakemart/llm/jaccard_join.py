@@ -16,10 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.llm.components import connected_components
+from lakemart.llm.cells import members_of_cells, teams_of_cells
 from lakemart.llm.storage import saved
 from lakemart.llm.texts import ship_code, with_measures, without
 from lakemart.llm.vector_codes import hilbert_places
@@ -27,11 +27,6 @@ from lakemart.llm.words import mixed, shingles, sliced_words
 
 GROUPS = 256
 LEAF_SETS = 64
-# Sets of a cell that all others meet first, and the size from which a cell needs that.
-LEADERS = 8
-CROWD = 32
-# Pairs left in the cells, per set in them, that are cheap enough to go through the trees.
-PAIRS_A_MEMBER = 500
 # N-grams are counted in this many buckets; those in crowded buckets count as common.
 _BUCKET_BITS = 16
 _HIGH_BITS = 36
@@ -195,66 +190,14 @@ def _tree_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return met.select(*names).mapInArrow(_near_points(percent), "a long, b long")
 
 
-def _leaders(members: DataFrame, turn: int) -> DataFrame:
-    """The sets of each crowded cell that are in the most cells, so closest to its others."""
-    crowded = members.groupBy("cell").agg(F.count("*").alias("n")).where(F.col("n") >= CROWD)
-    nearest = Window.partitionBy("cell").orderBy(F.desc("cells"), F.xxhash64("class", F.lit(turn)))
-    return members.join(crowded.select("cell"), "cell").withColumn(
-        "place", F.row_number().over(nearest)).where(F.col("place") <= LEADERS).select(
-        "cell", F.col("class").alias("leader"), F.col("team").alias("leader_team"))
-
-
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("class").alias(side),
                                        F.col("shingles").alias(f"{side}_set")), side)
     both = F.size(F.array_intersect("a_set", "b_set"))
     either = F.size("a_set") + F.size("b_set") - both
-    return pairs.where(100 * both >= percent * either).select("a", "b").distinct()
-
-
-def _mixed_cells(members: DataFrame) -> tuple[DataFrame, int, int]:
-    """Members of cells that hold several teams, their number, and the pairs between teams."""
-    teams = members.groupBy("cell", "team").agg(F.count("*").cast("double").alias("n"))
-    cells = saved(teams.groupBy("cell").agg(
-        F.sum("n").alias("n"), (F.sum("n") ** 2 - F.sum(F.col("n") ** 2)).alias("across")
-    ).where("across > 0"), "cells")
-    n, across = cells.agg(F.sum("n"), F.sum("across")).first()
-    return members.join(cells.select("cell"), "cell"), int(n or 0), int((across or 0) / 2)
-
-
-def _teams(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
-    """Connected components of similar sets: node, component.
-
-    In crowded cells all sets meet a few leaders first, who then leave the cell. Copies
-    join their leaders' team, and a cell with one team is done. Trees find the pairs that
-    are left, which is all of them where no cell is crowded.
-    """
-    found, turn = None, 0
-    members = members.withColumn("team", F.col("class"))
-    while True:
-        members, n, across = _mixed_cells(members)
-        if not across:
-            return found
-        last = across <= n * (CROWD / 2 if turn == 0 else PAIRS_A_MEMBER)
-        if last:
-            pairs = _tree_pairs(members, sets, percent)
-        else:
-            leaders = saved(_leaders(members, turn), "leaders")
-            pairs = members.join(leaders, "cell").where("team != leader_team").select(
-                F.col("class").alias("a"), F.col("leader").alias("b"))
-        links = _similar(pairs, sets, percent)
-        found = connected_components(links if found is None else links.union(
-            found.select("node", "component")))
-        if last:
-            return found
-        members = saved(members.drop("team").join(
-            leaders.select("cell", F.col("leader").alias("class")), ["cell", "class"], "left_anti"
-        ).join(found.withColumnRenamed("node", "class"), "class", "left").select(
-            "cell", "class", "cells", F.coalesce("component", "class").alias("team")), "members")
-        turn += 1
+    return pairs.where(100 * both >= percent * either).select("a", "b")
 
 
 def jaccard_groups(
@@ -288,16 +231,8 @@ def jaccard_groups(
     classes = saved(features.where("n_shingles > 0").groupBy("class").agg(
         F.min(id).alias("id"), F.min("_row").alias("_row")), "classes")
 
-    # Copies share many cells; of cells with the same members one is enough.
-    cells = features.join(classes.select("_row"), "_row", "left_semi").select(
-        "class", F.explode("cells").alias("cell"))
-    alike = cells.groupBy("cell").agg(
-        F.count("*").alias("n"), F.bit_xor(F.xxhash64("class")).alias("x"),
-        F.bit_xor(F.xxhash64("class", F.lit(1))).alias("y")).where("n > 1")
-    kept = saved(alike.groupBy("n", "x", "y").agg(F.min("cell").alias("cell")).select("cell"), "kept")
-    members = saved(cells.join(kept, "cell"), "members")
-    spread = members.groupBy("class").agg(F.count("*").alias("cells"))
-    members = members.join(spread, "class")
+    members = members_of_cells(features.join(classes.select("_row"), "_row", "left_semi").select(
+        "class", F.explode("cells").alias("cell")))
     met = classes.join(members, "class", "left_semi").select(F.col("id").alias("met"))
     sets = with_measures(
         texts.join(met, F.col("id").eqNullSafe(F.col("met")), "left_semi"), "text", False,
@@ -305,11 +240,10 @@ def jaccard_groups(
     sets = saved(sets.groupBy("class").agg(*(
         F.any_value(c).alias(c) for c in ("size", "counts", "shingles"))), "sets")
 
-    found = _teams(members, sets, percent)
-    named = classes.select("class", "id", F.col("class").alias("component"))
-    if found is not None:
-        named = classes.join(found.withColumnRenamed("node", "class"), "class", "left").select(
-            "class", "id", F.coalesce("component", "class").alias("component"))
+    teams = teams_of_cells(members, lambda pairs: _similar(pairs, sets, percent),
+                           lambda left: _tree_pairs(left, sets, percent))
+    named = classes.join(teams, "class", "left").select(
+        "class", "id", F.coalesce("team", "class").alias("component"))
     least = named.groupBy("component").agg(F.min("id").alias("component_id"))
     named = named.join(least, "component").select("class", "component_id")
     return features.join(named, "class", "left").select(

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.llm.components import connected_components
+from lakemart.llm.cells import CROWD, members_of_cells, teams_of_cells
 from lakemart.llm.storage import saved
 from lakemart.llm.texts import with_measures, without
 from lakemart.llm.words import mixed, shingles, sliced_words
@@ -22,8 +22,6 @@ BANDS = SIGNATURE // BAND_ROWS
 SKETCH_LONGS = SIGNATURE // 16
 SKETCH_SLACK = 4.5
 _NIBBLES = 0x1111111111111111
-# Turns in which a bucket's classes meet one leader, before all groups left there meet.
-LEADER_TURNS = 1
 _FRACTION = np.uint64(48)
 # A shingle visits positions at even spacing, so bands take theirs in random order.
 _BANDED = np.random.default_rng(512).permutation(SIGNATURE)
@@ -123,60 +121,35 @@ def _may_be_similar(percent: int) -> Column:
     return sizes & (sum(map(apart, range(SKETCH_LONGS)), F.lit(0)) <= int(limit))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    a = sets.select(F.col("class").alias("a"), F.col("shingles").alias("a_set"))
-    b = sets.select(F.col("class").alias("b"), F.col("shingles").alias("b_set"))
+def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that are similar by their sketches and then by their full sets."""
+    for side in "ab":
+        pairs = pairs.join(sketches.select(*(F.col(x).alias(f"{side}_{x}".replace("_class", ""))
+                                             for x in ("class", "size", "sketch"))), side)
+    pairs = pairs.where(_may_be_similar(percent)).select("a", "b")
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("class").alias(side),
+                                       F.col("shingles").alias(f"{side}_set")), side)
     both = F.size(F.array_intersect("a_set", "b_set"))
     either = F.size("a_set") + F.size("b_set") - both
-    return pairs.join(a, "a").join(b, "b").where(100 * both >= percent * either).select("a", "b")
-
+    return pairs.where(100 * both >= percent * either).select("a", "b")
 
-def _described(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs (a, b) with both sides' sizes and sketches."""
-    for side in "ab":
-        pairs = pairs.join(classes.select(
-            F.col("class").alias(side), F.col("size").alias(f"{side}_size"),
-            F.col("sketch").alias(f"{side}_sketch")), side)
-    return pairs
 
+def _left_pairs(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different teams in a bucket; in crowded ones only those with like sketches."""
+    crowded = members.groupBy("cell").agg(F.count("*").alias("n")).where(F.col("n") >= CROWD)
+    columns = ["cell", "class", "team"]
+    few, many = (members.join(crowded, "cell", how) for how in ("left_anti", "left_semi"))
+    many = many.join(sketches, "class")
 
-def _links(classes: DataFrame, sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Connected components of the classes that share buckets: node, component.
+    def met(rows: DataFrame, names: list[str], alike: Column) -> DataFrame:
+        a, b = (rows.select("cell", *(F.col(x).alias(f"{side}_{x}".replace("_class", ""))
+                                      for x in names[1:])) for side in "ab")
+        return a.join(b, "cell").where((F.col("a") < F.col("b")) & (
+            F.col("a_team") != F.col("b_team")) & alike).select("a", "b")
 
-    ``members`` has a row (band, class) for each class in a bucket with others.
-    """
-    groups = members.select("band", "class", F.col("class").alias("group"))
-    found = None
-    for turn in range(LEADER_TURNS + 1):
-        if turn < LEADER_TURNS:
-            # Each bucket's leader is its class with the least hash, another one each turn.
-            leader = F.min(F.struct(F.xxhash64("class", F.lit(turn)), "class", "group"))
-            led = groups.groupBy("band").agg(leader.alias("leader")).select("band", "leader.*")
-            pairs = groups.alias("m").join(led.alias("l"), "band").where(
-                "m.group != l.group").select(
-                F.col("m.class").alias("a"), F.col("l.class").alias("b")).distinct()
-            pairs = _described(pairs, classes).where(_may_be_similar(percent))
-        else:
-            known = groups.join(classes.select("class", "size", "sketch", "bands"), "class")
-            a, b = (known.select("band", *(F.col(x).alias(f"{side}_{x}".replace("_class", ""))
-                                           for x in ("class", "group", "size", "sketch", "bands")))
-                    for side in "ab")
-            # A pair that shares several buckets meets in the first of them only.
-            first = F.element_at(F.array_intersect("a_bands", "b_bands"), 1) == F.col("band")
-            pairs = a.join(b, "band").where(F.col("a_group") < F.col("b_group")).where(
-                _may_be_similar(percent) & first)
-        new = _confirmed(pairs.select("a", "b").distinct(), sets, percent)
-        found = connected_components(new if found is None else new.union(
-            found.select("node", "component")))
-        if turn < LEADER_TURNS:
-            groups = groups.drop("group").join(
-                found.withColumnRenamed("node", "class"), "class", "left").select(
-                "band", "class", F.coalesce("component", "class").alias("group"))
-            mixed_buckets = groups.groupBy("band").agg(
-                F.min("group").alias("least"), F.max("group").alias("most")).where("least != most")
-            groups = saved(groups.join(mixed_buckets.select("band"), "band"), "groups")
-    return found
+    return met(few, columns, F.lit(True)).union(
+        met(many, [*columns, "size", "sketch"], _may_be_similar(percent)))
 
 
 def near_duplicates(
@@ -190,10 +163,10 @@ def near_duplicates(
     links, its own included) and ``kept`` (true for the document with that id).
 
     Equal sets are one class from the start. Classes meet where a band of their
-    SuperMinHash signatures agrees: first each with one leader of the band's
-    bucket, which ties copies together without comparing all their pairs, then
-    with the members of the other groups left there. Every such pair is
-    confirmed on the full sets. Two documents at 0.8 fail to meet with odds of
+    SuperMinHash signatures agrees: in crowded buckets first with a few leaders,
+    which ties copies together without comparing all their pairs, then with the
+    members of the other groups left there. Every such pair is confirmed on the
+    full sets. Two documents at 0.8 fail to meet with odds of
     under 1 in 100,000.
 
     A text of fewer words than a shingle has its whole sequence as one shingle.
@@ -205,25 +178,27 @@ def near_duplicates(
     rest = without(docs, [text, *(x.split()[0] for x in FEATURES.split(", ")),
                           "component_id", "kept"])
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    rows = docs.select(*(docs[f"`{c}`"] for c in rest.columns), F.col(text).alias("_text"))
+    rows = docs.select(*(docs[f"`{c}`"] for c in rest.columns), F.col(text).alias("_text"),
+                       F.monotonically_increasing_id().alias("_row"))
     features = saved(with_measures(rows, "_text", False, FEATURES, _features(shingle_words)),
                      "features")
+    # Equal sets are one class, described by one of its rows.
     classes = saved(features.where("n_shingles > 0").groupBy("class").agg(
-        F.min(id).alias("id"), F.any_value("n_shingles").alias("size"),
-        F.any_value("sketch").alias("sketch"), F.any_value("bands").alias("bands")), "classes")
-
-    bands = classes.select("class", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members = saved(bands.join(shared.select("band"), "band"), "members")
+        F.min(id).alias("id"), F.min("_row").alias("_row")), "classes")
+    described = features.join(classes.select("_row"), "_row", "left_semi")
+    members = members_of_cells(described.select("class", F.explode("bands").alias("cell")))
     met = classes.join(members, "class", "left_semi").select(F.col("id").alias("met"))
     sets = with_measures(
         texts.join(met, F.col("id").eqNullSafe(F.col("met")), "left_semi"), "text", False,
         "class long, shingles array<long>", _sets(shingle_words))
     sets = saved(sets.groupBy("class").agg(F.any_value("shingles").alias("shingles")), "sets")
 
-    found = _links(classes, sets, members, percent).withColumnRenamed("node", "class")
-    named = classes.join(found, "class", "left").select(
-        "class", "id", F.coalesce("component", "class").alias("component"))
+    sketches = saved(described.join(members, "class", "left_semi").select(
+        "class", F.col("n_shingles").alias("size"), "sketch"), "sketches")
+    teams = teams_of_cells(members, lambda pairs: _similar(pairs, sketches, sets, percent),
+                           lambda left: _left_pairs(left, sketches, percent))
+    named = classes.join(teams, "class", "left").select(
+        "class", "id", F.coalesce("team", "class").alias("component"))
     least = named.groupBy("component").agg(F.min("id").alias("component_id"))
     named = named.join(least, "component").select("class", "component_id")
     alone = F.col("n_shingles") == 0

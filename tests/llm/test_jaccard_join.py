@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lakemart.llm import jobs
+from lakemart.llm import cells as cells_module
 from lakemart.llm import jaccard_join as module
 from lakemart.llm.jaccard_join import jaccard_groups, rarest
 from tests.llm.rows import ODD_TEXTS, documents, sentence
@@ -27,8 +28,8 @@ def test_groups_of_whole_tables(spark, request, folder):
 @pytest.mark.parametrize("crowd", [4, 10**6])
 def test_loose_copies_chains_and_odd_texts(spark, monkeypatch, crowd):
     """The same groups whether leaders meet the others first or not."""
-    monkeypatch.setattr(module, "CROWD", crowd)
-    monkeypatch.setattr(module, "LEADERS", 2)
+    monkeypatch.setattr(cells_module, "CROWD", crowd)
+    monkeypatch.setattr(cells_module, "LEADERS", 2)
     monkeypatch.setattr(module, "LEAF_SETS", 4)
     words = sentence(3, 120).split()
     chain = [" ".join([*(f"new{i}" for i in range(5 * k)), *words[5 * k :]]) for k in range(9)]
