@@ -16,10 +16,8 @@ from lakemart.llm.components import connected_components
 from lakemart.llm.storage import saved
 
 # Classes of a cell that all others meet first, and the size from which a cell needs that.
-LEADERS = 8
+LEADERS = 2
 CROWD = 32
-# Pairs left in crowded cells, for each class in them, that may be compared in full.
-PAIRS_A_MEMBER = 500
 
 Pairs = Callable[[DataFrame], DataFrame]
 
@@ -62,15 +60,17 @@ def teams_of_cells(members: DataFrame, similar: Pairs, left_pairs: Pairs) -> Dat
 
     ``members`` comes from :func:`members_of_cells`. ``similar`` keeps the pairs (a, b) that
     are links. In crowded cells all classes meet a few leaders first, who then leave the
-    cell. Copies join their leaders' team, and a cell with one team is done. ``left_pairs``
+    cell. Copies join their leaders' team, and a cell with one team is done. That is repeated
+    as long as it at least halves the pairs left. ``left_pairs``
     lists pairs of different teams for all members left, which is everything where no cell
     is crowded; it may leave out pairs that cannot be links.
     """
-    found, turn = None, 0
+    found, turn, before = None, 0, float("inf")
     members = members.withColumn("team", F.col("class"))
     while True:
         members, n, across = _mixed_cells(members)
-        last = across <= n * (CROWD / 2 if turn == 0 else PAIRS_A_MEMBER)
+        last = across <= n * CROWD / 2 or across > before / 2
+        before = across
         if last:
             pairs = left_pairs(members)
         else:

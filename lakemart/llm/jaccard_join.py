@@ -32,7 +32,7 @@ _BUCKET_BITS = 16
 _HIGH_BITS = 36
 
 _FEATURES = "n_shingles long, class long, cells array<long>"
-_SETS = "class long, size int, counts array<int>, shingles array<long>"
+SET_POINTS = "class long, size int, counts array<int>, shingles array<long>"
 _LEAF = ("cell long, leaf long, least int, first_team long, last_team long, high array<int>, "
          "sets array<long>, teams array<long>, sizes array<int>, points array<int>")
 
@@ -69,7 +69,8 @@ def _bucket_ranks(docs: DataFrame, size: int) -> np.ndarray:
     return rank
 
 
-def _set_hash(text: np.ndarray, values: np.ndarray, texts: int) -> np.ndarray:
+def set_hash(text: np.ndarray, values: np.ndarray, texts: int) -> np.ndarray:
+    """A 64-bit hash of each text's set of values."""
     total = np.zeros(texts, np.uint64)
     np.add.at(total, text, mixed(values ^ np.uint64(0x2545F4914F6CDD1D)))
     return mixed(total).view(np.int64)
@@ -100,12 +101,13 @@ def _features(size: int, percent: int, rank: np.ndarray):
             text, values = shingles(words, size)
             count = np.bincount(text, minlength=n)
             cells, cell_count = rarest(text, values, rank, count, percent)
-            yield part, [count, _set_hash(text, values, n), _lists(cells, cell_count, pa.int64())]
+            yield part, [count, set_hash(text, values, n), _lists(cells, cell_count, pa.int64())]
 
     return measure
 
 
-def _sets(size: int):
+def set_points(size: int):
+    """Each text's set of n-grams, with its size, its hash and its counts by group."""
     def measure(texts: pa.Array) -> Iterator[tuple[slice, list]]:
         for part, words in sliced_words(texts):
             text, values = shingles(words, size)
@@ -113,7 +115,7 @@ def _sets(size: int):
             count = np.bincount(text, minlength=n)
             group = (mixed(values) % np.uint64(GROUPS)).astype(np.int64)
             points = np.bincount(text * GROUPS + group, minlength=n * GROUPS)
-            yield part, [_set_hash(text, values, n), pa.array(count, pa.int32()),
+            yield part, [set_hash(text, values, n), pa.array(count, pa.int32()),
                          _lists(points, np.full(n, GROUPS), pa.int32()),
                          _lists(values.view(np.int64), count, pa.int64())]
 
@@ -170,7 +172,7 @@ def _near_points(percent: int):
     return run
 
 
-def _tree_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def tree_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of different teams in a cell that its tree does not rule out."""
     columns = ["cell", "class", "team", "size", "counts"]
     placed = members.join(sets.drop("shingles"), "class").select(*columns).mapInArrow(
@@ -190,7 +192,7 @@ def _tree_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return met.select(*names).mapInArrow(_near_points(percent), "a long, b long")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def similar_sets(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("class").alias(side),
@@ -236,12 +238,12 @@ def jaccard_groups(
     met = classes.join(members, "class", "left_semi").select(F.col("id").alias("met"))
     sets = with_measures(
         texts.join(met, F.col("id").eqNullSafe(F.col("met")), "left_semi"), "text", False,
-        _SETS, _sets(shingle_words))
+        SET_POINTS, set_points(shingle_words))
     sets = saved(sets.groupBy("class").agg(*(
         F.any_value(c).alias(c) for c in ("size", "counts", "shingles"))), "sets")
 
-    teams = teams_of_cells(members, lambda pairs: _similar(pairs, sets, percent),
-                           lambda left: _tree_pairs(left, sets, percent))
+    teams = teams_of_cells(members, lambda pairs: similar_sets(pairs, sets, percent),
+                           lambda left: tree_pairs(left, sets, percent))
     named = classes.join(teams, "class", "left").select(
         "class", "id", F.coalesce("team", "class").alias("component"))
     least = named.groupBy("component").agg(F.min("id").alias("component_id"))

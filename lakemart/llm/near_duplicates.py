@@ -6,10 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.llm.cells import CROWD, members_of_cells, teams_of_cells
+from lakemart.llm.cells import members_of_cells, teams_of_cells
+from lakemart.llm.jaccard_join import SET_POINTS, set_hash, set_points, similar_sets, tree_pairs
 from lakemart.llm.storage import saved
 from lakemart.llm.texts import with_measures, without
 from lakemart.llm.words import mixed, shingles, sliced_words
@@ -17,16 +18,11 @@ from lakemart.llm.words import mixed, shingles, sliced_words
 SIGNATURE = 512
 BAND_ROWS = 8
 BANDS = SIGNATURE // BAND_ROWS
-# Four bits of each signature value make a sketch. At a similarity of 0.8, 96 of the
-# 512 differ on average, with a deviation of 8.8.
-SKETCH_LONGS = SIGNATURE // 16
-SKETCH_SLACK = 4.5
-_NIBBLES = 0x1111111111111111
 _FRACTION = np.uint64(48)
 # A shingle visits positions at even spacing, so bands take theirs in random order.
 _BANDED = np.random.default_rng(512).permutation(SIGNATURE)
 
-FEATURES = "n_shingles long, class long, bands array<long>, sketch array<long>"
+FEATURES = "n_shingles long, class long, bands array<long>"
 
 
 def super_minhash(text: np.ndarray, values: np.ndarray, texts: int) -> np.ndarray:
@@ -69,13 +65,6 @@ def _lists(rows: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(rows.reshape(-1).view(np.int64)))
 
 
-def _set_hash(text: np.ndarray, values: np.ndarray, texts: int) -> np.ndarray:
-    """A 64-bit hash of each text's set of values."""
-    total = np.zeros(texts, np.uint64)
-    np.add.at(total, text, mixed(values ^ np.uint64(0x5851F42D4C957F2D)))
-    return mixed(total).view(np.int64)
-
-
 def _features(size: int):
     def measure(texts: pa.Array) -> Iterator[tuple[slice, list]]:
         for part, words in sliced_words(texts):
@@ -84,74 +73,12 @@ def _features(size: int):
             count = np.bincount(text, minlength=n)
             least = super_minhash(text, values, n)
             band = banded(least)
-            nibbles = (mixed(least) & np.uint64(15)).astype(np.uint8)
-            bytes_ = nibbles[:, ::2] | nibbles[:, 1::2] << 4
             some = count > 0
-            yield part, [
-                count, _set_hash(text, values, n),
-                _lists(band[some], some * BANDS),
-                _lists(np.ascontiguousarray(bytes_).view(np.uint64)[some], some * SKETCH_LONGS),
-            ]
-
-    return measure
-
-
-def _sets(size: int):
-    def measure(texts: pa.Array) -> Iterator[tuple[slice, list]]:
-        for part, words in sliced_words(texts):
-            text, values = shingles(words, size)
-            n = part.stop - part.start
-            yield part, [_set_hash(text, values, n), _lists(values, np.bincount(text, minlength=n))]
+            yield part, [count, set_hash(text, values, n), _lists(band[some], some * BANDS)]
 
     return measure
 
 
-def _may_be_similar(percent: int) -> Column:
-    """Whether sizes and sketches of a pair allow for the similarity asked for."""
-    differing = (1 - percent / 100) * 15 / 16
-    limit = SIGNATURE * differing + SKETCH_SLACK * (SIGNATURE * differing * (1 - differing)) ** 0.5
-
-    def apart(i: int) -> Column:
-        x = F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
-        return F.bit_count(x.bitwiseAND(_NIBBLES))
-
-    sizes = (100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
-    return sizes & (sum(map(apart, range(SKETCH_LONGS)), F.lit(0)) <= int(limit))
-
-
-def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that are similar by their sketches and then by their full sets."""
-    for side in "ab":
-        pairs = pairs.join(sketches.select(*(F.col(x).alias(f"{side}_{x}".replace("_class", ""))
-                                             for x in ("class", "size", "sketch"))), side)
-    pairs = pairs.where(_may_be_similar(percent)).select("a", "b")
-    for side in "ab":
-        pairs = pairs.join(sets.select(F.col("class").alias(side),
-                                       F.col("shingles").alias(f"{side}_set")), side)
-    both = F.size(F.array_intersect("a_set", "b_set"))
-    either = F.size("a_set") + F.size("b_set") - both
-    return pairs.where(100 * both >= percent * either).select("a", "b")
-
-
-def _left_pairs(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different teams in a bucket; in crowded ones only those with like sketches."""
-    crowded = members.groupBy("cell").agg(F.count("*").alias("n")).where(F.col("n") >= CROWD)
-    columns = ["cell", "class", "team"]
-    few, many = (members.join(crowded, "cell", how) for how in ("left_anti", "left_semi"))
-    many = many.join(sketches, "class")
-
-    def met(rows: DataFrame, names: list[str], alike: Column) -> DataFrame:
-        a, b = (rows.select("cell", *(F.col(x).alias(f"{side}_{x}".replace("_class", ""))
-                                      for x in names[1:])) for side in "ab")
-        return a.join(b, "cell").where((F.col("a") < F.col("b")) & (
-            F.col("a_team") != F.col("b_team")) & alike).select("a", "b")
-
-    return met(few, columns, F.lit(True)).union(
-        met(many, [*columns, "size", "sketch"], _may_be_similar(percent)))
-
-
 def near_duplicates(
     docs: DataFrame, id: str = "doc_id", text: str = "text", shingle_words: int = 5,
     percent: int = 80,
@@ -190,13 +117,12 @@ def near_duplicates(
     met = classes.join(members, "class", "left_semi").select(F.col("id").alias("met"))
     sets = with_measures(
         texts.join(met, F.col("id").eqNullSafe(F.col("met")), "left_semi"), "text", False,
-        "class long, shingles array<long>", _sets(shingle_words))
-    sets = saved(sets.groupBy("class").agg(F.any_value("shingles").alias("shingles")), "sets")
+        SET_POINTS, set_points(shingle_words))
+    sets = saved(sets.groupBy("class").agg(*(
+        F.any_value(c).alias(c) for c in ("size", "counts", "shingles"))), "sets")
 
-    sketches = saved(described.join(members, "class", "left_semi").select(
-        "class", F.col("n_shingles").alias("size"), "sketch"), "sketches")
-    teams = teams_of_cells(members, lambda pairs: _similar(pairs, sketches, sets, percent),
-                           lambda left: _left_pairs(left, sketches, percent))
+    teams = teams_of_cells(members, lambda pairs: similar_sets(pairs, sets, percent),
+                           lambda left: tree_pairs(left, sets, percent))
     named = classes.join(teams, "class", "left").select(
         "class", "id", F.coalesce("team", "class").alias("component"))
     least = named.groupBy("component").agg(F.min("id").alias("component_id"))
