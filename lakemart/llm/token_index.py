@@ -10,6 +10,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,8 +21,9 @@ from lakemart.llm.storage import saved
 from lakemart.llm.texts import ship_code
 
 SHARD_TOKENS = 1 << 20
+BLOCK_BITS = 512
 CACHED_WORDS = 600_000
-SLICE_CHARS = 2_000_000
+SLICE_BYTES = 4_000_000
 WORD_END = "</w>"
 # Words whose letters, digits and signs are told apart by the ranges of RUNS.
 LATIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
@@ -29,7 +31,7 @@ LATIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
 RUNS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
 
 SHARDS = ("part int, shard int, start long, doc_ids array<{id}>, lengths array<int>, "
-          "n_tokens long, zeros array<long>, planes array<binary>")
+          "n_tokens long, zeros array<long>, planes array<binary>, ranks array<binary>")
 
 
 @dataclass
@@ -38,41 +40,70 @@ class WaveletMatrix:
 
     Each plane holds one bit of every number. Before the next plane the numbers are
     put in a new order: those with a zero bit first, then those with a one. Counting
-    ones up to a position (rank) therefore leads from plane to plane.
+    ones up to a position (rank) therefore leads from plane to plane, and finding the
+    place of the nth one or zero (select) leads back.
+
+    Planes are cut into blocks of 512 bits. ``ranks`` holds the ones before each block,
+    so both steps read one block of a plane and no more.
     """
 
     size: int
     zeros: list[int]
     planes: list[np.ndarray]
-
-    def __post_init__(self) -> None:
-        self._before: list[np.ndarray] | None = None
+    ranks: list[np.ndarray]
 
     @classmethod
     def of(cls, values: np.ndarray, bits: int) -> WaveletMatrix:
-        zeros, planes = [], []
+        zeros, planes, ranks = [], [], []
         for level in reversed(range(bits)):
             ones = (values >> level & 1).astype(bool)
-            planes.append(np.packbits(ones, bitorder="little"))
+            packed = np.packbits(ones, bitorder="little")
+            plane = np.zeros((len(values) // BLOCK_BITS + 1) * BLOCK_BITS // 8, np.uint8)
+            plane[: len(packed)] = packed
+            planes.append(_blocks(plane))
+            counts = np.bitwise_count(planes[-1]).sum(axis=1, dtype="<u4")
+            ranks.append(np.cumsum(counts, dtype="<u4") - counts)
             low = values[~ones]
             zeros.append(len(low))
             values = np.concatenate((low, values[ones]))
-        return cls(len(values), zeros, planes)
+        return cls(len(values), zeros, planes, ranks)
 
-    def _ones(self, level: int, at: np.ndarray) -> np.ndarray:
+    @classmethod
+    def read(cls, row: dict) -> WaveletMatrix:
+        """The matrix in a row of a saved token index."""
+        return cls(row["n_tokens"], row["zeros"], [_blocks(x) for x in row["planes"]],
+                   [np.frombuffer(x, "<u4") for x in row["ranks"]])
+
+    def _rank(self, level: int, at: np.ndarray) -> np.ndarray:
         """How many ones a plane has before each position."""
-        if self._before is None:
-            self._before = [np.concatenate(([0], np.cumsum(np.bitwise_count(p), dtype=np.int64)))
-                            for p in self.planes]
-        byte, bit = at >> 3, at & 7
-        own = np.append(self.planes[level], np.uint8(0))[byte] & ((1 << bit) - 1).astype(np.uint8)
-        return self._before[level][byte] + np.bitwise_count(own)
+        block, bit = np.divmod(at, BLOCK_BITS)
+        word, own = np.divmod(bit, 64)
+        words = self.planes[level][block]
+        before = np.where(np.arange(words.shape[1]) < word[:, None], np.bitwise_count(words), 0)
+        last = words[np.arange(len(at)), word] & ((np.uint64(1) << own.astype(np.uint64)) - np.uint64(1))
+        return self.ranks[level][block] + before.sum(axis=1, dtype=np.int64) + np.bitwise_count(last)
+
+    def _select(self, level: int, bit: int, nth: np.ndarray) -> np.ndarray:
+        """The positions of the nth ones or zeros of a plane, counted from 0."""
+        before = self.ranks[level].astype(np.int64)
+        if not bit:
+            before = np.arange(len(before)) * BLOCK_BITS - before
+        block = np.searchsorted(before, nth, side="right") - 1
+        words = self.planes[level][block] if bit else ~self.planes[level][block]
+        counts, row = np.bitwise_count(words).cumsum(axis=1, dtype=np.int64), np.arange(len(nth))
+        left = nth - before[block]
+        word = (counts <= left[:, None]).sum(axis=1)
+        left -= np.where(word > 0, counts[row, word - 1], 0)
+        bits = np.unpackbits(words[row, word].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        own = (bits.cumsum(axis=1, dtype=np.uint8) <= left[:, None]).sum(axis=1)
+        return block * BLOCK_BITS + word * 64 + own
 
     def values(self) -> np.ndarray:
         """The whole sequence, rebuilt from the last plane up."""
         out = np.zeros(self.size, np.uint32 if len(self.planes) > 16 else np.uint16)
         for level, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
-            ones = np.unpackbits(plane, count=self.size, bitorder="little").view(bool)
+            packed = plane.reshape(-1).view(np.uint8)
+            ones = np.unpackbits(packed, count=self.size, bitorder="little").view(bool)
             above = np.empty_like(out)
             above[~ones] = out[:zeros]
             above[ones] = out[zeros:] | out.dtype.type(1 << level)
@@ -83,8 +114,8 @@ class WaveletMatrix:
         """The numbers at some positions."""
         at, out = np.asarray(at, np.int64), np.zeros(len(at), np.int64)
         for level, zeros in enumerate(self.zeros):
-            before = self._ones(level, at)
-            one = self._ones(level, at + 1) > before
+            before = self._rank(level, at)
+            one = self._rank(level, at + 1) > before
             out = out << 1 | one
             at = np.where(one, zeros + before, at - before)
         return out
@@ -93,7 +124,7 @@ class WaveletMatrix:
         if value >> len(self.planes):
             return 0, 0
         for level, zeros in enumerate(self.zeros):
-            low, high = self._ones(level, np.array([start, end]))
+            low, high = self._rank(level, np.array([start, end]))
             if value >> (len(self.planes) - 1 - level) & 1:
                 start, end = zeros + int(low), zeros + int(high)
             else:
@@ -110,11 +141,15 @@ class WaveletMatrix:
         at = np.arange(*self._range(value, 0, self.size))
         for level in reversed(range(len(self.planes))):
             one = value >> (len(self.planes) - 1 - level) & 1
-            ones = np.unpackbits(self.planes[level], count=self.size, bitorder="little")
-            at = np.flatnonzero(ones == one)[at - one * self.zeros[level]]
+            at = self._select(level, one, at - one * self.zeros[level])
         return at
 
 
+def _blocks(plane: bytes | np.ndarray) -> np.ndarray:
+    """A bit plane as rows of 64-bit words, a row for each block."""
+    return np.frombuffer(plane, "<u8").reshape(-1, BLOCK_BITS // 64)
+
+
 def _run_encoder(library: Tokenizer) -> Callable[[list[str]], list[bytes]]:
     """A function from lower-case runs without white space to the ids of each.
 
@@ -136,9 +171,16 @@ def _run_encoder(library: Tokenizer) -> Callable[[list[str]], list[bytes]]:
     return encode
 
 
+def _runs(word: str) -> list[str] | None:
+    """The runs that the tokenizer encodes apart, or None if only the tokenizer can tell."""
+    if word.isalpha() and word.isascii():
+        return [word.lower()]
+    return RUNS.findall(word.lower()) if LATIN.fullmatch(word) and "<|" not in word else None
+
+
 @cache
-def word_encoder(tokenizer: str) -> Callable[[list[str]], list[bytes]]:
-    """A function from texts to their token ids, as little-endian 32-bit numbers.
+def word_encoder(tokenizer: str) -> Callable[[pa.Array], list[np.ndarray]]:
+    """A function from texts to the token ids of each.
 
     For tokenizers that ignore case and white space and mark the ends of words. Words
     recur, so each is encoded once and remembered, up to a bounded number of words.
@@ -152,40 +194,46 @@ def word_encoder(tokenizer: str) -> Callable[[list[str]], list[bytes]]:
     known_runs: dict[str, bytes] = {}
 
     def learn(words: list[str]) -> None:
-        cut = [RUNS.findall(x.lower()) for x in words]
-        new = list(set().union(*cut).difference(known_runs))
+        cut = list(map(_runs, words))
+        new = list(set().union(*filter(None, cut)).difference(known_runs))
         for at in range(0, len(new), 512):
             part = new[at : at + 512]
             known_runs.update(zip(part, encode_runs(part), strict=True))
         for word, runs in zip(words, cut):
-            known[word] = b"".join(map(known_runs.__getitem__, runs))
+            if runs is None:
+                ids = library.encode(word, add_special_tokens=False).ids
+                known[word] = np.array(ids, "<u4").tobytes()
+            else:
+                known[word] = b"".join(map(known_runs.__getitem__, runs))
 
-    def encode(texts: list[str]) -> list[bytes]:
-        split = [x.replace("\n", " ").split(" ") for x in texts]
+    def encode(texts: pa.Array) -> list[np.ndarray]:
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(known) > CACHED_WORDS:
             known.clear()
             known_runs.clear()
-        new = set().union(*split).difference(known)
-        latin = [x for x in new if LATIN.fullmatch(x) and "<|" not in x]
-        learn(latin)
-        for word in new.difference(latin):
-            ids = library.encode(word, add_special_tokens=False).ids
-            known[word] = np.array(ids, "<u4").tobytes()
-        return [b"".join(map(known.__getitem__, x)) for x in split]
+        learn([x for x in words if x not in known])
+        of_words = list(map(known.__getitem__, words))
+        ids = np.frombuffer(b"".join(of_words), "<u4")
+        sizes = np.fromiter(map(len, of_words), np.int64, len(words)) // 4
+        # The ids of each word in turn, taken from where its first occurrence has them.
+        at = coded.indices.to_numpy()
+        ends = np.concatenate(([0], np.cumsum(sizes[at])))
+        shift = (np.cumsum(sizes) - sizes)[at] - ends[:-1]
+        ids = ids[np.repeat(shift, sizes[at]) + np.arange(ends[-1])]
+        offsets = split.offsets.to_numpy()
+        return np.split(ids, ends[offsets[1:-1] - offsets[0]])
 
     return encode
 
 
-def _in_slices(texts: pa.Array) -> Iterator[list[str]]:
-    """Texts in lists of bounded size; null counts as empty."""
-    held, size = [], 0
-    for x in texts:
-        held.append(x.as_py() or "")
-        size += len(held[-1])
-        if size > SLICE_CHARS:
-            yield held
-            held, size = [], 0
-    yield held
+def _in_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """Texts in slices of bounded size, or of one text; null counts as empty."""
+    texts = texts.fill_null("")
+    group = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // SLICE_BYTES
+    bounds = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+    return (texts.slice(a, b - a) for a, b in zip(bounds, bounds[1:]) if b > a)
 
 
 def write_token_index(
@@ -208,18 +256,19 @@ def write_token_index(
     rows = docs.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text"))
     schema = SHARDS.format(id=rows.schema["id"].dataType.simpleString())
     bits = max(vocabulary - 1, end_id).bit_length()
-    end = np.array([end_id], "<u4").tobytes()
+    end = np.array([end_id], "<u4")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, number = word_encoder(tokenizer), TaskContext.get().partitionId()
-        ids, held, size, shard, start = [], [], 0, 0, 0
+        ids, lengths, held, size, shard, start = [], [], [], 0, 0, 0
 
         def flushed() -> pa.RecordBatch:
-            values = np.frombuffer(b"".join(held), "<u4")
+            values = np.concatenate(held)
             matrix = WaveletMatrix.of(values.astype(np.uint16) if bits <= 16 else values, bits)
             row = {"part": number, "shard": shard, "start": start, "doc_ids": ids,
-                   "lengths": [len(x) // 4 for x in held], "n_tokens": len(values),
-                   "zeros": matrix.zeros, "planes": [x.tobytes() for x in matrix.planes]}
+                   "lengths": lengths, "n_tokens": len(values), "zeros": matrix.zeros,
+                   "planes": [x.tobytes() for x in matrix.planes],
+                   "ranks": [x.tobytes() for x in matrix.ranks]}
             return pa.RecordBatch.from_pylist([row], pa_schema)
 
         for batch in batches:
@@ -227,15 +276,16 @@ def write_token_index(
                 ("part", pa.int32()), ("shard", pa.int32()), ("start", pa.int64()),
                 ("doc_ids", pa.list_(batch.column(0).type)), ("lengths", pa.list_(pa.int32())),
                 ("n_tokens", pa.int64()), ("zeros", pa.list_(pa.int64())),
-                ("planes", pa.list_(pa.binary()))])
+                ("planes", pa.list_(pa.binary())), ("ranks", pa.list_(pa.binary()))])
             found = (x for part in _in_slices(batch.column(1)) for x in encode(part))
             for own, body in zip(batch.column(0).to_pylist(), found, strict=True):
                 ids.append(own)
-                held.append(body + end)
-                size += len(held[-1]) // 4
+                held += [body, end]
+                lengths.append(len(body) + 1)
+                size += lengths[-1]
                 if size >= SHARD_TOKENS:
                     yield flushed()
-                    ids, held, size, shard, start = [], [], 0, shard + 1, start + size
+                    ids, lengths, held, size, shard, start = [], [], [], 0, shard + 1, start + size
         if held:
             yield flushed()
 
@@ -257,8 +307,8 @@ def read_documents(index: DataFrame) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {name: batch.column(name)[i] for name in batch.schema.names}
-                planes = [np.frombuffer(x.as_py(), np.uint8) for x in row["planes"]]
-                matrix = WaveletMatrix(row["n_tokens"].as_py(), row["zeros"].as_py(), planes)
+                matrix = WaveletMatrix.read(
+                    {x: row[x].as_py() for x in ("n_tokens", "zeros", "planes", "ranks")})
                 lengths = row["lengths"].values.to_numpy()
                 ends = np.cumsum(lengths, dtype=np.int64)
                 data = memoryview(matrix.values().astype("<u4").tobytes())

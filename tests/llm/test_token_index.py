@@ -54,3 +54,13 @@ def test_searches(size):
     for value in (0, 7, 299, 511, 600):
         assert (matrix.occurrences(value) == np.flatnonzero(values == value)).all()
         assert matrix.count(value, size // 3, size) == (values[size // 3 :] == value).sum()
+
+
+def test_searches_in_a_saved_index(spark, tokenizer):
+    texts = ["to be or not to be", None, "be it so", "Be " * 700]
+    index = write_token_index(documents(spark, texts), tokenizer, end_id=1, vocabulary=49_408)
+    (be,) = Tokenizer.from_file(tokenizer).encode("be", add_special_tokens=False).ids
+    shards = [WaveletMatrix.read(r.asDict()) for r in index.collect()]
+    assert sum(x.count(be) for x in shards) == 703
+    assert all((x.access(x.occurrences(be)) == be).all() for x in shards)
+    assert sum(len(x.occurrences(1)) for x in shards) == len(texts)
