@@ -118,14 +118,15 @@ def drop_recurring_lines(
     row = F.xxhash64(F.col(id), F.col(text))
     texts = docs.select(row.alias("row"), F.col(id).alias("id"), F.xxhash64(text).alias("copy"),
                         F.col(text).alias("text"))
-    lines = saved(_lines(texts, leading).drop("words"), "lines")
+    # With fewer words after the leading ones, similar enough means equal.
+    long = F.col("n_words") - leading - 1 >= similarity * (F.col("n_words") - leading)
+    # Only the search for templates reads the words, and only those of long lines.
+    lines = saved(_lines(texts, leading).withColumn("words", F.when(long, F.col("words"))), "lines")
     many = F.col("documents") >= min_documents
     repeated = _recurring(lines, "wording", many | F.col("unlike") & (F.col("n_words") >= min_words))
 
-    # With fewer words after the leading ones, similar enough means equal.
-    long = F.col("n_words") - leading - 1 >= similarity * (F.col("n_words") - leading)
     leaves = saved(_recurring(lines.where(long), "leaf", many).select("leaf"), "leaves")
-    worded = _lines(texts, leading).where(long).join(leaves, "leaf", "left_semi")
+    worded = lines.where(long).join(leaves, "leaf", "left_semi")
     templated = lines.where(long).join(_templates(worded, leading, similarity), "wording")
     dropped = lines.join(repeated, "wording").select("row", "line", "first").union(
         templated.join(_recurring(templated, "template", many), "template").select(
