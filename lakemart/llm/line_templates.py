@@ -121,7 +121,7 @@ def drop_recurring_lines(
     # With fewer words after the leading ones, similar enough means equal.
     long = F.col("n_words") - leading - 1 >= similarity * (F.col("n_words") - leading)
     # Only the search for templates reads the words, and only those of long lines.
-    lines = saved(_lines(texts, leading).withColumn("words", F.when(long, F.col("words"))), "lines")
+    lines = saved(_lines(texts, leading).withColumn("words", F.when(long, F.col("words"))), "lines", "zstd")
     many = F.col("documents") >= min_documents
     repeated = _recurring(lines, "wording", many | F.col("unlike") & (F.col("n_words") >= min_words))
 
