@@ -64,9 +64,11 @@ def _customer_records(customers: DataFrame) -> DataFrame:
     return customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_customers"))
 
 
-def totals_by_customer(sources: Sources) -> DataFrame:
+def totals_by_customer(sources: Sources, with_last_date: bool = False) -> DataFrame:
     """Detail rows, distinct orders, units and amount per customer, over all countries.
 
+    ``with_last_date`` adds the date of the latest order, ``last_order_date``.
+
     Equals the detail's totals without building it. Lines meet the summed records of
     their product and are totalled per customer; only those totals meet the customer
     records. No join or aggregation gathers the lines of a hot customer in one task.
@@ -75,12 +77,14 @@ def totals_by_customer(sources: Sources) -> DataFrame:
     totals = lines.groupBy("customer_id").agg(
         F.sum("_records").alias("_rows"), F.count_distinct("order_id").alias("orders"),
         F.sum(F.col("quantity") * F.col("_records")).alias("_units"),
-        F.sum(F.col("quantity") * F.col("_price")).alias("_amount"))
+        F.sum(F.col("quantity") * F.col("_price")).alias("_amount"),
+        *([F.max("order_date").alias("last_order_date")] if with_last_date else []))
     times = F.col("_customers")
     return totals.join(_customer_records(sources.customers), "customer_id").select(
         "customer_id", (F.col("_rows") * times).alias("detail_rows"), "orders",
         (F.col("_units") * times).alias("quantity"),
-        (F.col("_amount") * times).cast(SUMMED_AMOUNT_TYPE).alias("sales_amount"))
+        (F.col("_amount") * times).cast(SUMMED_AMOUNT_TYPE).alias("sales_amount"),
+        *(["last_order_date"] if with_last_date else []))
 
 
 def totals_by_product(sources: Sources) -> DataFrame:

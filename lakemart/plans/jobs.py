@@ -21,7 +21,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.operators import analysis, cleaning, landings, mart, profiles, quality, report
+from lakemart.operators import (
+    analysis,
+    cleaning,
+    cube,
+    history,
+    landings,
+    mart,
+    profiles,
+    quality,
+    report,
+    scores,
+)
 from lakemart.plans import stages
 from lakemart.plans.incremental import apply_landing
 from lakemart.plans.session import literal_rows, scratch_root
@@ -232,6 +243,22 @@ def restated_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     return landings.restated_days(first, second, lookups.customers, lookups.products, FRANCE)
 
 
+def _both_landings(spark: SparkSession, root: str) -> DataFrame:
+    return reduce(DataFrame.unionByName, (_landing(spark, root, name) for name in LANDINGS))
+
+
+def order_status_changes(spark: SparkSession, root: str) -> DataFrame:
+    """How order lines move from status to status over both landings, and how long it takes."""
+    return history.status_changes(_both_landings(spark, root))
+
+
+def sales_as_known_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """France sales of each order month as known at the end of every later month."""
+    lookups = _sources(spark, root)
+    return history.sales_as_known(
+        _both_landings(spark, root), lookups.customers, lookups.products, FRANCE)
+
+
 # -- validation --------------------------------------------------------------------
 
 
@@ -586,6 +613,20 @@ def detail_totals_by_product(spark: SparkSession, root: str) -> DataFrame:
     return analysis.totals_by_product(_sources(spark, root))
 
 
+def customer_value_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every buying customer, rated 1 to 5 by how recently, how often and for how much they bought."""
+    totals = analysis.totals_by_customer(_sources(spark, root), with_last_date=True).select(
+        "customer_id", "last_order_date", "orders", "sales_amount")
+    saved = _store(spark, "scores").write(totals, "customer_values")
+    return scores.with_scores(saved, scores.CUSTOMER_SCORES)
+
+
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Sales by month, country, category and segment with all subtotals, over all countries."""
+    cells = _store(spark, "cube").write(cube.sales_cells(_unscoped(spark, root)[0]), "sales_cells")
+    return cube.sales_cube(cells)
+
+
 def customer_retention(spark: SparkSession, root: str) -> DataFrame:
     """How many customers of each first-purchase month buy again in later months."""
     return analysis.retention(_sources(spark, root))

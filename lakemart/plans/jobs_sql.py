@@ -567,6 +567,7 @@ FROM pairs JOIN counts a ON a.product_id = product_a JOIN counts b ON b.product_
 
 _LATEST_FIRST = ", ".join(f"{c} DESC NULLS LAST" for c in (
     "ingested_at", "order_date", "customer_id", "product_id", "quantity", "status"))
+_OLDEST_FIRST = _LATEST_FIRST.replace("DESC NULLS LAST", "NULLS FIRST")
 _BOTH_LANDINGS = "(SELECT * FROM order_landing_1 UNION ALL SELECT * FROM order_landing_2)"
 
 
@@ -605,3 +606,80 @@ STREAMING_CURRENT_LINES = _with(_current("lines", _BOTH_LANDINGS)) + f"""
 SELECT order_id, line_number, {_date('order_date')} AS order_date, customer_id, product_id,
        {_quantity('quantity')} AS quantity, status, landed_rows, ingested_at
 FROM lines"""
+
+CUSTOMER_VALUE_SCORES = _BASE_ALL + """,
+customers AS (
+  SELECT customer_id, MAX(order_date) AS last_order_date, COUNT(DISTINCT order_id) AS orders,
+         CAST(SUM(sales_amount) AS DECIMAL(33,2)) AS sales_amount
+  FROM detail GROUP BY customer_id
+), places AS (
+  SELECT *, COUNT(*) OVER () AS n,
+         RANK() OVER (ORDER BY last_order_date NULLS FIRST) - 1 AS staler,
+         RANK() OVER (ORDER BY orders NULLS FIRST) - 1 AS rarer,
+         RANK() OVER (ORDER BY sales_amount NULLS FIRST) - 1 AS smaller
+  FROM customers
+)
+SELECT customer_id, last_order_date, orders, sales_amount,
+       CAST(1 + 5 * staler // n AS INTEGER) AS recency_score,
+       CAST(1 + 5 * rarer // n AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * smaller // n AS INTEGER) AS spend_score
+FROM places"""
+
+SALES_CUBE = _BASE_ALL + """,
+months AS (SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS order_month FROM detail)
+SELECT concat_ws(',', CASE WHEN GROUPING(order_month) = 0 THEN 'order_month' END,
+                 CASE WHEN GROUPING(country) = 0 THEN 'country' END,
+                 CASE WHEN GROUPING(category) = 0 THEN 'category' END,
+                 CASE WHEN GROUPING(segment) = 0 THEN 'segment' END) AS level,
+       order_month, country, category, segment, COUNT(DISTINCT order_id) AS order_count,
+       COUNT(DISTINCT customer_id) AS customer_count, CAST(SUM(quantity) AS BIGINT) AS units_sold,
+       CAST(SUM(sales_amount) AS DECIMAL(33,2)) AS total_sales
+FROM months GROUP BY CUBE (order_month, country, category, segment)"""
+
+ORDER_STATUS_CHANGES = f"""
+WITH named AS (
+  SELECT *, lower(trim(status, ' ')) AS name FROM {_BOTH_LANDINGS}
+  WHERE order_id IS NOT NULL AND line_number IS NOT NULL AND status IS NOT NULL
+), neighbours AS (
+  SELECT *, LAG(name) OVER line AS before FROM named
+  WINDOW line AS (PARTITION BY order_id, line_number ORDER BY {_OLDEST_FIRST})
+), moves AS (
+  SELECT name AS from_status, LEAD(name) OVER line AS to_status,
+         date_diff('microsecond', ingested_at, LEAD(ingested_at) OVER line) AS lasted
+  FROM neighbours WHERE name IS DISTINCT FROM before
+  WINDOW line AS (PARTITION BY order_id, line_number ORDER BY {_OLDEST_FIRST})
+)
+SELECT from_status, to_status, COUNT(*) AS stays,
+       quantile_disc(lasted, 0.5) / 86400000000.0::DOUBLE AS median_days
+FROM moves GROUP BY from_status, to_status"""
+
+# Every month's lines are picked anew from all rows known by then.
+SALES_AS_KNOWN_BY_MONTH = _with(TYPED_PRODUCTS) + f""",
+rows AS (
+  SELECT *, CAST(date_trunc('month', ingested_at) AS DATE) AS landed FROM {_BOTH_LANDINGS}
+), months AS (
+  SELECT CAST(unnest(generate_series(MIN(landed), MAX(landed), INTERVAL 1 MONTH)) AS DATE)
+         AS known_month FROM rows
+), lines AS (
+  SELECT * FROM rows JOIN months ON landed <= known_month
+  WHERE order_id IS NOT NULL AND line_number IS NOT NULL
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY known_month, order_id, line_number
+                             ORDER BY {_LATEST_FIRST}) = 1
+), sold AS (
+  SELECT known_month, CAST(date_trunc('month', {_date('l.order_date')}) AS DATE) AS order_month,
+         {_quantity('l.quantity')} * p.unit_price AS amount
+  FROM lines l JOIN retail_customers c USING (customer_id) JOIN typed_products p USING (product_id)
+  WHERE l.status = 'Completed' AND c.country = 'France'
+), totals AS (
+  SELECT f.order_month, m.known_month, COUNT(s.order_month) AS detail_rows,
+         CAST(SUM(s.amount) AS DECIMAL(33,2)) AS sales_amount
+  FROM (SELECT order_month, MIN(known_month) AS since FROM sold
+        WHERE order_month IS NOT NULL GROUP BY order_month) f
+  JOIN months m ON m.known_month >= f.since
+  LEFT JOIN sold s ON s.order_month = f.order_month AND s.known_month = m.known_month
+  GROUP BY f.order_month, m.known_month
+)
+SELECT *, CAST(sales_amount AS DOUBLE) / NULLIF(CAST(LAST_VALUE(sales_amount) OVER (
+         PARTITION BY order_month ORDER BY known_month
+         ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS DOUBLE), 0) AS settled_share
+FROM totals"""

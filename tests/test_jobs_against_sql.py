@@ -70,6 +70,10 @@ CASES = {
     "streaming_daily_sales": (stream_jobs.streaming_daily_sales, jobs_sql.STREAMING_DAILY_SALES),
     "cleaned_sales_mart": (jobs.cleaned_sales_mart, jobs_sql.CLEANED_SALES_MART),
     "customer_retention": (jobs.customer_retention, jobs_sql.CUSTOMER_RETENTION),
+    "customer_value_scores": (jobs.customer_value_scores, jobs_sql.CUSTOMER_VALUE_SCORES),
+    "sales_cube": (jobs.sales_cube, jobs_sql.SALES_CUBE),
+    "order_status_changes": (jobs.order_status_changes, jobs_sql.ORDER_STATUS_CHANGES),
+    "sales_as_known_by_month": (jobs.sales_as_known_by_month, jobs_sql.SALES_AS_KNOWN_BY_MONTH),
     "products_bought_together": (jobs.products_bought_together, jobs_sql.PRODUCTS_BOUGHT_TOGETHER),
     "incremental_mart_refresh": (jobs.incremental_mart_refresh, jobs_sql.INCREMENTAL_MART_REFRESH),
     "restated_daily_sales": (jobs.restated_daily_sales, jobs_sql.RESTATED_DAILY_SALES),
