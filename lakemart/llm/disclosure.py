@@ -92,40 +92,51 @@ def _terms(text: Column, spans: Column) -> Column:
     return F.transform(F.regexp_extract_all(rest, F.lit(TERM), F.lit(0)), F.lower)
 
 
-def _together(found: DataFrame, entities: DataFrame) -> DataFrame:
-    """Each entity with each term of the texts that hold it, and the passages of both."""
+def _term_counts(found: DataFrame) -> DataFrame:
+    """In how many different texts each term occurs, outside their personal data."""
+    copies = found.groupBy("copy").agg(F.count("*").alias("copies")).where("copies > 1")
+    words = found.join(saved(copies, "copies"), "copy", "left").select(
+        F.coalesce("copies", F.lit(1)).alias("copies"),
+        F.explode(F.array_distinct(_terms(F.col("text"), F.col("spans")))).alias("term"))
+    # The shares of a text's copies add up to one text.
+    return words.groupBy("term").agg(F.round(F.sum(1 / F.col("copies"))).alias("n_term"))
+
+
+def _shared(passages: Column, elsewhere: Column) -> Column:
+    """The information that a term carries about an entity, from the passages that hold both
+    and the texts that hold the term alone."""
+    return F.col("information") + F.log2((passages - 1) / (passages + F.greatest(elsewhere, F.lit(0))))
+
+
+def _together(found: DataFrame, entities: DataFrame, words: DataFrame, generalise: float) -> DataFrame:
+    """Each entity with each term of the texts that hold it, and the passages of both.
+
+    Terms too common to disclose an entity, even if they were in all of its passages, are
+    not paired with it. So a text with many entities is not multiplied by all its words.
+    """
     texts = found.where(F.size("spans") > 0).join(entities.select("copy"), "copy", "left_semi")
-    words = texts.select("copy", _terms(F.col("text"), F.col("spans")).alias("words"))
+    own = texts.select("copy", _terms(F.col("text"), F.col("spans")).alias("words"))
     around = F.transform("words", lambda word, i: F.struct(word.alias("term"), F.xxhash64(F.slice(
         "words", F.greatest(i - TERM_REACH + 1, F.lit(1)), F.least(i, F.lit(TERM_REACH)) + TERM_REACH + 1
     )).alias("term_passage")))
-    terms = words.select("copy", F.explode(around).alias("t")).groupBy("copy", "t.term").agg(
+    terms = own.select("copy", F.explode(around).alias("t")).groupBy("copy", "t.term").agg(
         F.min("t.term_passage").alias("term_passage"))
-    return terms.join(entities, "copy")
+    most = _shared(F.col("n_entity"), F.col("n_term") - F.col("entity_texts"))
+    return terms.join(words, "term").join(entities, "copy").where(
+        most >= generalise * F.col("information")).select(
+        "copy", "entity", "passage", "term", "term_passage")
 
 
 def _disclosing(
-    together: DataFrame, found: DataFrame, known: DataFrame, generalise: float, remove: float
+    together: DataFrame, words: DataFrame, known: DataFrame, generalise: float, remove: float
 ) -> DataFrame:
     """Pairs (entity, term) whose co-occurrence gives the entity away, and how to act."""
     pairs = together.groupBy("entity", "term", "term_passage").agg(
         F.min("passage").alias("passage"), F.count("*").alias("texts")).groupBy(
         "entity", "term", "passage").agg(F.sum("texts").alias("texts")).groupBy(
         "entity", "term").agg(F.count("*").alias("passages"), F.sum("texts").alias("texts"))
-    pairs = saved(pairs.where("passages > 1"), "pairs")
-
-    copies = found.groupBy("copy").agg(F.count("*").alias("copies"))
-    size = copies.agg(F.count("*").alias("size"))
-    words = found.join(saved(copies.where("copies > 1"), "copies"), "copy", "left").select(
-        F.coalesce("copies", F.lit(1)).alias("copies"),
-        F.explode(F.array_distinct(_terms(F.col("text"), F.col("spans")))).alias("term"))
-    # The shares of a text's copies add up to one text.
-    words = words.groupBy("term").agg(F.round(F.sum(1 / F.col("copies"))).alias("n_term"))
-
-    rated = pairs.join(words, "term").join(known, "entity").crossJoin(F.broadcast(size))
-    information = F.log2(F.col("size") / F.least("n_entity", "size"))
-    elsewhere = F.greatest(F.col("n_term") - F.col("texts"), F.lit(0))
-    shared = information + F.log2((F.col("passages") - 1) / (F.col("passages") + elsewhere))
+    rated = saved(pairs.where("passages > 1"), "pairs").join(words, "term").join(known, "entity")
+    shared, information = _shared(F.col("passages"), F.col("n_term") - F.col("texts")), F.col("information")
     return rated.where(shared >= generalise * information).select("entity", "term", F.when(
         shared >= remove * information, "removed").otherwise("generalised").alias("kind"))
 
@@ -163,11 +174,15 @@ def find_personal_data(
 
     entities = saved(texts.select("copy", F.explode("spans").alias("s")).groupBy(
         "copy", F.lower("s.value").alias("entity")).agg(F.min("s.passage").alias("passage")), "entities")
-    known = entities.groupBy("entity", "passage").agg(F.count("*")).groupBy("entity").agg(
-        F.count("*").alias("n_entity")).where("n_entity > 1")
+    size = texts.agg(F.count_distinct("copy").alias("size"))
+    information = F.log2(F.col("size") / F.least("n_entity", "size"))
     # An entity in a single passage has no evidence beside that passage.
-    together = saved(_together(texts, entities.join(known.select("entity"), "entity")), "together")
-    pairs = _disclosing(together, texts, known, generalise, remove)
+    known = saved(entities.groupBy("entity", "passage").agg(F.count("*").alias("n")).groupBy("entity").agg(
+        F.count("*").alias("n_entity"), F.sum("n").alias("entity_texts")).where("n_entity > 1").crossJoin(
+        F.broadcast(size)).withColumn("information", information), "known")
+    words = saved(_term_counts(texts), "words")
+    together = saved(_together(texts, entities.join(known, "entity"), words, generalise), "together")
+    pairs = _disclosing(together, words, known, generalise, remove)
     terms = together.join(pairs, ["entity", "term"]).groupBy("copy", "term").agg(
         F.max("kind").alias("kind")).groupBy(F.col("copy").alias("_key")).agg(
         F.map_from_entries(F.collect_list(F.struct("term", "kind"))).alias("_terms"))

@@ -5,7 +5,10 @@ All addresses, card numbers and phone numbers here are made up for the tests.
 
 from __future__ import annotations
 
+import random
 import re
+from collections import Counter
+from math import log2
 
 import pyarrow.parquet as pq
 import pytest
@@ -99,3 +102,36 @@ def test_every_occurrence_in_the_text_is_masked_however_far_off(spark):
     docs = find_personal_data(documents(spark, texts), keep_text=True)
     for r in docs.where("doc_id < 6").select(masked(F.col("text"), F.col("spans")).alias("out")).collect():
         assert "falconer" not in r["out"].lower() and "<email>" in r["out"]
+
+
+def test_scores_against_counting_by_hand(spark):
+    pick = random.Random(3)
+    common, rare = ([f"{kind}{chr(97 + i)}{chr(97 + j)}" for i in range(20) for j in range(n)]
+                    for kind, n in (("com", 10), ("rar", 3)))
+    texts, held = [], []
+    for i in range(600):
+        person = i % 75 if i < 300 else None
+        words = pick.sample(common, 30) + ([rare[person % 60]] if person is not None and i % 5 else [])
+        pick.shuffle(words)
+        held.append((person, set(words)))
+        texts.append(" ".join(words[:15] + ([f"p{person}@mail.example"] if person is not None else []) + words[15:]))
+
+    n_term = Counter(w for _, words in held for w in words)
+    want = {}
+    for person in range(75):
+        own = [words for p, words in held if p == person]
+        information = log2(len(texts) / len(own))
+        both = Counter(w for words in own for w in words)
+        want[person] = {w for w, n in both.items() if n > 1 and information + log2(
+            (n - 1) / n_term[w]) >= 0.85 * information}
+    assert sum(map(len, want.values())) > 20
+    assert spans_of(documents(spark, texts)) == {
+        i: want.get(person, set()) & words for i, (person, words) in enumerate(held)}
+
+
+def test_texts_with_many_addresses(spark):
+    listed = " ".join(f"p{i}@mail.example" for i in range(1000))
+    lists = [f"{sentence(i, 500)} falconer {sentence(i + 5, 40)} {listed} {sentence(i + 9, 90)}" for i in (1, 2)]
+    got = spans_of(documents(spark, [*lists, *(sentence(i, 30) for i in range(200, 1200))]))
+    assert "falconer" in got[0] and "falconer" in got[1]
+    assert not any(got[i] for i in range(2, 1002))
