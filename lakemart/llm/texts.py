@@ -2,39 +2,21 @@
 
 from __future__ import annotations
 
-import tempfile
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakemart.plans.session import ship_code
+
 _TEXT = "_measured_text"
 
 Measure = Callable[[pa.Array], Iterator[tuple[slice, list]]]
 
 
-def ship_code(spark: SparkSession) -> None:
-    """Send this package's source to the executors, once per Spark application.
-
-    Functions that run in Python workers import it there, so jobs also run from a
-    notebook whose cluster has no copy of the package.
-    """
-    context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
-    name = f"{package.name}-source.zip"
-    if any(x.endswith(name) for x in context._python_includes):
-        return
-    archive = Path(tempfile.mkdtemp(prefix=f"{package.name}-")) / name
-    with zipfile.ZipFile(archive, "w") as out:
-        for file in sorted(package.rglob("*.py")):
-            out.write(file, file.relative_to(package.parent))
-    context.addPyFile(str(archive))
-
-
 def without(df: DataFrame, names: list[str]) -> DataFrame:
     """The frame less its columns with these names, letter case aside."""
     gone = {x.lower() for x in names}
