@@ -167,6 +167,15 @@ def summary_measures(with_average: bool = True) -> list[Column]:
     return measures
 
 
+def dealt_by_order(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows dealt to tasks by group and order, before each order of a group is totalled.
+
+    Few rows share an order, so totals made before a shuffle would hardly be fewer than the
+    rows, and would fill the memory of any task that reads a large part of a file.
+    """
+    return rows.repartition(*keys, "order_id")
+
+
 def sales_summary(detail: DataFrame, with_average: bool = True) -> DataFrame:
     """One row per (country, category) of the detail; NULL keys form their own groups."""
     return detail.groupBy(*SUMMARY_KEYS).agg(*summary_measures(with_average))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.money import round_money
 from lakemart.functions.text import count_text, pair_text, set_text
-from lakemart.operators.mart import SUMMARY_KEYS, in_scope
+from lakemart.operators.mart import SUMMARY_KEYS, dealt_by_order, in_scope
 
 RESULT_COLUMNS = ("check_name", "passed", "observed_value")
 
@@ -199,7 +199,7 @@ def summary_changes(detail: DataFrame, before: int = 0, after: int = 1) -> DataF
     Orders are grouped first, so a large group is spread over many tasks.
     """
     sides = (("old", before), ("new", after))
-    orders = detail.groupBy(*SUMMARY_KEYS, "order_id").agg(*(x for side, scope in sides for x in (
+    orders = dealt_by_order(detail, *SUMMARY_KEYS).groupBy(*SUMMARY_KEYS, "order_id").agg(*(x for side, scope in sides for x in (
         F.count_if(in_scope(scope)).alias(f"{side}_rows"),
         F.sum(F.when(in_scope(scope), F.col("sales_amount"))).alias(f"{side}_sales"))))
     groups = orders.groupBy(*SUMMARY_KEYS).agg(*(x for side, _ in sides for x in (
