@@ -178,7 +178,7 @@ def dealt_by_order(rows: DataFrame, *keys: str) -> DataFrame:
 
 def sales_summary(detail: DataFrame, with_average: bool = True) -> DataFrame:
     """One row per (country, category) of the detail; NULL keys form their own groups."""
-    return detail.groupBy(*SUMMARY_KEYS).agg(*summary_measures(with_average))
+    return dealt_by_order(detail, *SUMMARY_KEYS).groupBy(*SUMMARY_KEYS).agg(*summary_measures(with_average))
 
 
 def summary_parts(detail: DataFrame, part: Column) -> DataFrame:
