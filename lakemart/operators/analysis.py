@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.functions.money import LINE_AMOUNT_TYPE
-from lakemart.operators.mart import with_records, with_status
+from lakemart.operators.mart import dealt_by_order, with_records, with_status
 from lakemart.sources.load import Sources
 
 SUMMED_AMOUNT_TYPE = "decimal(33,2)"
@@ -225,7 +225,7 @@ def order_overcount(detail: DataFrame, summary: DataFrame) -> DataFrame:
 
     Both sides are aggregated to one row per country before they are joined.
     """
-    true_orders = detail.groupBy("country").agg(
+    true_orders = dealt_by_order(detail, "country").groupBy("country").agg(
         F.count_distinct("order_id").alias("distinct_orders")).withColumnRenamed("country", "_c")
     summed = summary.groupBy("country").agg(
         F.sum("order_count").alias("summed_order_count")).withColumnRenamed("country", "_s")

@@ -17,6 +17,7 @@ def below_lowest_total(df, key: str) -> str:
 @pytest.mark.parametrize("job", [
     jobs.summary_change_audit,
     jobs.model_summary_totals,
+    jobs.country_order_counts,
 ])
 def test_rows_are_dealt_before_they_are_totalled(spark, odd, job):
     step = below_lowest_total(job(spark, odd), "order_id")
