@@ -68,11 +68,12 @@ def duplicate_products(products: DataFrame) -> DataFrame:
 def duplicate_rows(df: DataFrame, count_name: str = "copies") -> DataFrame:
     """Whole rows that occur more than once (NULL equal to NULL), with their count.
 
-    One shuffle keyed by the whole row; identical rows combine map-side, so
-    even a row repeated millions of times costs one partial row per task.
+    One shuffle keyed by the whole row, before anything is counted. Most rows are
+    unique, so counting them where they are read would fill the memory of any task
+    that reads a large part of a file. A repeated row takes memory once.
     """
     return (
-        df.groupBy(*df.columns)
+        df.repartition(*df.columns).groupBy(*df.columns)
         .agg(F.count(F.lit(1)).alias(count_name))
         .filter(F.col(count_name) > 1)
     )

@@ -18,6 +18,7 @@ def below_lowest_total(df, key: str) -> str:
     jobs.summary_change_audit,
     jobs.model_summary_totals,
     jobs.country_order_counts,
+    jobs.duplicate_order_lines,
 ])
 def test_rows_are_dealt_before_they_are_totalled(spark, odd, job):
     step = below_lowest_total(job(spark, odd), "order_id")
