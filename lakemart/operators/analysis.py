@@ -49,9 +49,10 @@ def _sums(quantity: str = "quantity", amount: str = "sales_amount") -> list:
 
 def totals_by(detail: DataFrame, keys: Iterable[str], with_orders: bool = False) -> DataFrame:
     """Detail rows, units and amount per group; optionally distinct orders."""
-    measures = [F.count(F.lit(1)).alias("detail_rows")]
+    keys, measures = list(keys), [F.count(F.lit(1)).alias("detail_rows")]
     if with_orders:
         measures.append(F.count_distinct("order_id").alias("orders"))
+        detail = dealt_by_order(detail, *keys)
     return detail.groupBy(*keys).agg(*measures, *_sums())
 
 
@@ -74,7 +75,7 @@ def totals_by_customer(sources: Sources, with_last_date: bool = False) -> DataFr
     records. No join or aggregation gathers the lines of a hot customer in one task.
     """
     lines = with_status(sources.orders).join(_product_records(sources.products), "product_id")
-    totals = lines.groupBy("customer_id").agg(
+    totals = dealt_by_order(lines, "customer_id").groupBy("customer_id").agg(
         F.sum("_records").alias("_rows"), F.count_distinct("order_id").alias("orders"),
         F.sum(F.col("quantity") * F.col("_records")).alias("_units"),
         F.sum(F.col("quantity") * F.col("_price")).alias("_amount"),
@@ -191,7 +192,8 @@ def top_customers(per_customer: DataFrame, n: int = 20) -> DataFrame:
 
 def breakdown(detail: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Distinct orders, units and sales per group of the detail."""
-    return detail.groupBy(*keys).agg(
+    keys = list(keys)
+    return dealt_by_order(detail, *keys).groupBy(*keys).agg(
         F.count_distinct("order_id").alias("order_count"),
         F.sum("quantity").alias("units_sold"),
         F.sum("sales_amount").alias("total_sales"),

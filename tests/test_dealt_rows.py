@@ -19,6 +19,8 @@ def below_lowest_total(df, key: str) -> str:
     jobs.model_summary_totals,
     jobs.country_order_counts,
     jobs.duplicate_order_lines,
+    jobs.sales_by_country_segment,
+    jobs.detail_totals_by_customer,
 ])
 def test_rows_are_dealt_before_they_are_totalled(spark, odd, job):
     step = below_lowest_total(job(spark, odd), "order_id")
