@@ -129,8 +129,8 @@ def retention(sources: Sources) -> DataFrame:
 
 def order_products(sources: Sources) -> DataFrame:
     """Distinct (order_id, product_id) of the completed sales, over all countries."""
-    lines = with_status(sources.orders).filter(F.col("order_id").isNotNull()).select(
-        "order_id", "customer_id", "product_id").distinct()
+    lines = dealt_by_order(with_status(sources.orders).filter(F.col("order_id").isNotNull()).select(
+        "order_id", "customer_id", "product_id"), "product_id").distinct()
     return with_records(lines, sources.customers, sources.products).select(
         "order_id", "product_id").distinct()
 
@@ -142,7 +142,7 @@ def product_pairs(baskets: DataFrame) -> DataFrame:
     its own. So no task gets more than about TILE_PRODUCTS squared pairs of an order, and
     the pairs of one huge order are spread over the cluster.
     """
-    large = baskets.groupBy("order_id").agg(F.count(F.lit(1)).alias("n")).filter(
+    large = dealt_by_order(baskets).groupBy("order_id").agg(F.count(F.lit(1)).alias("n")).filter(
         F.col("n") > TILE_PRODUCTS)
     tiles = F.coalesce(F.ceil(F.col("n") / TILE_PRODUCTS), F.lit(1)).cast("int")
     dealt = baskets.join(large, "order_id", "left").select("order_id", "product_id", tiles.alias("tiles"))
@@ -168,7 +168,7 @@ def bought_together(baskets: DataFrame) -> DataFrame:
     for side in ("a", "b"):
         pairs = pairs.join(orders.select(F.col("product_id").alias(f"product_{side}"),
                                          F.col("_orders").alias(f"orders_{side}")), f"product_{side}")
-    all_orders = baskets.select(F.count_distinct("order_id")).scalar()
+    all_orders = dealt_by_order(baskets.select("order_id")).select(F.count_distinct("order_id")).scalar()
     lift = (F.col("orders_together").cast("double") * all_orders
             / (F.col("orders_a").cast("double") * F.col("orders_b")))
     return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b",

@@ -21,6 +21,7 @@ def below_lowest_total(df, key: str) -> str:
     jobs.duplicate_order_lines,
     jobs.sales_by_country_segment,
     jobs.detail_totals_by_customer,
+    jobs.products_bought_together,
 ])
 def test_rows_are_dealt_before_they_are_totalled(spark, odd, job):
     step = below_lowest_total(job(spark, odd), "order_id")
