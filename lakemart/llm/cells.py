@@ -7,83 +7,93 @@ their connected groups are asked for, though, and those need far fewer compariso
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.llm.components import connected_components
 from lakemart.llm.storage import saved
 
-# Classes of a cell that all others meet first, and the size from which a cell needs that.
+# Classes of a cell that all others meet first, and the size from which a cell is crowded.
 LEADERS = 2
 CROWD = 32
+# A cell of more rows than this is passed on in portions.
+_HELD_ROWS = 1_000_000
 
-Pairs = Callable[[DataFrame], DataFrame]
+# What a cell gives: a pair with a leader, another pair, or (cell, class) of a crowded cell.
+_LED, _PAIR, _MEMBER = range(3)
 
+Pairs = Callable[[DataFrame], DataFrame]
 
-def members_of_cells(cells: DataFrame) -> DataFrame:
-    """The classes that share a cell with others: cell, class, and how many cells each is in.
 
-    ``cells`` has a row (cell, class) for each cell of a class. Copies share many cells; of
-    cells with the same members one is enough.
-    """
-    alike = cells.groupBy("cell").agg(
-        F.count("*").alias("n"), F.bit_xor(F.xxhash64("class")).alias("x"),
-        F.bit_xor(F.xxhash64("class", F.lit(1))).alias("y")).where("n > 1")
-    kept = saved(alike.groupBy("n", "x", "y").agg(F.min("cell").alias("cell")).select("cell"), "kept")
-    members = saved(cells.join(kept, "cell"), "members")
-    return members.join(members.groupBy("class").agg(F.count("*").alias("cells")), "class")
-
-
-def _leaders(members: DataFrame, turn: int) -> DataFrame:
-    """The sets of each crowded cell that are in the most cells, so closest to its others."""
-    crowded = members.groupBy("cell").agg(F.count("*").alias("n")).where(F.col("n") >= CROWD)
-    nearest = Window.partitionBy("cell").orderBy(F.desc("cells"), F.xxhash64("class", F.lit(turn)))
-    return members.join(crowded.select("cell"), "cell").withColumn(
-        "place", F.row_number().over(nearest)).where(F.col("place") <= LEADERS).select(
-        "cell", F.col("class").alias("leader"), F.col("team").alias("leader_team"))
-
-
-def _mixed_cells(members: DataFrame) -> tuple[DataFrame, int, int]:
-    """Members of cells that hold several teams, their number, and the pairs between teams."""
-    teams = members.groupBy("cell", "team").agg(F.count("*").cast("double").alias("n"))
-    cells = saved(teams.groupBy("cell").agg(
-        F.sum("n").alias("n"), (F.sum("n") ** 2 - F.sum(F.col("n") ** 2)).alias("across")
-    ).where("across > 0"), "cells")
-    n, across = cells.agg(F.sum("n"), F.sum("across")).first()
-    return members.join(cells.select("cell"), "cell"), int(n or 0), int((across or 0) / 2)
-
-
-def teams_of_cells(members: DataFrame, similar: Pairs, left_pairs: Pairs) -> DataFrame:
+def _meetings(percent: int, leaders: int, crowd: int):
+    """Who meets whom, from rows (cell, class, size) sorted by cell and class."""
+    def rows(cell: np.ndarray, klass: np.ndarray, size: np.ndarray) -> Iterator[pa.RecordBatch]:
+        start = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1])))
+        n = np.diff(np.append(start, len(cell)))
+        first, number = np.repeat(start, n), np.repeat(n, n)
+        at = np.arange(len(cell))
+
+        def batch(kind: int, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(a), kind, np.int32)), pa.array(a), pa.array(b)], ["kind", "a", "b"])
+
+        for place in range(min(crowd, int(n.max())) - 1):
+            later = at[(at - first > place) & ((number < crowd) | (place < leaders))]
+            if not len(later):
+                break
+            a, b = size[first[later] + place], size[later]
+            later = later[100 * np.minimum(a, b) >= percent * np.maximum(a, b)]
+            yield batch(_LED if place < leaders else _PAIR, klass[first[later] + place], klass[later])
+        crowded = number >= crowd
+        yield batch(_MEMBER, cell[crowded], klass[crowded])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.zeros(0, np.int64)] * 3
+        for batch in batches:
+            held = [np.concatenate((x, y.to_numpy())) for x, y in zip(held, batch.columns)]
+            # The last cell may go on in the next batch.
+            done = int(np.searchsorted(held[0], held[0][-1])) if len(held[0]) else 0
+            if done:
+                yield from rows(*(x[:done] for x in held))
+                held = [x[done:] for x in held]
+            elif len(held[0]) > max(_HELD_ROWS, 2 * crowd):
+                yield from rows(*held)
+                held = [x[:crowd] for x in held]
+        if len(held[0]):
+            yield from rows(*held)
+
+    return run
+
+
+def teams_of_cells(
+    classes: DataFrame, percent: int, similar: Pairs, crowded_pairs: Pairs
+) -> DataFrame:
     """The connected group (``team``) of each class that is linked to another: class, team.
 
-    ``members`` comes from :func:`members_of_cells`. ``similar`` keeps the pairs (a, b) that
-    are links. In crowded cells all classes meet a few leaders first, who then leave the
-    cell. Copies join their leaders' team, and a cell with one team is done. That is repeated
-    as long as it at least halves the pairs left. ``left_pairs``
-    lists pairs of different teams for all members left, which is everything where no cell
-    is crowded; it may leave out pairs that cannot be links.
+    ``classes`` has a row (class, size, cells) for each class. ``similar`` keeps the pairs
+    (a, b) that are links. The classes of a cell meet a few leaders first, which ties copies
+    together. After that only classes of different teams are compared: all pairs in small
+    cells, and in crowded ones those that ``crowded_pairs`` lists from rows (cell, class,
+    team); it may leave out pairs that cannot be links.
     """
-    found, turn, before = None, 0, float("inf")
-    members = members.withColumn("team", F.col("class"))
-    while True:
-        members, n, across = _mixed_cells(members)
-        last = across <= n * CROWD / 2 or across > before / 2
-        before = across
-        if last:
-            pairs = left_pairs(members)
-        else:
-            leaders = saved(_leaders(members, turn), "leaders")
-            pairs = members.join(leaders, "cell").where("team != leader_team").select(
-                F.col("class").alias("a"), F.col("leader").alias("b"))
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        links = similar(pairs).select("a", "b")
-        found = connected_components(links if found is None else links.union(found))
-        if last:
-            return found.select(F.col("node").alias("class"), F.col("component").alias("team"))
-        members = saved(members.drop("team").join(
-            leaders.select("cell", F.col("leader").alias("class")), ["cell", "class"], "left_anti"
-        ).join(found.withColumnRenamed("node", "class"), "class", "left").select(
-            "cell", "class", "cells", F.coalesce("component", "class").alias("team")), "members")
-        turn += 1
+    rows = classes.select(F.explode("cells").alias("cell"), "class", F.col("size").cast("long"))
+    met = saved(rows.repartition("cell").sortWithinPartitions("cell", "class").mapInArrow(
+        _meetings(percent, LEADERS, CROWD), "kind int, a long, b long").distinct(), "met")
+    led = similar(met.where(F.col("kind") == _LED).select("a", "b"))
+    found = connected_components(led)
+
+    def with_team(pairs: DataFrame, side: str) -> DataFrame:
+        named = found.select(F.col("node").alias(side), F.col("component").alias(f"{side}_team"))
+        return pairs.join(named, side, "left").withColumn(f"{side}_team", F.coalesce(f"{side}_team", side))
+
+    others = with_team(with_team(met.where(F.col("kind") == _PAIR), "a"), "b").where("a_team != b_team")
+    members = with_team(met.where(F.col("kind") == _MEMBER), "b").select(
+        F.col("a").alias("cell"), F.col("b").alias("class"), F.col("b_team").alias("team"))
+    pairs = others.select("a", "b").union(crowded_pairs(members).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))).distinct()
+    found = connected_components(similar(pairs).union(found.select("node", "component")))
+    return found.select(F.col("node").alias("class"), F.col("component").alias("team"))

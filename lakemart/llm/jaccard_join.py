@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.llm.cells import members_of_cells, teams_of_cells
+from lakemart.llm.cells import teams_of_cells
 from lakemart.llm.storage import saved
 from lakemart.llm.texts import ship_code, with_measures, without
 from lakemart.llm.vector_codes import hilbert_places
@@ -31,8 +31,8 @@ LEAF_SETS = 64
 _BUCKET_BITS = 16
 _HIGH_BITS = 36
 
-_FEATURES = "n_shingles long, class long, cells array<long>"
-SET_POINTS = "class long, size int, counts array<int>, shingles array<long>"
+FEATURES = "n_shingles long, _class long, _counts array<int>, _cells array<long>"
+_SETS = "class long, shingles array<long>"
 _LEAF = ("cell long, leaf long, least int, first_team long, last_team long, high array<int>, "
          "sets array<long>, teams array<long>, sizes array<int>, points array<int>")
 
@@ -101,23 +101,27 @@ def _features(size: int, percent: int, rank: np.ndarray):
             text, values = shingles(words, size)
             count = np.bincount(text, minlength=n)
             cells, cell_count = rarest(text, values, rank, count, percent)
-            yield part, [count, set_hash(text, values, n), _lists(cells, cell_count, pa.int64())]
+            yield part, [count, set_hash(text, values, n), set_points(text, values, n),
+                         _lists(cells, cell_count, pa.int64())]
 
     return measure
 
 
-def set_points(size: int):
-    """Each text's set of n-grams, with its size, its hash and its counts by group."""
+def set_points(text: np.ndarray, values: np.ndarray, texts: int) -> pa.Array:
+    """How many values each text has in each group."""
+    group = (mixed(values) % np.uint64(GROUPS)).astype(np.int64)
+    points = np.bincount(text * GROUPS + group, minlength=texts * GROUPS)
+    return _lists(points, np.full(texts, GROUPS), pa.int32())
+
+
+def _sets(size: int):
+    """Each text's whole set of n-grams."""
     def measure(texts: pa.Array) -> Iterator[tuple[slice, list]]:
         for part, words in sliced_words(texts):
             text, values = shingles(words, size)
             n = part.stop - part.start
-            count = np.bincount(text, minlength=n)
-            group = (mixed(values) % np.uint64(GROUPS)).astype(np.int64)
-            points = np.bincount(text * GROUPS + group, minlength=n * GROUPS)
-            yield part, [set_hash(text, values, n), pa.array(count, pa.int32()),
-                         _lists(points, np.full(n, GROUPS), pa.int32()),
-                         _lists(values.view(np.int64), count, pa.int64())]
+            yield part, [set_hash(text, values, n), _lists(
+                values.view(np.int64), np.bincount(text, minlength=n), pa.int64())]
 
     return measure
 
@@ -172,10 +176,10 @@ def _near_points(percent: int):
     return run
 
 
-def tree_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def tree_pairs(members: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     """Pairs of different teams in a cell that its tree does not rule out."""
     columns = ["cell", "class", "team", "size", "counts"]
-    placed = members.join(sets.drop("shingles"), "class").select(*columns).mapInArrow(
+    placed = members.join(points, "class").select(*columns).mapInArrow(
         _places, "cell long, class long, team long, size int, counts array<int>, place long")
     # Most leaves hold one team only, and two leaves of the same team need not meet.
     order = ["cell", "team", "place", "class"]
@@ -192,14 +196,67 @@ def tree_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return met.select(*names).mapInArrow(_near_points(percent), "a long, b long")
 
 
-def similar_sets(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
+def _close_pairs(percent: int):
+    """The pairs whose own counts leave room for the overlap asked for."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (batch.column(f"{x}_counts").flatten().to_numpy().reshape(-1, GROUPS) for x in "ab")
+            shared, sizes = np.minimum(a, b).sum(axis=1), a.sum(axis=1) + b.sum(axis=1)
+            enough = pa.array((100 + percent) * shared >= percent * sizes)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(x).filter(enough) for x in "ab"], ["a", "b"])
+
+    return run
+
+
+def similar_sets(
+    pairs: DataFrame, classes: DataFrame, texts: DataFrame, shingle_words: int, percent: int
+) -> DataFrame:
+    """The pairs whose full sets are similar enough.
+
+    Sets are larger than their texts, so they are built only for pairs that the counts in
+    ``classes`` (class, id, counts) do not rule out. ``texts`` has the columns id and text.
+    """
     for side in "ab":
-        pairs = pairs.join(sets.select(F.col("class").alias(side),
+        pairs = pairs.join(classes.select(F.col("class").alias(side),
+                                          F.col("counts").alias(f"{side}_counts")), side)
+    close = saved(pairs.mapInArrow(_close_pairs(percent), "a long, b long"), "close")
+    ends = close.select(F.col("a").alias("class")).union(close.select("b")).distinct()
+    met = saved(classes.join(ends, "class", "left_semi").select(F.col("id").alias("met")), "ids")
+    sets = with_measures(texts.join(met, F.col("id").eqNullSafe(F.col("met")), "left_semi"),
+                         "text", False, _SETS, _sets(shingle_words))
+    sets = saved(sets.groupBy("class").agg(F.any_value("shingles").alias("shingles")), "sets")
+    for side in "ab":
+        close = close.join(sets.select(F.col("class").alias(side),
                                        F.col("shingles").alias(f"{side}_set")), side)
     both = F.size(F.array_intersect("a_set", "b_set"))
     either = F.size("a_set") + F.size("b_set") - both
-    return pairs.where(100 * both >= percent * either).select("a", "b")
+    return close.where(100 * both >= percent * either).select("a", "b")
+
+
+def similar_groups(
+    features: DataFrame, texts: DataFrame, id: str, shingle_words: int, percent: int
+) -> DataFrame:
+    """The least id of each set's group over links: _class, component_id.
+
+    ``features`` has the columns of ``FEATURES`` and a row number ``_row``.
+    """
+    # Equal sets are one class, described by one of its rows.
+    first = saved(features.where("n_shingles > 0").groupBy(F.col("_class").alias("class")).agg(
+        F.min(id).alias("id"), F.min("_row").alias("_row")), "classes")
+    described = features.join(first.select("_row"), "_row", "left_semi").select(
+        F.col("_class").alias("class"), F.col("n_shingles").cast("int").alias("size"),
+        F.col("_counts").alias("counts"), F.col("_cells").alias("cells"))
+    points = described.drop("cells")
+    classes = saved(first.drop("_row").join(points, "class"), "points")
+    teams = teams_of_cells(
+        described, percent,
+        lambda pairs: similar_sets(pairs, classes, texts, shingle_words, percent),
+        lambda left: tree_pairs(left, classes.drop("id"), percent))
+    named = classes.join(teams, "class", "left").select(
+        "class", "id", F.coalesce("team", "class").alias("component"))
+    least = named.groupBy("component").agg(F.min("id").alias("component_id"))
+    return named.join(least, "component").select(F.col("class").alias("_class"), "component_id")
 
 
 def jaccard_groups(
@@ -221,34 +278,16 @@ def jaccard_groups(
     Other columns pass through, without the text; input columns with the names of the added
     ones are replaced.
     """
-    added = [x.split()[0] for x in _FEATURES.split(", ")]
+    added = [x.split()[0] for x in FEATURES.split(", ")]
     rest = without(docs, [text, *added, "component_id"])
     texts = docs.select(docs[f"`{id}`"].alias("id"), docs[f"`{text}`"].alias("text"))
     rank = _bucket_ranks(texts, shingle_words)
     rows = docs.select(*(docs[f"`{c}`"] for c in rest.columns), docs[f"`{text}`"].alias("_text"),
                        F.monotonically_increasing_id().alias("_row"))
-    features = saved(with_measures(rows, "_text", False, _FEATURES,
+    features = saved(with_measures(rows, "_text", False, FEATURES,
                                    _features(shingle_words, percent, rank)), "features")
-    # Equal sets are one class, described by one of its rows.
-    classes = saved(features.where("n_shingles > 0").groupBy("class").agg(
-        F.min(id).alias("id"), F.min("_row").alias("_row")), "classes")
-
-    members = members_of_cells(features.join(classes.select("_row"), "_row", "left_semi").select(
-        "class", F.explode("cells").alias("cell")))
-    met = classes.join(members, "class", "left_semi").select(F.col("id").alias("met"))
-    sets = with_measures(
-        texts.join(met, F.col("id").eqNullSafe(F.col("met")), "left_semi"), "text", False,
-        SET_POINTS, set_points(shingle_words))
-    sets = saved(sets.groupBy("class").agg(*(
-        F.any_value(c).alias(c) for c in ("size", "counts", "shingles"))), "sets")
-
-    teams = teams_of_cells(members, lambda pairs: similar_sets(pairs, sets, percent),
-                           lambda left: tree_pairs(left, sets, percent))
-    named = classes.join(teams, "class", "left").select(
-        "class", "id", F.coalesce("team", "class").alias("component"))
-    least = named.groupBy("component").agg(F.min("id").alias("component_id"))
-    named = named.join(least, "component").select("class", "component_id")
-    return features.join(named, "class", "left").select(
+    named = similar_groups(features, texts, id, shingle_words, percent)
+    return features.join(named, "_class", "left").select(
         *(features[f"`{c}`"] for c in rest.columns), "n_shingles",
         F.when(F.col("n_shingles") == 0, F.col(id)).otherwise(F.col("component_id")).alias(
             "component_id"))

@@ -9,8 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.llm.cells import members_of_cells, teams_of_cells
-from lakemart.llm.jaccard_join import SET_POINTS, set_hash, set_points, similar_sets, tree_pairs
+from lakemart.llm.jaccard_join import FEATURES, set_hash, set_points, similar_groups
 from lakemart.llm.storage import saved
 from lakemart.llm.texts import with_measures, without
 from lakemart.llm.words import mixed, shingles, sliced_words
@@ -22,8 +21,6 @@ _FRACTION = np.uint64(48)
 # A shingle visits positions at even spacing, so bands take theirs in random order.
 _BANDED = np.random.default_rng(512).permutation(SIGNATURE)
 
-FEATURES = "n_shingles long, class long, bands array<long>"
-
 
 def super_minhash(text: np.ndarray, values: np.ndarray, texts: int) -> np.ndarray:
     """SuperMinHash signatures, one row of 64-bit values for each text.
@@ -74,7 +71,8 @@ def _features(size: int):
             least = super_minhash(text, values, n)
             band = banded(least)
             some = count > 0
-            yield part, [count, set_hash(text, values, n), _lists(band[some], some * BANDS)]
+            yield part, [count, set_hash(text, values, n), set_points(text, values, n),
+                         _lists(band[some], some * BANDS)]
 
     return measure
 
@@ -109,26 +107,9 @@ def near_duplicates(
                        F.monotonically_increasing_id().alias("_row"))
     features = saved(with_measures(rows, "_text", False, FEATURES, _features(shingle_words)),
                      "features")
-    # Equal sets are one class, described by one of its rows.
-    classes = saved(features.where("n_shingles > 0").groupBy("class").agg(
-        F.min(id).alias("id"), F.min("_row").alias("_row")), "classes")
-    described = features.join(classes.select("_row"), "_row", "left_semi")
-    members = members_of_cells(described.select("class", F.explode("bands").alias("cell")))
-    met = classes.join(members, "class", "left_semi").select(F.col("id").alias("met"))
-    sets = with_measures(
-        texts.join(met, F.col("id").eqNullSafe(F.col("met")), "left_semi"), "text", False,
-        SET_POINTS, set_points(shingle_words))
-    sets = saved(sets.groupBy("class").agg(*(
-        F.any_value(c).alias(c) for c in ("size", "counts", "shingles"))), "sets")
-
-    teams = teams_of_cells(members, lambda pairs: similar_sets(pairs, sets, percent),
-                           lambda left: tree_pairs(left, sets, percent))
-    named = classes.join(teams, "class", "left").select(
-        "class", "id", F.coalesce("team", "class").alias("component"))
-    least = named.groupBy("component").agg(F.min("id").alias("component_id"))
-    named = named.join(least, "component").select("class", "component_id")
+    named = similar_groups(features, texts, id, shingle_words, percent)
     alone = F.col("n_shingles") == 0
-    return features.join(named, "class", "left").select(
+    return features.join(named, "_class", "left").select(
         *(features[f"`{c}`"] for c in rest.columns), "n_shingles",
         F.when(alone, F.col(id)).otherwise(F.col("component_id")).alias("component_id")
     ).withColumn("kept", F.col(id).eqNullSafe(F.col("component_id")))

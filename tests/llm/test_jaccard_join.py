@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -55,3 +56,33 @@ def test_similar_sets_always_share_a_cell():
         text = np.repeat([0, 1], size)
         cells, count = rarest(text, np.concatenate([a, b]), rank, np.array([size, size]), 80)
         assert set(cells[: count[0]]) & set(cells[count[0] :])
+
+
+def test_whole_sets_are_built_only_for_close_pairs(spark, monkeypatch):
+    """Texts that share no more than some rare passages are told apart by their counts."""
+    built = []
+
+    def saved(df, label, *rest):
+        table = keep(df, label, *rest)
+        if label == "sets":
+            built.append(table.count())
+        return table
+
+    keep = module.saved
+    monkeypatch.setattr(module, "saved", saved)
+    texts = [" ".join(sentence(k + i, 20) for i in range(4)) for k in range(10, 40)]
+    copy = sentence(90, 80)
+    texts += [copy, f"{copy} end"]
+    assert found(jaccard_groups(documents(spark, texts))) == all_pairs(dict(enumerate(texts)), 5)
+    assert 2 <= sum(built) <= 4
+
+
+def test_a_crowded_cell_in_portions_loses_no_class(monkeypatch):
+    monkeypatch.setattr(cells_module, "_HELD_ROWS", 50)
+    cell, klass = np.repeat([3, 7, 9], [2, 300, 3]), np.arange(305)
+    table = pa.table({"cell": cell, "class": klass, "size": np.full(305, 10)})
+    out = pa.Table.from_batches(cells_module._meetings(80, 2, 8)(iter(table.to_batches(40)))).to_pylist()
+    assert {r["b"] for r in out if r["kind"] == 2 and r["a"] == 7} == set(range(2, 302))
+    assert {r["b"] for r in out if r["kind"] == 0 and r["a"] == 2} == set(range(3, 302))
+    small = {(r["a"], r["b"]) for r in out if r["kind"] < 2 and (r["a"] < 2 or r["a"] > 301)}
+    assert small == {(0, 1), (302, 303), (302, 304), (303, 304)}
