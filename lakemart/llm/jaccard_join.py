@@ -34,7 +34,10 @@ _HIGH_BITS = 36
 FEATURES = "n_shingles long, _class long, _counts array<int>, _cells array<long>"
 _SETS = "class long, shingles array<long>"
 _LEAF = ("cell long, leaf long, least int, first_team long, last_team long, high array<int>, "
-         "sets array<long>, teams array<long>, sizes array<int>, points array<int>")
+         "sets array<long>, teams array<long>, sizes array<int>, points array<int>, "
+         "earlier array<long>, earlier_counts array<int>")
+
+_LEAF_LISTS = ("sets", "teams", "sizes", "points", "earlier", "earlier_counts")
 
 
 def _lists(values: np.ndarray, lengths: np.ndarray, kind: pa.DataType) -> pa.Array:
@@ -137,6 +140,7 @@ def _leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not len(start):
             continue
         lengths = np.diff(np.append(start, len(cell)))
+        earlier = batch.column(5).value_lengths().to_numpy()
         yield pa.RecordBatch.from_arrays([
             pa.array(cell[start]), pa.array(number[start]),
             pa.array(np.minimum.reduceat(size, start)),
@@ -144,6 +148,8 @@ def _leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _lists(np.maximum.reduceat(points, start).reshape(-1), np.full(len(start), GROUPS), pa.int32()),
             _lists(number, lengths, pa.int64()), _lists(team, lengths, pa.int64()),
             _lists(size, lengths, pa.int32()), _lists(points.reshape(-1), lengths * GROUPS, pa.int32()),
+            _lists(batch.column(5).flatten().to_numpy(), np.add.reduceat(earlier, start), pa.int64()),
+            _lists(earlier, lengths, pa.int32()),
         ], [x.split()[0] for x in _LEAF.split(", ")])
 
 
@@ -157,19 +163,34 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          [*batch.schema.names, "place"])
 
 
+def _met_earlier(a: dict, b: dict) -> np.ndarray:
+    """Which members of two leaves share an earlier cell, as a matrix."""
+    cells, at = np.unique(np.concatenate((a["earlier"], b["earlier"])), return_inverse=True)
+    held = np.zeros((len(a["sets"]) + len(b["sets"]), len(cells)), np.float32)
+    held[np.repeat(np.arange(len(held)), np.concatenate((a["earlier_counts"], b["earlier_counts"]))), at] = 1
+    return held[: len(a["sets"])] @ held[len(a["sets"]) :].T > 0
+
+
 def _near_points(percent: int):
-    """Pairs from two leaves whose counts leave room for the overlap asked for."""
+    """Pairs from two leaves whose counts leave room for the overlap asked for.
+
+    Near copies share many cells; a pair is listed in the first of these only.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = batch.schema.names
             for i in range(len(batch)):
                 row = {c: batch.column(c)[i].values.to_numpy() for c in names}
-                a, b = ({k: row[f"{side}_{k}"] for k in ("sets", "teams", "sizes", "points")}
-                        for side in "ab")
+                a, b = ({k: row[f"{side}_{k}"] for k in _LEAF_LISTS} for side in "ab")
                 shared = np.minimum(a["points"].reshape(-1, 1, GROUPS),
                                     b["points"].reshape(1, -1, GROUPS)).sum(axis=2)
                 enough = (100 + percent) * shared >= percent * (a["sizes"][:, None] + b["sizes"])
-                x, y = np.nonzero(enough & (a["teams"][:, None] != b["teams"]))
+                enough &= a["teams"][:, None] != b["teams"]
+                if a["sets"][0] == b["sets"][0]:  # A leaf with itself.
+                    enough = np.triu(enough)
+                if enough.any():
+                    enough &= ~_met_earlier(a, b)
+                x, y = np.nonzero(enough)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(a["sets"][x]), pa.array(b["sets"][y])], ["a", "b"])
 
@@ -178,9 +199,12 @@ def _near_points(percent: int):
 
 def tree_pairs(members: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     """Pairs of different teams in a cell that its tree does not rule out."""
-    columns = ["cell", "class", "team", "size", "counts"]
-    placed = members.join(points, "class").select(*columns).mapInArrow(
-        _places, "cell long, class long, team long, size int, counts array<int>, place long")
+    columns = ["cell", "class", "team", "size", "counts", "earlier"]
+    cells = members.groupBy("class").agg(F.collect_set("cell").alias("cells"))
+    placed = members.join(points, "class").join(cells, "class").withColumn(
+        "earlier", F.expr("filter(cells, x -> x < cell)")).select(*columns).mapInArrow(
+        _places, "cell long, class long, team long, size int, counts array<int>, "
+                 "earlier array<long>, place long")
     # Most leaves hold one team only, and two leaves of the same team need not meet.
     order = ["cell", "team", "place", "class"]
     leaves = saved(placed.repartitionByRange(*order).sortWithinPartitions(*order).select(
@@ -192,14 +216,15 @@ def tree_pairs(members: DataFrame, points: DataFrame, percent: int) -> DataFrame
     one_team = F.expr("a_first_team = b_last_team AND a_last_team = b_first_team")
     met = a.join(b, "cell").where("a_leaf <= b_leaf").where(~one_team).where(
         (100 + percent) * corners >= percent * (F.col("a_least") + F.col("b_least")))
-    names = [f"{side}_{c}" for side in "ab" for c in ("sets", "teams", "sizes", "points")]
+    names = [f"{side}_{c}" for side in "ab" for c in _LEAF_LISTS]
     return met.select(*names).mapInArrow(_near_points(percent), "a long, b long")
 
 
 def _close_pairs(percent: int):
     """The pairs whose own counts leave room for the overlap asked for."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # Counts are wide, so few rows at a time keep memory low.
+        for batch in (x.slice(at, 1024) for x in batches for at in range(0, len(x), 1024)):
             a, b = (batch.column(f"{x}_counts").flatten().to_numpy().reshape(-1, GROUPS) for x in "ab")
             shared, sizes = np.minimum(a, b).sum(axis=1), a.sum(axis=1) + b.sum(axis=1)
             enough = pa.array((100 + percent) * shared >= percent * sizes)

@@ -86,3 +86,11 @@ def test_a_crowded_cell_in_portions_loses_no_class(monkeypatch):
     assert {r["b"] for r in out if r["kind"] == 0 and r["a"] == 2} == set(range(3, 302))
     small = {(r["a"], r["b"]) for r in out if r["kind"] < 2 and (r["a"] < 2 or r["a"] > 301)}
     assert small == {(0, 1), (302, 303), (302, 304), (303, 304)}
+
+
+def test_a_pair_that_shares_many_cells_is_listed_once(spark, monkeypatch):
+    monkeypatch.setattr(module, "LEAF_SETS", 4)
+    members = spark.range(60).selectExpr("id div 10 AS cell", "id % 10 AS class", "id % 10 AS team")
+    points = spark.range(10).selectExpr("id AS class", "256 AS size", "array_repeat(1, 256) AS counts")
+    pairs = [tuple(sorted(x)) for x in module.tree_pairs(members, points, 80).collect()]
+    assert sorted(pairs) == [(a, b) for a in range(10) for b in range(a + 1, 10)]

@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Column
 
 from lakemart.llm.near_duplicates import banded, near_duplicates, super_minhash
 from tests.llm.rows import ODD_TEXTS, documents, sentence
@@ -72,3 +73,22 @@ def test_small_similar_sets_always_share_a_band():
     four = banded(super_minhash(np.repeat(np.arange(pairs), 4),
                                 values[:, :4].reshape(-1), pairs))
     assert (five == four).any(axis=1).all()
+
+
+def test_near_copies_are_not_joined_one_by_one(spark, monkeypatch):
+    """Members of a crowded cell meet in blocks, so joins on cells stay short."""
+    words, copies, joined = sentence(6, 150).split(), 200, []
+    texts = [" ".join(f"new{k}" if i == k % 150 else w for i, w in enumerate(words))
+             for k in range(copies)]
+    docs = documents(spark, texts)
+    join = type(docs).join
+
+    def watched(self, other, on=None, how=None):
+        out = join(self, other, on, how)
+        if not isinstance(on, Column) and "cell" in (on or []):
+            joined.append(out)
+        return out
+
+    monkeypatch.setattr(type(docs), "join", watched)
+    assert found(docs) == all_pairs(dict(enumerate(texts)))
+    assert sum(x.count() for x in joined) < 10 * copies
