@@ -31,10 +31,10 @@ LEAF_SETS = 64
 _BUCKET_BITS = 16
 _HIGH_BITS = 36
 
-FEATURES = "n_shingles long, _class long, _counts array<int>, _cells array<long>"
+FEATURES = "n_shingles long, _class long, _counts binary, _cells array<long>"
 _SETS = "class long, shingles array<long>"
 _LEAF = ("cell long, leaf long, least int, first_team long, last_team long, high array<int>, "
-         "sets array<long>, teams array<long>, sizes array<int>, points array<int>, "
+         "sets array<long>, teams array<long>, sizes array<int>, points binary, "
          "earlier array<long>, earlier_counts array<int>")
 
 _LEAF_LISTS = ("sets", "teams", "sizes", "points", "earlier", "earlier_counts")
@@ -45,6 +45,21 @@ def _lists(values: np.ndarray, lengths: np.ndarray, kind: pa.DataType) -> pa.Arr
     return pa.ListArray.from_arrays(offsets, pa.array(values, kind))
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts in a byte each if they all fit, otherwise in four."""
+    return counts.astype("u1" if counts.max(initial=0) < 256 else "<i4").tobytes()
+
+
+def _unpacked(packed: bytes, rows: int = 1) -> np.ndarray:
+    kind = "u1" if len(packed) == rows * GROUPS else "<i4"
+    return np.frombuffer(packed, kind).astype(np.int32).reshape(rows, GROUPS)
+
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    """The packed counts of a column, a row for each."""
+    return np.concatenate([np.zeros((0, GROUPS), np.int32), *map(_unpacked, column.to_pylist())])
+
+
 def _loads(size: int):
     """How many n-grams of a task's texts fall into each bucket."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +129,7 @@ def set_points(text: np.ndarray, values: np.ndarray, texts: int) -> pa.Array:
     """How many values each text has in each group."""
     group = (mixed(values) % np.uint64(GROUPS)).astype(np.int64)
     points = np.bincount(text * GROUPS + group, minlength=texts * GROUPS)
-    return _lists(points, np.full(texts, GROUPS), pa.int32())
+    return pa.array([_packed(x) for x in points.reshape(texts, GROUPS)], pa.binary())
 
 
 def _sets(size: int):
@@ -133,7 +148,7 @@ def _leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the sorted points of each cell into leaves, each with its box."""
     for batch in batches:
         cell, number, team, size = (batch.column(i).to_numpy() for i in range(4))
-        points = batch.column(4).flatten().to_numpy().reshape(len(batch), GROUPS)
+        points = _matrix(batch.column(4))
         edge = np.flatnonzero(np.diff(cell, prepend=cell[:1] - 1)) if len(cell) else cell
         cuts = [np.arange(a, b, LEAF_SETS) for a, b in zip(edge, [*edge[1:], len(cell)])]
         start = np.concatenate(cuts) if cuts else np.zeros(0, np.int64)
@@ -147,7 +162,7 @@ def _leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array(team[start]), pa.array(team[start + lengths - 1]),
             _lists(np.maximum.reduceat(points, start).reshape(-1), np.full(len(start), GROUPS), pa.int32()),
             _lists(number, lengths, pa.int64()), _lists(team, lengths, pa.int64()),
-            _lists(size, lengths, pa.int32()), _lists(points.reshape(-1), lengths * GROUPS, pa.int32()),
+            _lists(size, lengths, pa.int32()), pa.array([_packed(points[x : x + n]) for x, n in zip(start, lengths)]),
             _lists(batch.column(5).flatten().to_numpy(), np.add.reduceat(earlier, start), pa.int64()),
             _lists(earlier, lengths, pa.int32()),
         ], [x.split()[0] for x in _LEAF.split(", ")])
@@ -156,7 +171,7 @@ def _leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add each point's place on a Hilbert curve through eight wider groups."""
     for batch in batches:
-        points = batch.column(4).flatten().to_numpy().reshape(len(batch), 8, -1).sum(axis=2)
+        points = _matrix(batch.column(4)).reshape(len(batch), 8, GROUPS // 8).sum(axis=2)
         bits = np.minimum(points * 64 // (points.max(initial=0) + 1), 63)
         place = hilbert_places(bits, 6) if len(batch) else np.zeros(0, np.int64)
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(place)],
@@ -180,10 +195,11 @@ def _near_points(percent: int):
         for batch in batches:
             names = batch.schema.names
             for i in range(len(batch)):
-                row = {c: batch.column(c)[i].values.to_numpy() for c in names}
+                row = {c: batch.column(c)[i] for c in names}
+                row = {c: _unpacked(x.as_py(), len(row[f"{c[0]}_sets"])) if c.endswith("points")
+                       else x.values.to_numpy() for c, x in row.items()}
                 a, b = ({k: row[f"{side}_{k}"] for k in _LEAF_LISTS} for side in "ab")
-                shared = np.minimum(a["points"].reshape(-1, 1, GROUPS),
-                                    b["points"].reshape(1, -1, GROUPS)).sum(axis=2)
+                shared = np.minimum(a["points"][:, None], b["points"][None]).sum(axis=2)
                 enough = (100 + percent) * shared >= percent * (a["sizes"][:, None] + b["sizes"])
                 enough &= a["teams"][:, None] != b["teams"]
                 if a["sets"][0] == b["sets"][0]:  # A leaf with itself.
@@ -203,7 +219,7 @@ def tree_pairs(members: DataFrame, points: DataFrame, percent: int) -> DataFrame
     cells = members.groupBy("class").agg(F.collect_set("cell").alias("cells"))
     placed = members.join(points, "class").join(cells, "class").withColumn(
         "earlier", F.expr("filter(cells, x -> x < cell)")).select(*columns).mapInArrow(
-        _places, "cell long, class long, team long, size int, counts array<int>, "
+        _places, "cell long, class long, team long, size int, counts binary, "
                  "earlier array<long>, place long")
     # Most leaves hold one team only, and two leaves of the same team need not meet.
     order = ["cell", "team", "place", "class"]
@@ -225,7 +241,7 @@ def _close_pairs(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Counts are wide, so few rows at a time keep memory low.
         for batch in (x.slice(at, 1024) for x in batches for at in range(0, len(x), 1024)):
-            a, b = (batch.column(f"{x}_counts").flatten().to_numpy().reshape(-1, GROUPS) for x in "ab")
+            a, b = (_matrix(batch.column(f"{x}_counts")) for x in "ab")
             shared, sizes = np.minimum(a, b).sum(axis=1), a.sum(axis=1) + b.sum(axis=1)
             enough = pa.array((100 + percent) * shared >= percent * sizes)
             yield pa.RecordBatch.from_arrays(

@@ -91,6 +91,12 @@ def test_a_crowded_cell_in_portions_loses_no_class(monkeypatch):
 def test_a_pair_that_shares_many_cells_is_listed_once(spark, monkeypatch):
     monkeypatch.setattr(module, "LEAF_SETS", 4)
     members = spark.range(60).selectExpr("id div 10 AS cell", "id % 10 AS class", "id % 10 AS team")
-    points = spark.range(10).selectExpr("id AS class", "256 AS size", "array_repeat(1, 256) AS counts")
+    points = spark.range(10).selectExpr("id AS class", "256 AS size", "unhex(repeat('01', 256)) AS counts")
     pairs = [tuple(sorted(x)) for x in module.tree_pairs(members, points, 80).collect()]
     assert sorted(pairs) == [(a, b) for a in range(10) for b in range(a + 1, 10)]
+
+
+def test_packed_counts_keep_large_values():
+    counts = np.arange(2 * module.GROUPS).reshape(2, -1)
+    for rows in (counts[:1], counts):
+        assert (module._unpacked(module._packed(rows), len(rows)) == rows).all()
