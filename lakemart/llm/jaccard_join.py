@@ -171,7 +171,7 @@ def _leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add each point's place on a Hilbert curve through eight wider groups."""
     for batch in batches:
-        points = _matrix(batch.column(4)).reshape(len(batch), 8, GROUPS // 8).sum(axis=2)
+        points = _matrix(batch.column("counts")).reshape(len(batch), 8, GROUPS // 8).sum(axis=2)
         bits = np.minimum(points * 64 // (points.max(initial=0) + 1), 63)
         place = hilbert_places(bits, 6) if len(batch) else np.zeros(0, np.int64)
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(place)],
@@ -216,11 +216,13 @@ def _near_points(percent: int):
 def tree_pairs(members: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     """Pairs of different teams in a cell that its tree does not rule out."""
     columns = ["cell", "class", "team", "size", "counts", "earlier"]
-    cells = members.groupBy("class").agg(F.collect_set("cell").alias("cells"))
-    placed = members.join(points, "class").join(cells, "class").withColumn(
-        "earlier", F.expr("filter(cells, x -> x < cell)")).select(*columns).mapInArrow(
-        _places, "cell long, class long, team long, size int, counts binary, "
-                 "earlier array<long>, place long")
+    # Counts are wide and near copies share dozens of cells, so each class is joined once.
+    held = members.groupBy("class", "team").agg(F.collect_set("cell").alias("cells"))
+    placed = points.join(held, "class").select(
+        "class", "team", "size", "counts", "cells").mapInArrow(
+        _places, "class long, team long, size int, counts binary, cells array<long>, place long"
+    ).withColumn("cell", F.explode("cells")).withColumn(
+        "earlier", F.expr("filter(cells, x -> x < cell)"))
     # Most leaves hold one team only, and two leaves of the same team need not meet.
     order = ["cell", "team", "place", "class"]
     leaves = saved(placed.repartitionByRange(*order).sortWithinPartitions(*order).select(

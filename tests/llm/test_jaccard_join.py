@@ -96,6 +96,22 @@ def test_a_pair_that_shares_many_cells_is_listed_once(spark, monkeypatch):
     assert sorted(pairs) == [(a, b) for a in range(10) for b in range(a + 1, 10)]
 
 
+def test_a_set_in_many_cells_is_joined_with_its_counts_once(spark, monkeypatch):
+    members = spark.range(600).selectExpr("id div 10 AS cell", "id % 10 AS class", "id % 10 AS team")
+    points = spark.range(10).selectExpr("id AS class", "256 AS size", "unhex(repeat('01', 256)) AS counts")
+    join, joined = type(members).join, []
+
+    def watched(self, other, on=None, how=None):
+        out = join(self, other, on, how)
+        if on == "class":
+            joined.append(out)
+        return out
+
+    monkeypatch.setattr(type(members), "join", watched)
+    assert module.tree_pairs(members, points, 80).count() == 45
+    assert joined and all(x.count() == 10 for x in joined)
+
+
 def test_packed_counts_keep_large_values():
     counts = np.arange(2 * module.GROUPS).reshape(2, -1)
     for rows in (counts[:1], counts):
