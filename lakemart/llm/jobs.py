@@ -61,16 +61,24 @@ def repetition_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into training sequences of mixed sources, near-duplicates apart."""
-    docs, wording = _documents(spark, root), F.xxhash64("text")
-    near = saved(near_duplicates(docs.select("doc_id", "text", wording.alias("wording"))).select(
-        F.col("doc_id").alias("near_id"), "wording", "component_id").distinct(), "near")
-    groups = near.groupBy("component_id").agg(F.count("*").alias("n")).where("n > 1")
-    grouped = saved(near.join(groups.select("component_id"), "component_id"), "grouped")
-    same = F.col("doc_id").eqNullSafe(F.col("near_id")) & (wording == F.col("wording"))
+    """All documents packed into training sequences of mixed sources, near-duplicates apart.
+
+    A group of near-duplicates goes by the least fingerprint of its texts. Documents with
+    that fingerprint need no look-up, so copies add nothing to the table of names. Kept
+    small, it can be sent to the texts, which are then not moved.
+    """
+    docs = _documents(spark, root)
+    row, wording = F.xxhash64("doc_id", "text"), F.xxhash64(F.lower("text"))
+    near = saved(near_duplicates(docs.select(
+        "doc_id", "text", row.alias("row"), wording.alias("wording"))).where("n_shingles > 0").select(
+        "row", "wording", "component_id"), "near")
+    groups = near.groupBy("component_id").agg(
+        F.min("wording").alias("name"), F.max("wording").alias("last")).where("name < last")
+    names = saved(near.join(groups, "component_id").where("wording != name").select(
+        F.col("row").alias("named_row"), "name").distinct(), "names")
     return pack_documents(
-        docs.join(grouped, same, "left"),
-        cluster=F.coalesce(F.col("component_id"), F.xxhash64(F.lower("text"))))
+        docs.select("doc_id", "text", "source").join(names, row == F.col("named_row"), "left"),
+        cluster=F.coalesce("name", wording))
 
 
 def recurring_lines_dropped(spark: SparkSession, root: str) -> DataFrame:

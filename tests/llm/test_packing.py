@@ -57,3 +57,20 @@ def test_near_copies_of_different_sources_never_meet(spark, tmp_path):
     packed = packed_sequences(spark, str(tmp_path)).collect()
     assert len(packed) == 12
     assert len({r["sequence_id"] for r in packed if r["doc_id"] < 6}) == 6
+
+
+def test_copies_do_not_make_texts_move(spark, tmp_path, capsys):
+    texts = [sentence(i // 2, 6) for i in range(2000)] + [f"{sentence(5, 80)} ending{i}" for i in range(3)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "8k")
+    try:
+        packed = packed_sequences(spark, str(tmp_path))
+        packed.explain()
+        assert "hashpartitioning" not in capsys.readouterr().out
+        place = {r["doc_id"]: r["sequence_id"] for r in packed.collect()}
+    finally:
+        spark.conf.set(setting, before)
+    assert all(place[i] != place[i + 1] for i in range(0, 2000, 2))
+    assert len({place[i] for i in range(2000, 2003)}) == 3
