@@ -35,6 +35,8 @@ def super_minhash(text: np.ndarray, values: np.ndarray, texts: int) -> np.ndarra
     flat, mask = least.reshape(-1), np.uint64(SIGNATURE - 1)
     spread = mixed(values + np.uint64(1))
     step, at = spread | np.uint64(1), spread >> np.uint64(32)
+    is_open = np.bincount(text, minlength=texts) > 0
+    open_texts = np.flatnonzero(is_open)
     for visit in range(SIGNATURE):
         if not len(text):
             break
@@ -42,9 +44,12 @@ def super_minhash(text: np.ndarray, values: np.ndarray, texts: int) -> np.ndarra
         fraction = mixed(spread + np.uint64(visit << 32)) >> (np.uint64(64) - _FRACTION)
         position = text * SIGNATURE + ((at + number * step) & mask).astype(np.int64)
         np.minimum.at(flat, position, number << _FRACTION | fraction)
-        open_texts = (least >= (number + np.uint64(1)) << _FRACTION).any(axis=1)
-        left = open_texts[text]
-        if not left.all():
+        # Short texts stay open for many rounds, so only open ones are looked at.
+        rows = least if len(open_texts) == texts else least[open_texts]
+        more = rows.max(axis=1) >= (number + np.uint64(1)) << _FRACTION
+        if not more.all():
+            is_open[open_texts[~more]] = False
+            open_texts, left = open_texts[more], is_open[text]
             text, spread, step, at = text[left], spread[left], step[left], at[left]
     return least
 

@@ -75,6 +75,15 @@ def test_small_similar_sets_always_share_a_band():
     assert (five == four).any(axis=1).all()
 
 
+def test_a_signature_does_not_depend_on_the_texts_beside_it():
+    sizes = [0, 1, 700, 0, 3, 5000, 40, 0]
+    text, values = np.repeat(np.arange(len(sizes)), sizes), np.arange(sum(sizes), dtype=np.uint64)
+    together = super_minhash(text, values, len(sizes))
+    for i, size in enumerate(sizes):
+        alone = super_minhash(np.zeros(size, np.int64), values[text == i], 1)
+        assert (together[i] == alone[0]).all()
+
+
 def test_near_copies_are_not_joined_one_by_one(spark, monkeypatch):
     """Members of a crowded cell meet in blocks, so joins on cells stay short."""
     words, copies, joined = sentence(6, 150).split(), 200, []
